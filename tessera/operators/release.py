@@ -21,36 +21,68 @@ DEFAULT_MI = 0.5
 DEFAULT_TRIALS = 1000
 
 
-def _draw_parts(query: str, keys: list[str], seed: int, trial: Column, mi: Column) -> list[Column]:
-    return [F.lit(seed), F.lit(query), F.col("cell"), key_text(keys), mi, trial]
+RELEASE_COLUMNS = ("cell", "kind", "refused", "scale")
 
 
-def release_cells(stats: DataFrame, keys: list[str], query: str, seed: int,
-                  mi: float | Column, trial: Column | int = 0) -> DataFrame:
-    """One release per row of ``stats`` (which may hold a ``trial`` column).
+def _release_exprs(keys: list[str], query: str, seed: int, mi: Column, trial: Column) -> tuple[Column, Column]:
+    """Numeric and text release of the current cell for one trial.
 
-    Adds ``scale`` (numeric cells, null when refused), ``release_num`` and
-    ``release_txt``.
+    Numeric: value of a uniformly drawn sample plus N(0, scale) noise; text:
+    uniform draw from the distinct values; null for refused cells.
     """
-    mi_col = mi if isinstance(mi, Column) else F.lit(float(mi))
-    trial_col = trial if isinstance(trial, Column) else F.lit(int(trial))
-    parts = _draw_parts(query, keys, seed, trial_col, mi_col)
-    scale = F.col("var_pop") / (F.lit(2.0) * mi_col)
-    n_vals = F.size("vals")
-    picked = F.element_at(F.col("vals"), pick_index(n_vals, *parts) + 1)
+    parts = [F.lit(seed), F.lit(query), F.col("cell"), key_text(keys), mi, trial]
+    picked = F.element_at(F.col("vals"), pick_index(F.size("vals"), *parts) + 1)
     noisy = picked + F.sqrt(F.col("scale")) * std_normal(*parts)
     text = F.element_at(F.col("texts"), pick_index(F.size("texts"), *parts) + 1)
     numeric = F.col("kind") == "numeric"
-    return (stats.withColumn("scale", F.when(numeric, scale))
-            .withColumn("release_num", F.when(numeric & ~F.col("refused"), noisy))
-            .withColumn("release_txt", F.when(~numeric & ~F.col("refused"), text)))
+    return (F.when(numeric & ~F.col("refused"), noisy),
+            F.when(~numeric & ~F.col("refused"), text))
+
+
+def _with_scale(stats: DataFrame, mi: Column) -> DataFrame:
+    scale = F.col("var_pop") / (F.lit(2.0) * mi)
+    return stats.withColumn("scale", F.when(F.col("kind") == "numeric", scale))
+
+
+def _mi_col(mi: float | Column) -> Column:
+    return mi if isinstance(mi, Column) else F.lit(float(mi))
+
+
+def release_cells(stats: DataFrame, keys: list[str], query: str, seed: int,
+                  mi: float | Column, trial: int = 0) -> DataFrame:
+    """One release per cell: adds ``scale``, ``release_num`` and ``release_txt``.
+
+    Keeps every column of ``stats`` except the sample values, so a ``mi``
+    column, if present, stays.
+    """
+    mi_col = _mi_col(mi)
+    num, txt = _release_exprs(keys, query, seed, mi_col, F.lit(int(trial)))
+    out = _with_scale(stats, mi_col).withColumn("release_num", num).withColumn("release_txt", txt)
+    return out.drop("vals", "sample_ids", "texts")
 
 
 def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
                    mi: float | Column, trials: int = DEFAULT_TRIALS) -> DataFrame:
-    """``trials`` independent releases per cell, one row per (cell, trial)."""
-    expanded = stats.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
-    return release_cells(expanded, keys, query, seed, mi, F.col("trial"))
+    """``trials`` independent releases per cell, one row per (cell, trial).
+
+    The releases of a cell are built as one array inside the cell's row and
+    then exploded, so the cell's sample values are never copied per trial.
+    """
+    mi_col = _mi_col(mi)
+    # Cells are few and each expands to many releases: spread the cells over
+    # the cluster first (a hash of the cell identity, so retries see the same split).
+    spread = [*keys, "cell"] + (["mi"] if "mi" in stats.columns else [])
+    parallelism = stats.sparkSession.sparkContext.defaultParallelism
+    scaled = _with_scale(stats.repartition(parallelism, *spread), mi_col)
+
+    def one(t: Column) -> Column:
+        num, txt = _release_exprs(keys, query, seed, mi_col, t)
+        return F.struct(t.alias("trial"), num.alias("release_num"), txt.alias("release_txt"))
+
+    arr = F.transform(F.sequence(F.lit(0), F.lit(trials - 1)), one)
+    kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "texts", "var_pop", "n_present", "n_values")]
+    return (scaled.select(*kept, F.explode(arr).alias("__r"))
+            .select(*kept, "__r.trial", "__r.release_num", "__r.release_txt"))
 
 
 def with_mi(stats: DataFrame, mis: Sequence[float] = MI_SWEEP) -> DataFrame:
@@ -86,11 +118,14 @@ def reassemble_arrays(releases: DataFrame, keys: list[str], outputs: list[str],
             "trial", F.col("release_num").alias("n"), F.col("release_txt").alias("t")))).alias("__r"),
         F.max(F.col("refused").cast("int")).alias("__refused"),
     )
+    def field_of(name: str):
+        return lambda x: x[name]
+
     aggs = []
     for c in outputs:
         field = "t" if c in text_outputs else "n"
         arr = F.when(F.col("__refused") == 1, F.array(F.lit(None).cast("string" if field == "t" else "double"))) \
-            .otherwise(F.transform("__r", lambda x, f=field: x[f]))
+            .otherwise(F.transform("__r", field_of(field)))
         aggs.append(F.first(F.when(F.col("cell") == c, arr), ignorenulls=True).alias(c))
     aggs.append(F.max(F.when(F.col("cell") == outputs[0], F.col("__refused"))).cast("double").alias("frac_nulls"))
     return per_cell.groupBy(*keys).agg(*aggs)

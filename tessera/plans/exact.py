@@ -47,10 +47,20 @@ def sql_text(name: str) -> str:
     return resources.files("tessera.plans").joinpath("exact_sql", f"{name}.sql").read_text()
 
 
-def exact_query(spark: SparkSession, tables: Tables, number: int) -> DataFrame:
-    """Result of exact query ``number`` (1 to 22) over ``tables``."""
+TOP_K_MARK = "-- top-k"
+
+
+def exact_query(spark: SparkSession, tables: Tables, number: int, top_k: bool = True) -> DataFrame:
+    """Result of exact query ``number`` (1 to 22) over ``tables``.
+
+    With ``top_k`` False the row limit of a top-k query (the line marked
+    ``-- top-k`` in its file) is left out, giving every ranked row.
+    """
     tables.register_views()
-    return spark.sql(sql_text(EXACT_QUERIES[number]))
+    text = sql_text(EXACT_QUERIES[number])
+    if not top_k:
+        text = "\n".join(line for line in text.splitlines() if not line.rstrip().endswith(TOP_K_MARK))
+    return spark.sql(text)
 
 
 def exact_result(spark: SparkSession, data_dir: str, number: int) -> DataFrame:

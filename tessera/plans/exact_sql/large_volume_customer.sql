@@ -15,5 +15,5 @@ ranked AS (
 )
 SELECT rank, c_name, c_custkey, o_orderkey, o_orderdate, o_totalprice, sum_qty
 FROM ranked
-WHERE rank <= 100
+WHERE rank <= 100  -- top-k
 ORDER BY rank

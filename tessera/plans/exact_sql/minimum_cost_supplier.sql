@@ -22,5 +22,5 @@ ranked AS (
 )
 SELECT rank, s_acctbal, s_name, n_name, p_partkey, p_mfgr, s_address, s_phone, s_comment
 FROM ranked
-WHERE rank <= 100
+WHERE rank <= 100  -- top-k
 ORDER BY rank

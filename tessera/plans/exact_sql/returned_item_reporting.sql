@@ -19,5 +19,5 @@ ranked AS (
 )
 SELECT rank, c_custkey, c_name, revenue, c_acctbal, n_name, c_address, c_phone, c_comment
 FROM ranked
-WHERE rank <= 20
+WHERE rank <= 20  -- top-k
 ORDER BY rank

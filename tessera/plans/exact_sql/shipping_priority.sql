@@ -19,5 +19,5 @@ ranked AS (
 )
 SELECT rank, l_orderkey, revenue, o_orderdate, o_shippriority
 FROM ranked
-WHERE rank <= 10
+WHERE rank <= 10  -- top-k
 ORDER BY rank

@@ -29,4 +29,6 @@ ranked AS (
     SELECT CAST(ROW_NUMBER() OVER (ORDER BY numwait DESC, s_name) AS INT) AS rank, s_name, numwait
     FROM counted
 )
-SELECT rank, s_name, numwait FROM ranked WHERE rank <= 100 ORDER BY rank
+SELECT rank, s_name, numwait FROM ranked
+WHERE rank <= 100  -- top-k
+ORDER BY rank

@@ -86,20 +86,42 @@ def template_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
         F.max("n_present").cast("int").alias("n_samples"))
 
 
-def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, folder: str,
-                mi: float = DEFAULT_MI, settings: RunSettings = RunSettings(), trials: int = 0) -> PrivateRun:
+def query_folder(root: str, query: PrivateQuery, settings: RunSettings) -> str:
+    kind = "complementary" if settings.complementary else "independent"
+    scaled = "/rescaled" if settings.rescale else ""
+    return f"{root}/{query.name}{scaled}/samples={settings.samples}/seed={settings.seed}/draw={kind}"
+
+
+def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str,
+                       settings: RunSettings = RunSettings(), reuse: bool = False) -> tuple[str, DataFrame]:
+    """Per-cell sample values, presence and refusal, written once and read back.
+
+    With ``reuse`` a finished earlier write (same query, samples, seed and
+    draw) is read instead of recomputed.
+    """
+    path = f"{query_folder(root, query, settings)}/cells"
+    if not (reuse and is_complete(spark, path)):
+        persist_membership(spark, tables, query.unit, settings, root)
+        write_parquet(stats_of(spark, tables, query, settings), path)
+    return path, read_parquet(spark, path)
+
+
+def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str,
+                mi: float = DEFAULT_MI, settings: RunSettings = RunSettings(), trials: int = 0,
+                reuse_cells: bool = False) -> PrivateRun:
     """Run ``query`` privately and write membership, template, cells and result.
 
-    With ``trials`` > 0 the releases of every cell are also written as arrays
+    Membership is written under ``root`` and shared by all queries of a unit
+    kind; the query's own outputs go to its folder below ``root``. With
+    ``trials`` > 0 the releases of every cell are also written as arrays
     (JSON) next to the first release (CSV), the evaluation form of a result.
     """
     keys, outputs, texts = list(query.keys), list(query.outputs), list(query.text_outputs)
+    folder = query_folder(root, query, settings)
     times = {}
     t0 = time.perf_counter()
-    member_path = persist_membership(spark, tables, query.unit, settings, folder)
-    stats_path = f"{folder}/cells"
-    write_parquet(stats_of(spark, tables, query, settings), stats_path)
-    stats = read_parquet(spark, stats_path)
+    member_path = persist_membership(spark, tables, query.unit, settings, root)
+    stats_path, stats = materialized_stats(spark, tables, query, root, settings, reuse=reuse_cells)
     template_path = f"{folder}/template"
     write_parquet(template_from_stats(stats, keys), template_path)
     times["step1"] = time.perf_counter() - t0
@@ -128,9 +150,9 @@ def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, folder
     return PrivateRun(query, folder, member_path, stats_path, template_path, result_path, times)
 
 
-def private_result(spark: SparkSession, data_dir: str, name: str, folder: str, mi: float = DEFAULT_MI,
+def private_result(spark: SparkSession, data_dir: str, name: str, root: str, mi: float = DEFAULT_MI,
                    settings: RunSettings = RunSettings()) -> DataFrame:
     """Released result of the named private query over the tables in ``data_dir``."""
     tables = Tables(spark, data_dir)
-    run = run_private(spark, tables, PRIVATE_QUERIES[name], folder, mi, settings)
+    run = run_private(spark, tables, PRIVATE_QUERIES[name], root, mi, settings)
     return run.result_frame(spark)
