@@ -246,3 +246,32 @@ timing_slowdown_penalty = _timing(timing.slowdown_penalty)
 timing_experiment_order = _timing(timing.experiment_order)
 timing_mi_values = _timing(timing.mi_values)
 timing_numeric_histograms = _timing(timing.numeric_histograms)
+
+
+# Batch jobs and user SQL ------------------------------------------------------------------------
+
+def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tessera.plans.batch import ingest_typed_tables
+    return ingest_typed_tables(spark, data_dir, run_dir(spark, data_dir, "ingest"))
+
+
+def exact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tessera.plans.batch import exact_batch_run
+    return exact_batch_run(spark, data_dir, run_dir(spark, data_dir, "exact_batch"))
+
+
+def private_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tessera.plans.batch import private_batch_run
+    return private_batch_run(spark, data_dir, run_dir(spark, data_dir, "private_batch"))
+
+
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tessera.plans.batch import benchmark_run
+    return benchmark_run(spark, data_dir, run_dir(spark, data_dir, "benchmark"))
+
+
+def private_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example of a user query run privately: late purchases per order priority."""
+    from tessera.plans.user_sql import LATE_PURCHASES_PER_PRIORITY_SQL, private_sql
+    return private_sql(spark, Tables(spark, data_dir), LATE_PURCHASES_PER_PRIORITY_SQL,
+                       ["o_orderpriority"], ["order_count"], name="late_purchases_per_priority")

@@ -1,0 +1,68 @@
+"""Run a user's aggregate SQL privately.
+
+The user's query reads sampled views in which every relation that depends on
+the privacy unit already carries ``sample_id``: for the shopper unit,
+``sampled_shoppers`` (each member shopper once per sample that holds it),
+``sampled_purchases`` and ``sampled_purchase_lines`` (rows of member
+shoppers' purchases, with ``o_custkey``). The unsampled tables stay available
+under their own names for dimensions and for tests over whole tables. The
+query must group by ``sample_id`` (and join sampled views on it); its result
+then has one row per (sample_id, group), which is released cell by cell like
+the built-in private queries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.operators.cells import cell_stats, to_cells
+from tessera.operators.release import DEFAULT_MI, reassemble, release_cells
+from tessera.operators.sampling import DEFAULT_SAMPLES, DEFAULT_SEED, PURCHASE, SHOPPER, Sampler
+from tessera.sources.tables import Tables
+
+
+def register_sampled_views(spark: SparkSession, tables: Tables, unit=SHOPPER, samples: int = DEFAULT_SAMPLES,
+                           seed: int = DEFAULT_SEED) -> None:
+    """Register the plain tables and the sampled views of one unit kind."""
+    tables.register_views()
+    sampler = Sampler(spark, unit, tables[unit.table], samples, seed)
+    if unit is SHOPPER:
+        sampler.restrict(tables.shoppers, "c_custkey").createOrReplaceTempView("sampled_shoppers")
+        purchases = sampler.restrict(tables.purchases, "o_custkey")
+    elif unit is PURCHASE:
+        purchases = sampler.restrict(tables.purchases, "o_orderkey")
+    else:
+        raise ValueError(f"unknown unit {unit}")
+    purchases.createOrReplaceTempView("sampled_purchases")
+    lines = tables.purchase_lines.join(
+        purchases.select("o_orderkey", "o_custkey", "sample_id"), F.col("l_orderkey") == F.col("o_orderkey"))
+    lines.drop("o_orderkey").createOrReplaceTempView("sampled_purchase_lines")
+
+
+def private_sql(spark: SparkSession, tables: Tables, sql: str, keys: Sequence[str], outputs: Sequence[str],
+                text_outputs: Sequence[str] = (), unit=SHOPPER, samples: int = DEFAULT_SAMPLES,
+                seed: int = DEFAULT_SEED, mi: float = DEFAULT_MI, name: str = "user_query") -> DataFrame:
+    """Released result of ``sql`` (a per-sample aggregate over the sampled views)."""
+    register_sampled_views(spark, tables, unit, samples, seed)
+    lifted = spark.sql(sql)
+    if "sample_id" not in lifted.columns:
+        raise ValueError("the query must return sample_id: group by sample_id over the sampled views")
+    stats = cell_stats(to_cells(lifted, list(keys), list(outputs), list(text_outputs)), list(keys), samples,
+                       list(text_outputs))
+    released = release_cells(stats, list(keys), name, seed, mi)
+    return reassemble(released, list(keys), list(outputs), list(text_outputs))
+
+
+# Example: late purchases per order priority in one quarter, over the sampled purchases.
+LATE_PURCHASES_PER_PRIORITY_SQL = """
+SELECT sample_id, o_orderpriority, CAST(COUNT(*) AS DOUBLE) AS order_count
+FROM sampled_purchases
+WHERE o_orderdate >= DATE '1999-07-01'
+  AND o_orderdate < DATE '1999-10-01'
+  AND EXISTS (SELECT 1 FROM purchase_lines
+              WHERE l_orderkey = o_orderkey AND l_commitdate < l_receiptdate)
+GROUP BY sample_id, o_orderpriority
+"""
