@@ -136,6 +136,11 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     n_cells = stats.count()
     n_refused = stats.where("refused").count()
     t1 = time.perf_counter()
+    if n_cells == 0:
+        # no group in any sample: nothing to release or reassemble
+        if timer is not None:
+            timer.update(step1=t1 - t0, step2=0.0, step3=0.0)
+        return [(name, float(m), 0, 0) for m in mis]
     releases = release_trials(with_mi(stats, mis), keys, query.name, settings.seed, F.col("mi"), trials)
     _write_by_mi(releases, f"{folder}/releases", "parquet")
     t2 = time.perf_counter()

@@ -52,6 +52,16 @@ def _volume() -> Column:
     return F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
 
 
+def _owners(t: Tables) -> DataFrame:
+    """One (o_orderkey, o_custkey) row per purchase key: copies of a purchase name one owner.
+
+    Used where the query itself reads lines without purchases, so a purchase
+    stored twice must not count its lines twice. Grouping by the key leaves
+    the rows partitioned by it, ready for the join with the lines.
+    """
+    return t.purchases.select("o_orderkey", "o_custkey").dropDuplicates(["o_orderkey"])
+
+
 def _lines_of_shoppers(t: Tables, lines: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
     """Lines joined to their purchase rows (copies of a purchase repeat the line)."""
     p = purchases if purchases is not None else t.purchases
@@ -67,7 +77,7 @@ Q1_OUTPUTS = ("sum_qty", "sum_base_price", "sum_disc_price", "sum_charge",
 
 def pricing_summary(t: Tables, sampler: Sampler) -> DataFrame:
     lines = t.purchase_lines.where(F.col("l_shipdate") <= _d(Q1_SHIPDATE_MAX))
-    rows = _lines_of_shoppers(t, lines, t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, lines, _owners(t))
     disc = _volume()
     partials = {
         "s_qty": F.col("l_quantity"),
@@ -157,7 +167,7 @@ def forecast_revenue(t: Tables, sampler: Sampler) -> DataFrame:
         (F.year("l_shipdate") == Q6_YEAR)
         & F.col("l_discount").between(F.lit(0.05).cast("decimal(15,2)"), F.lit(0.07).cast("decimal(15,2)"))
         & (F.col("l_quantity") < 24))
-    rows = _lines_of_shoppers(t, lines, t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, lines, _owners(t))
     s = lifted_sums(sampler, rows, "o_custkey", [],
                     {"rev": F.col("l_extendedprice") * F.col("l_discount")})
     return s.select("sample_id", as_double("rev").alias("revenue"))
@@ -311,7 +321,7 @@ def _q14_share() -> Column:
 
 
 def promotion_effect(t: Tables, sampler: Sampler) -> DataFrame:
-    rows = _lines_of_shoppers(t, _q14_rows(t), t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, _q14_rows(t), _owners(t))
     s = lifted_sums(sampler, rows, "o_custkey", [], _q14_partials())
     return s.select("sample_id", _q14_share())
 
@@ -328,7 +338,7 @@ Q15_FROM, Q15_TO = "1998-01-01", "1998-04-01"
 
 def top_supplier(t: Tables, sampler: Sampler) -> DataFrame:
     lines = t.purchase_lines.where((F.col("l_shipdate") >= _d(Q15_FROM)) & (F.col("l_shipdate") < _d(Q15_TO)))
-    rows = _lines_of_shoppers(t, lines, t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, lines, _owners(t))
     rev = lifted_sums(sampler, rows, "o_custkey", ["l_suppkey"], {"total_revenue": _volume()})
     best = rev.groupBy("sample_id").agg(F.max("total_revenue").alias("__max"))
     top = (rev.join(F.broadcast(best), "sample_id")
@@ -359,7 +369,7 @@ def small_quantity_lines(t: Tables) -> DataFrame:
 
 
 def small_quantity_revenue(t: Tables, sampler: Sampler) -> DataFrame:
-    rows = _lines_of_shoppers(t, small_quantity_lines(t), t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, small_quantity_lines(t), _owners(t))
     s = lifted_sums(sampler, rows, "o_custkey", [], {"price": F.col("l_extendedprice")})
     return s.select("sample_id", (as_double("price") / F.lit(7.0)).alias("avg_yearly"))
 
@@ -390,7 +400,7 @@ def discounted_revenue_rows(t: Tables) -> DataFrame:
 
 
 def discounted_revenue(t: Tables, sampler: Sampler) -> DataFrame:
-    rows = _lines_of_shoppers(t, discounted_revenue_rows(t), t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, discounted_revenue_rows(t), _owners(t))
     s = lifted_sums(sampler, rows, "o_custkey", [], {"rev": _volume()})
     return s.select("sample_id", as_double("rev").alias("revenue"))
 
@@ -414,7 +424,7 @@ def part_promotion(t: Tables, sampler: Sampler) -> DataFrame:
     lines = (t.purchase_lines.where(F.year("l_shipdate") == Q20_YEAR)
              .join(goods, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
              .join(makers.select("s_suppkey"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi"))
-    rows = _lines_of_shoppers(t, lines, t.purchases.select("o_orderkey", "o_custkey"))
+    rows = _lines_of_shoppers(t, lines, _owners(t))
     qty = lifted_sums(sampler, rows, "o_custkey", ["l_partkey", "l_suppkey"], {"qty": F.col("l_quantity")})
     offers = t.offers.select("ps_partkey", "ps_suppkey", "ps_availqty")
     surplus = (qty.join(offers, (F.col("ps_partkey") == F.col("l_partkey")) & (F.col("ps_suppkey") == F.col("l_suppkey")))
