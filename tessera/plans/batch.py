@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from dataclasses import replace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,10 +156,18 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     return [(name, float(m), n_cells, n_refused) for m in mis]
 
 
+RESCALED_SUFFIX = "_rescaled"
+BATCH_QUERIES = (*PRIVATE_QUERIES, "q01" + RESCALED_SUFFIX)
+
+
 def private_batch_run(spark: SparkSession, data_dir: str, out_dir: str, mis: Sequence[float] = MI_SWEEP,
-                      names: Sequence[str] = tuple(PRIVATE_QUERIES), settings: RunSettings = RunSettings(),
+                      names: Sequence[str] = BATCH_QUERIES, settings: RunSettings = RunSettings(),
                       trials: int = DEFAULT_TRIALS) -> DataFrame:
-    """Every private query for every bound, one membership per unit kind; resumes after a stop."""
+    """Every private query for every bound, one membership per unit kind; resumes after a stop.
+
+    A name ending in ``_rescaled`` runs that query with sums and counts
+    doubled before noise.
+    """
     tables = Tables(spark, data_dir)
     done_path = f"{out_dir}/done"
     finished = {(r["query"], r["mi"]) for r in _done(spark, done_path, PRIVATE_DONE_SCHEMA).collect()}
@@ -167,7 +176,10 @@ def private_batch_run(spark: SparkSession, data_dir: str, out_dir: str, mis: Seq
         if not missing:
             continue
         timer: dict = {}
-        rows = run_query_releases(spark, tables, name, f"{out_dir}/runs", missing, settings, trials, timer=timer)
+        base = name[:-len(RESCALED_SUFFIX)] if name.endswith(RESCALED_SUFFIX) else name
+        run_settings = replace(settings, rescale=True) if base != name else settings
+        rows = run_query_releases(spark, tables, base, f"{out_dir}/runs", missing, run_settings, trials, timer=timer)
+        rows = [(name, *r[1:]) for r in rows]
         experiment = f"{name}-batch"
         append_timings(spark, f"{out_dir}/timings",
                        [(experiment, step, "batch", secs, None, None, 0) for step, secs in timer.items()])
