@@ -59,18 +59,23 @@ class Sampler:
     def unit_keys(self) -> DataFrame:
         return self.units.select(F.col(self.unit.key).alias("__unit")).where(F.col("__unit").isNotNull())
 
-    def restrict(self, df: DataFrame, unit_col: str) -> DataFrame:
+    def restrict(self, df: DataFrame, unit_col: str, units_checked: bool = False) -> DataFrame:
         """Rows of ``df`` whose unit is a member, once per sample, with ``sample_id``.
 
-        Rows whose unit is not in the unit table belong to no sample. The
-        semi join only ships keys; the sample ids are computed after it.
+        Rows whose unit is not in the unit table belong to no sample: a semi
+        join on the unit keys drops them (it only ships keys; sample ids are
+        computed after it). ``units_checked`` says that every row of ``df``
+        already came from a join with the unit table, so the semi join is
+        skipped.
         """
         if self.membership is not None:
             members = self.membership.select(F.col(self.unit.key).alias("__unit"),
                                              F.col("sample_id").cast("int"))
             return (df.join(members, F.col(unit_col) == F.col("__unit"), "inner").drop("__unit"))
-        keys = self.unit_keys()
-        kept = df.join(keys, F.col(unit_col) == F.col("__unit"), "left_semi")
+        if units_checked:
+            kept = df.where(F.col(unit_col).isNotNull())
+        else:
+            kept = df.join(self.unit_keys(), F.col(unit_col) == F.col("__unit"), "left_semi")
         return explode_members(kept, unit_col, self.seed, self.samples, self.complementary)
 
     def purchase_unit_column(self) -> str:

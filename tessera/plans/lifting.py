@@ -19,17 +19,18 @@ from tessera.operators.sampling import Sampler
 
 
 def lifted_sums(sampler: Sampler, rows: DataFrame, unit_col: str, keys: Sequence[str],
-                partials: Mapping[str, Column], counts: Sequence[str] = ()) -> DataFrame:
+                partials: Mapping[str, Column], counts: Sequence[str] = (), units_checked: bool = False) -> DataFrame:
     """Per-sample sums of ``partials`` grouped by ``keys``.
 
     ``partials`` maps a name to a per-row value (summed; null values skipped).
     Names in ``counts`` are counts: 0 rather than null where a sample has no
     rows. With no keys the result has exactly one row per sample (a sample
-    with no rows gets null sums and zero counts).
+    with no rows gets null sums and zero counts). ``units_checked`` is passed
+    to :meth:`Sampler.restrict`.
     """
     keys = list(keys)
     pre = rows.groupBy(unit_col, *keys).agg(*[F.sum(v).alias(n) for n, v in partials.items()])
-    fanned = sampler.restrict(pre, unit_col)
+    fanned = sampler.restrict(pre, unit_col, units_checked)
     per_sample = fanned.groupBy("sample_id", *keys).agg(*[F.sum(n).alias(n) for n in partials])
     if not keys:
         per_sample = sampler.spine().join(per_sample, "sample_id", "left")

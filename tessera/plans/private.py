@@ -115,7 +115,7 @@ def shipping_priority(t: Tables, sampler: Sampler) -> DataFrame:
     rows = (_lines_of_shoppers(t, lines, purchases)
             .join(shoppers, F.col("o_custkey") == F.col("c_custkey"), "inner"))
     keys = ["l_orderkey", "o_orderdate", "o_shippriority"]
-    s = lifted_sums(sampler, rows, "c_custkey", keys, {"rev": _volume()})
+    s = lifted_sums(sampler, rows, "c_custkey", keys, {"rev": _volume()}, units_checked=True)
     return s.select("sample_id", *keys, as_double("rev").alias("revenue"))
 
 
@@ -133,7 +133,7 @@ def _q4_rows(t: Tables) -> DataFrame:
 
 def order_priority(t: Tables, sampler: Sampler) -> DataFrame:
     s = lifted_sums(sampler, _q4_rows(t), sampler.purchase_unit_column(), ["o_orderpriority"],
-                    {"n": F.lit(1).cast("bigint")}, counts=["n"])
+                    {"n": F.lit(1).cast("bigint")}, counts=["n"], units_checked=sampler.unit is PURCHASE)
     return s.select("sample_id", "o_orderpriority", as_double("n").alias("order_count"))
 
 
@@ -153,7 +153,7 @@ def local_supplier_volume(t: Tables, sampler: Sampler) -> DataFrame:
             .join(t.makers.select("s_suppkey", "s_nationkey"), F.col("l_suppkey") == F.col("s_suppkey"))
             .where(F.col("c_nationkey") == F.col("s_nationkey"))
             .join(F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")))
-    s = lifted_sums(sampler, rows, "o_custkey", ["n_name"], {"rev": _volume()})
+    s = lifted_sums(sampler, rows, "c_custkey", ["n_name"], {"rev": _volume()}, units_checked=True)
     return s.select("sample_id", "n_name", as_double("rev").alias("revenue"))
 
 
@@ -193,7 +193,7 @@ def volume_shipping(t: Tables, sampler: Sampler) -> DataFrame:
                    | ((F.col("supp_nation") == b) & (F.col("cust_nation") == a)))
             .withColumn("l_year", F.year("l_shipdate").cast("int")))
     keys = ["supp_nation", "cust_nation", "l_year"]
-    s = lifted_sums(sampler, rows, "o_custkey", keys, {"rev": _volume()})
+    s = lifted_sums(sampler, rows, "c_custkey", keys, {"rev": _volume()}, units_checked=True)
     return s.select("sample_id", *keys, as_double("rev").alias("revenue"))
 
 
@@ -221,7 +221,7 @@ def market_share(t: Tables, sampler: Sampler) -> DataFrame:
             .join(F.broadcast(supp_nations), F.col("s_nationkey") == F.col("sn_key"))
             .withColumn("o_year", F.year("o_orderdate").cast("int")))
     vol = _volume()
-    s = lifted_sums(sampler, rows, "o_custkey", ["o_year"], {
+    s = lifted_sums(sampler, rows, "c_custkey", ["o_year"], units_checked=True, partials={
         "num": F.when(F.col("supp_nation") == Q8_NATION, vol).otherwise(F.lit(0)),
         "den": vol,
     })
@@ -274,7 +274,7 @@ def _q12_partials() -> dict[str, Column]:
 
 def shipping_modes(t: Tables, sampler: Sampler) -> DataFrame:
     s = lifted_sums(sampler, _q12_rows(t), sampler.purchase_unit_column(), ["l_shipmode"],
-                    _q12_partials(), counts=["high", "low"])
+                    _q12_partials(), counts=["high", "low"], units_checked=sampler.unit is PURCHASE)
     return s.select("sample_id", "l_shipmode", as_double("high").alias("high_line_count"),
                     as_double("low").alias("low_line_count"))
 
@@ -294,7 +294,7 @@ def purchase_counts(t: Tables) -> DataFrame:
 
 
 def customer_distribution(t: Tables, sampler: Sampler) -> DataFrame:
-    fanned = sampler.restrict(purchase_counts(t), "c_custkey")
+    fanned = sampler.restrict(purchase_counts(t), "c_custkey", units_checked=True)
     return (fanned.groupBy("sample_id", "c_count")
             .agg(F.count(F.lit(1)).cast("double").alias("custdist")))
 
@@ -488,11 +488,11 @@ def _q22_candidates(t: Tables) -> DataFrame:
 
 def sales_opportunity(t: Tables, sampler: Sampler) -> DataFrame:
     cand = _q22_candidates(t)
-    positive = sampler.restrict(cand.where(F.col("c_acctbal") > 0), "c_custkey")
+    positive = sampler.restrict(cand.where(F.col("c_acctbal") > 0), "c_custkey", units_checked=True)
     # one row per sample: bounded by the sample count, safe to broadcast
     avg = positive.groupBy("sample_id").agg(F.sum("c_acctbal").alias("__sum"), F.count("c_acctbal").alias("__cnt"))
     idle = cand.join(t.purchases.select("o_custkey"), F.col("c_custkey") == F.col("o_custkey"), "left_anti")
-    fanned = sampler.restrict(idle, "c_custkey").join(F.broadcast(avg), "sample_id")
+    fanned = sampler.restrict(idle, "c_custkey", units_checked=True).join(F.broadcast(avg), "sample_id")
     above = fanned.where(F.col("c_acctbal") * F.col("__cnt") > F.col("__sum"))
     return (above.groupBy("sample_id", "cntrycode")
             .agg(F.count(F.lit(1)).cast("double").alias("numcust"),
