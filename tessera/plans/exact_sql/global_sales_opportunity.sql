@@ -14,6 +14,6 @@ positive AS (
 SELECT cntrycode, COUNT(*) AS numcust, CAST(SUM(c_acctbal) AS DECIMAL(25, 2)) AS totacctbal
 FROM cand
 WHERE c_acctbal * (SELECT b_cnt FROM positive) > (SELECT b_sum FROM positive)
-  AND NOT EXISTS (SELECT 1 FROM purchases WHERE o_custkey = c_custkey)
+  AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT o_custkey FROM purchases) buyers WHERE o_custkey = c_custkey)
 GROUP BY cntrycode
 ORDER BY cntrycode

@@ -491,7 +491,9 @@ def sales_opportunity(t: Tables, sampler: Sampler) -> DataFrame:
     positive = sampler.restrict(cand.where(F.col("c_acctbal") > 0), "c_custkey", units_checked=True)
     # one row per sample: bounded by the sample count, safe to broadcast
     avg = positive.groupBy("sample_id").agg(F.sum("c_acctbal").alias("__sum"), F.count("c_acctbal").alias("__cnt"))
-    idle = cand.join(t.purchases.select("o_custkey"), F.col("c_custkey") == F.col("o_custkey"), "left_anti")
+    # one row per purchasing shopper, so a shopper with many purchases is not a hot key of the anti join
+    buyers = t.purchases.select("o_custkey").distinct()
+    idle = cand.join(buyers, F.col("c_custkey") == F.col("o_custkey"), "left_anti")
     fanned = sampler.restrict(idle, "c_custkey", units_checked=True).join(F.broadcast(avg), "sample_id")
     above = fanned.where(F.col("c_acctbal") * F.col("__cnt") > F.col("__sum"))
     return (above.groupBy("sample_id", "cntrycode")
