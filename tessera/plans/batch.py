@@ -134,8 +134,8 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     t0 = time.perf_counter()
     persist_membership(spark, tables, query.unit, settings, root)
     _, stats = materialized_stats(spark, tables, query, root, settings, reuse=reuse_cells)
-    n_cells = stats.count()
-    n_refused = stats.where("refused").count()
+    counts = stats.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("refused").cast("bigint")).alias("r")).first()
+    n_cells, n_refused = counts["n"], counts["r"] or 0
     t1 = time.perf_counter()
     if n_cells == 0:
         # no group in any sample: nothing to release or reassemble

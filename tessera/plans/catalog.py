@@ -203,6 +203,7 @@ evaluation_rank_agreement = _eval(ev.rank_agreements)
 evaluation_set_overlap = _eval(ev.set_overlaps)
 evaluation_refusal_difference = _eval(ev.refusal_difference)
 evaluation_private_vs_laplace = _eval(ev.private_vs_dp)
+evaluation_unit_comparison = _eval(ev.unit_comparison)
 
 
 def evaluation_laplace_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,24 @@ def test_rank_agreement_brute_force(spark):
     releases = spark.createDataFrame(rel, "mi double, rank int, cell string, trial int, release string")
     got = {r["rank"]: r["agreement"] for r in rank_agreement(exact, releases, ["s_name"], 4, [0.5]).collect()}
     assert got == {0: 75.0, 1: None}
+
+
+def test_unit_comparison_matches_per_cell_errors(spark, tables, tmp_path):
+    from tessera.plans.evaluation import evaluation_errors, unit_comparison
+
+    root, trials = str(tmp_path), 40
+    got = {(r["query"], r["column"], r["unit"]): r for r in unit_comparison(spark, tables, root, trials=trials).collect()}
+    names = ["q04", "q12", "q14", "q04_orders", "q12_orders", "q14_orders"]
+    cells = evaluation_errors(spark, tables, root, (1 / 16,), trials, names=names).collect()
+    want = {}
+    for c in cells:
+        unit = "purchase" if c["query"].endswith("_orders") else "shopper"
+        want.setdefault((c["query"].removesuffix("_orders"), c["column"], unit), []).append(c)
+    assert set(got) == set(want)
+    for key, rows in want.items():
+        errs = [r["rel_error"] for r in rows if r["rel_error"] is not None]
+        mean = sum(errs) / len(errs) if errs else None
+        assert got[key]["cells"] == len(rows)
+        assert got[key]["mean_error"] is None if mean is None else math.isclose(got[key]["mean_error"], mean)
+        assert math.isclose(got[key]["refused_pct"], 100 * sum(r["refused"] for r in rows) / len(rows))
+    assert {k[2] for k in got} == {"shopper", "purchase"}
