@@ -84,10 +84,29 @@ def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
                     complementary: bool = False, out: str = "sample_id") -> DataFrame:
     """One row per sample that holds the row's unit, with the sample id in ``out``.
 
-    The hash is evaluated once per input row by the generator; the filter
-    keeps the samples whose bit is set.
+    The hash words are computed once per input row; the sample numbers are
+    generated next to them and the filter keeps those whose bit is set, all
+    in one code-generated stage.
     """
-    bits = member_bits(F.col(unit_col), seed, samples, complementary)
-    return (df.select("*", F.posexplode(F.split(bits, "")).alias(out, "__bit"))
-            .where(F.col("__bit") == "1").drop("__bit")
-            .withColumn(out, F.col(out).cast("int")))
+    if samples < 1:
+        raise ValueError("at least one sample is needed")
+    if complementary and samples % 2:
+        raise ValueError("complementary sampling needs an even number of samples")
+    drawn = samples // 2 if complementary else samples
+    key = F.col(unit_col).cast("bigint")
+    n_words = -(-drawn // _WORD_BITS)
+    word_cols = [f"__w{w}" for w in range(n_words)]
+    with_words = df.select("*", *[F.xxhash64(F.lit(int(seed)), F.lit(w), key).alias(c)
+                                  for w, c in enumerate(word_cols)])
+    s = F.col(out)
+    upper = s >= F.lit(drawn)
+    d = F.when(upper, s - F.lit(drawn)).otherwise(s) if complementary else s
+    word = F.col(word_cols[0])
+    for w in range(1, n_words):
+        word = F.when(d >= F.lit(w * _WORD_BITS), F.col(word_cols[w])).otherwise(word)
+    shift = (F.lit(_WORD_BITS - 1) - d % F.lit(_WORD_BITS)).cast("int")
+    bit = F.call_function("shiftrightunsigned", word, shift).bitwiseAND(F.lit(1))
+    if complementary:
+        bit = F.when(upper, F.lit(1) - bit).otherwise(bit)
+    return (with_words.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias(out))
+            .where(bit == 1).drop(*word_cols))

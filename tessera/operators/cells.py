@@ -52,7 +52,7 @@ def cell_stats(cells: DataFrame, keys: list[str], samples: int,
         F.array_sort(F.collect_set("txt")).alias("texts"),
     )
     n_rows = F.size("__pairs")
-    n_present = F.size(F.array_distinct(F.transform("__pairs", lambda p: p["sample_id"])))
+    n_present = F.size(F.array_distinct(F.col("__pairs").getField("sample_id")))
     kind = F.when(F.col("cell").isin(text_outputs), F.lit("text")).otherwise(F.lit("numeric")) \
         if text_outputs else F.lit("numeric")
     n_values = F.when(kind == "text", F.col("__n_txt")).otherwise(F.col("__n_num")).cast("int")
@@ -68,8 +68,8 @@ def cell_stats(cells: DataFrame, keys: list[str], samples: int,
         n_values.alias("n_values"),
         refused.alias("refused"),
         F.when(refused | (kind == "text"), F.lit(None)).otherwise(F.col("__var")).alias("var_pop"),
-        F.transform("__pairs", lambda p: p["num"]).alias("vals"),
-        F.transform("__pairs", lambda p: p["sample_id"]).alias("sample_ids"),
+        F.col("__pairs").getField("num").alias("vals"),
+        F.col("__pairs").getField("sample_id").alias("sample_ids"),
         "texts",
     )
 

@@ -65,8 +65,10 @@ def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
                    mi: float | Column, trials: int = DEFAULT_TRIALS) -> DataFrame:
     """``trials`` independent releases per cell, one row per (cell, trial).
 
-    The releases of a cell are built as one array inside the cell's row and
-    then exploded, so the cell's sample values are never copied per trial.
+    The trial numbers are generated inside the cell's row and the draws are
+    plain column expressions over them, so the whole release stays in one
+    code-generated stage; the projection right after the generator drops the
+    cell's sample values, which are never written per trial.
     """
     mi_col = _mi_col(mi)
     # Cells are few and each expands to many releases: spread the cells over
@@ -74,15 +76,10 @@ def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
     spread = [*keys, "cell"] + (["mi"] if "mi" in stats.columns else [])
     parallelism = stats.sparkSession.sparkContext.defaultParallelism
     scaled = _with_scale(stats.repartition(parallelism, *spread), mi_col)
-
-    def one(t: Column) -> Column:
-        num, txt = _release_exprs(keys, query, seed, mi_col, t)
-        return F.struct(t.alias("trial"), num.alias("release_num"), txt.alias("release_txt"))
-
-    arr = F.transform(F.sequence(F.lit(0), F.lit(trials - 1)), one)
     kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "texts", "var_pop", "n_present", "n_values")]
-    return (scaled.select(*kept, F.explode(arr).alias("__r"))
-            .select(*kept, "__r.trial", "__r.release_num", "__r.release_txt"))
+    num, txt = _release_exprs(keys, query, seed, mi_col, F.col("trial"))
+    return (scaled.select("*", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"))
+            .select(*kept, "trial", num.alias("release_num"), txt.alias("release_txt")))
 
 
 def with_mi(stats: DataFrame, mis: Sequence[float] = MI_SWEEP) -> DataFrame:
@@ -113,19 +110,17 @@ def reassemble_arrays(releases: DataFrame, keys: list[str], outputs: list[str],
     group whose first output is refused, else 0.0.
     """
     text_outputs = set(text_outputs)
-    per_cell = releases.groupBy(*keys, "cell").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "trial", F.col("release_num").alias("n"), F.col("release_txt").alias("t")))).alias("__r"),
-        F.max(F.col("refused").cast("int")).alias("__refused"),
-    )
-    def field_of(name: str):
-        return lambda x: x[name]
-
     aggs = []
     for c in outputs:
         field = "t" if c in text_outputs else "n"
-        arr = F.when(F.col("__refused") == 1, F.array(F.lit(None).cast("string" if field == "t" else "double"))) \
-            .otherwise(F.transform("__r", field_of(field)))
-        aggs.append(F.first(F.when(F.col("cell") == c, arr), ignorenulls=True).alias(c))
-    aggs.append(F.max(F.when(F.col("cell") == outputs[0], F.col("__refused"))).cast("double").alias("frac_nulls"))
-    return per_cell.groupBy(*keys).agg(*aggs)
+        this = F.col("cell") == c
+        # collect_list skips the nulls of other cells' rows; sorting the
+        # (trial, value) pairs puts the releases in trial order
+        pairs = F.sort_array(F.collect_list(F.when(this, F.struct(
+            "trial", F.col("release_num").alias("n"), F.col("release_txt").alias("t")))))
+        refused = F.max(F.when(this, F.col("refused").cast("int")))
+        null_one = F.array(F.lit(None).cast("string" if field == "t" else "double"))
+        aggs.append(F.when(refused == 1, null_one).when(refused == 0, pairs.getField(field)).alias(c))
+    first_refused = F.max(F.when(F.col("cell") == outputs[0], F.col("refused").cast("int")))
+    aggs.append(first_refused.cast("double").alias("frac_nulls"))
+    return releases.groupBy(*keys).agg(*aggs)

@@ -114,7 +114,7 @@ def membership_bits(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
         F.sort_array(F.collect_list(F.struct(F.col(key), F.col("bit").cast("tinyint").alias("bit"))))
         .alias("__bits"))
     return grouped.select(F.col("sample_id").cast("int"),
-                          F.transform("__bits", lambda x: x["bit"]).alias("bits"))
+                          F.col("__bits").getField("bit").alias("bits"))
 
 
 def selected_units(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
