@@ -39,13 +39,14 @@ def cell_stats(cells: DataFrame, keys: list[str], samples: int,
     Columns: keys..., cell, kind ('numeric' or 'text'), n_present (samples in
     which the group occurs), n_values (non-null values), refused,
     var_pop (null when refused or text), vals (numeric values in sample
-    order, complete when not refused), texts (sorted distinct non-null text
-    values). More than one row for a cell in one sample means the group key
+    order, complete when not refused), sample_ids (the samples those values
+    come from), txts (text values in the same order), texts (sorted distinct
+    non-null text values). More than one row for a cell in one sample means the group key
     repeats within a sample; that is an error and stops the job.
     """
     text_outputs = list(text_outputs)
     grouped = cells.groupBy(*keys, "cell").agg(
-        F.sort_array(F.collect_list(F.struct("sample_id", "num"))).alias("__pairs"),
+        F.sort_array(F.collect_list(F.struct("sample_id", "num", "txt"))).alias("__pairs"),
         F.count("num").alias("__n_num"),
         F.count("txt").alias("__n_txt"),
         F.var_pop("num").alias("__var"),
@@ -70,10 +71,26 @@ def cell_stats(cells: DataFrame, keys: list[str], samples: int,
         F.when(refused | (kind == "text"), F.lit(None)).otherwise(F.col("__var")).alias("var_pop"),
         F.col("__pairs").getField("num").alias("vals"),
         F.col("__pairs").getField("sample_id").alias("sample_ids"),
+        F.col("__pairs").getField("txt").alias("txts"),
         "texts",
     )
 
 
+def first_samples(stats: DataFrame, keys: list[str], outputs: list[str],
+                  text_outputs: list[str] = (), samples: int = 5) -> DataFrame:
+    """Answers of samples 0 to ``samples - 1`` in the query's shape, before noise.
+
+    One row per (sample_id, group) that occurs in the sample: what the query
+    returns over that sample alone, kept for inspection next to the release.
+    """
+    text_outputs = set(text_outputs)
+    rows = (stats.select(*keys, "cell", F.explode(F.arrays_zip("sample_ids", "vals", "txts")).alias("__v"))
+            .where(F.col("__v.sample_ids") < F.lit(samples)))
+    aggs = [F.first(F.when(F.col("cell") == c, F.col("__v.txts" if c in text_outputs else "__v.vals")),
+                    ignorenulls=True).alias(c) for c in outputs]
+    return rows.groupBy(F.col("__v.sample_ids").alias("sample_id"), *keys).agg(*aggs)
+
+
 def with_scale(stats: DataFrame, mi: float | Column) -> DataFrame:
     """Noise variance of each numeric cell: var_pop / (2 * mi); null when refused."""
     mi_col = mi if isinstance(mi, Column) else F.lit(float(mi))

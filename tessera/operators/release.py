@@ -58,7 +58,7 @@ def release_cells(stats: DataFrame, keys: list[str], query: str, seed: int,
     mi_col = _mi_col(mi)
     num, txt = _release_exprs(keys, query, seed, mi_col, F.lit(int(trial)))
     out = _with_scale(stats, mi_col).withColumn("release_num", num).withColumn("release_txt", txt)
-    return out.drop("vals", "sample_ids", "texts")
+    return out.drop("vals", "sample_ids", "txts", "texts")
 
 
 def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
@@ -76,7 +76,7 @@ def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
     spread = [*keys, "cell"] + (["mi"] if "mi" in stats.columns else [])
     parallelism = stats.sparkSession.sparkContext.defaultParallelism
     scaled = _with_scale(stats.repartition(parallelism, *spread), mi_col)
-    kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "texts", "var_pop", "n_present", "n_values")]
+    kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "txts", "texts", "var_pop", "n_present", "n_values")]
     num, txt = _release_exprs(keys, query, seed, mi_col, F.col("trial"))
     return (scaled.select("*", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"))
             .select(*kept, "trial", num.alias("release_num"), txt.alias("release_txt")))

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import cell_stats, to_cells
+from tessera.operators.cells import cell_stats, first_samples, to_cells
 from tessera.operators.release import DEFAULT_MI, reassemble, reassemble_arrays, release_cells, release_trials
 from tessera.operators.sampling import DEFAULT_SAMPLES, DEFAULT_SEED, Sampler, UnitKind, membership
 from tessera.plans.private import PRIVATE_QUERIES, PrivateQuery
-from tessera.sources.results import is_complete, read_parquet, write_csv, write_json, write_parquet
+from tessera.sources.results import (is_complete, read_parquet, write_csv, write_csv_per_value, write_json,
+                                     write_parquet)
 from tessera.sources.tables import Tables
 
 
@@ -125,6 +126,10 @@ def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, root:
     template_path = f"{folder}/template"
     write_parquet(template_from_stats(stats, keys), template_path)
     times["step1"] = time.perf_counter() - t0
+    # inspection copies, not timed: the template and the answers of the first five samples
+    template_rows = read_parquet(spark, template_path)
+    write_csv(template_rows.orderBy(*keys) if keys else template_rows, f"{folder}/template_csv")
+    write_csv_per_value(first_samples(stats, keys, outputs, texts), f"{folder}/samples_csv", "sample_id", keys)
 
     t0 = time.perf_counter()
     releases_path = f"{folder}/releases/mi={mi}"

@@ -32,6 +32,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
+def write_csv_per_value(df: DataFrame, path: str, column: str, order: list[str] = ()) -> None:
+    """CSV with a header, one folder ``column=value`` per value of ``column``, rows sorted by ``order``."""
+    (df.repartition(column).sortWithinPartitions(column, *order)
+     .write.mode("overwrite").partitionBy(column).option("header", True).csv(path))
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines; arrays stay arrays."""
     df.coalesce(1).write.mode("overwrite").json(path)

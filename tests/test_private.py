@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import same_rows
-from tessera.operators.cells import cell_stats, to_cells
+from tessera.operators.cells import cell_stats, first_samples, to_cells
 from tessera.operators.release import reassemble, release_cells, release_trials
 from tessera.operators.sampling import SHOPPER, Sampler, membership
 from tessera.plans.exact import exact_query
@@ -155,3 +155,16 @@ def test_trial_releases_have_the_stated_spread(spark, tables):
         assert abs(r["m"] - e) <= 0.8 * math.sqrt(r["scale"]) + 1e-6 * e
         if r["scale"] > 0:
             assert abs(r["sd"] / math.sqrt(2 * r["scale"]) - 1) < 0.2
+
+
+@pytest.mark.parametrize("name", ["q01", "q20"])
+def test_first_samples_are_the_lifted_rows(spark, tables, name):
+    query = PRIVATE_QUERIES[name]
+    settings = RunSettings(samples=8, seed=7)
+    keys, outputs, texts = list(query.keys), list(query.outputs), list(query.text_outputs)
+    got = first_samples(stats_of(spark, tables, query, settings), keys, outputs, texts, samples=5)
+    want = lifted(spark, tables, query, settings).where(F.col("sample_id") < 5).select(
+        F.col("sample_id").cast("int"), *keys,
+        *[F.col(c) if c in texts else F.col(c).cast("double") for c in outputs])
+    assert got.count() > 0
+    assert same_rows(got.select(want.columns).collect(), want.collect())
