@@ -340,11 +340,15 @@ def top_supplier(t: Tables, sampler: Sampler) -> DataFrame:
     lines = t.purchase_lines.where((F.col("l_shipdate") >= _d(Q15_FROM)) & (F.col("l_shipdate") < _d(Q15_TO)))
     rows = _lines_of_shoppers(t, lines, _owners(t))
     rev = lifted_sums(sampler, rows, "o_custkey", ["l_suppkey"], {"total_revenue": _volume()})
-    best = rev.groupBy("sample_id").agg(F.max("total_revenue").alias("__max"))
-    top = (rev.join(F.broadcast(best), "sample_id")
+    best = (rev.groupBy("sample_id").agg(F.max("total_revenue").alias("__max"))
+            .withColumnRenamed("sample_id", "__sample"))
+    # Null-safe join conditions keep the optimizer from pushing inferred
+    # not-null filters into this branch only, so both uses of the lifted
+    # revenue stay identical and its shuffle is computed once and reused.
+    makers = t.makers.select("s_suppkey", "s_name", "s_address", "s_phone").where(F.col("s_suppkey").isNotNull())
+    top = (rev.join(F.broadcast(best), F.col("sample_id").eqNullSafe(F.col("__sample")))
            .where(F.col("total_revenue") == F.col("__max"))
-           .join(t.makers.select("s_suppkey", "s_name", "s_address", "s_phone"),
-                 F.col("l_suppkey") == F.col("s_suppkey")))
+           .join(makers, F.col("l_suppkey").eqNullSafe(F.col("s_suppkey"))))
     ranked = top.withColumn(
         "rank", (F.row_number().over(Window.partitionBy("sample_id").orderBy("s_suppkey")) - 1).cast("int"))
     return ranked.select("sample_id", "rank", as_double("s_suppkey").alias("s_suppkey"), "s_name", "s_address",
