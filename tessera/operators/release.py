@@ -71,11 +71,12 @@ def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
     cell's sample values, which are never written per trial.
     """
     mi_col = _mi_col(mi)
-    # Cells are few and each expands to many releases: spread the cells over
-    # the cluster first (a hash of the cell identity, so retries see the same split).
+    # Each cell expands to many releases: spread the cells by a hash of their
+    # identity (retries see the same split) and let adaptive execution size
+    # the partitions, so a few cells stay in a few tasks and files while
+    # millions of cells are spread over the cluster.
     spread = [*keys, "cell"] + (["mi"] if "mi" in stats.columns else [])
-    parallelism = stats.sparkSession.sparkContext.defaultParallelism
-    scaled = _with_scale(stats.repartition(parallelism, *spread), mi_col)
+    scaled = _with_scale(stats.repartition(*spread), mi_col)
     kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "txts", "texts", "var_pop", "n_present", "n_values")]
     num, txt = _release_exprs(keys, query, seed, mi_col, F.col("trial"))
     return (scaled.select("*", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"))
