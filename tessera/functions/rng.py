@@ -57,36 +57,17 @@ def key_text(cols: list[str]) -> Column:
 _WORD_BITS = 64
 
 
-def member_bits(unit: Column, seed: int, samples: int, complementary: bool = False) -> Column:
-    """String of ``samples`` characters '0'/'1': character s+1 is '1' when the unit is in sample s.
+def member_samples(df: DataFrame, unit_col: str, seed: int, samples: int, complementary: bool = False,
+                   out: str = "sample_id", bit: str = "bit") -> DataFrame:
+    """One row per (input row, sample) with ``bit`` = 1 when the row's unit is in the sample, else 0.
 
-    Independent draws: the bits are those of keyed 64-bit hashes of the unit
-    key, one hash per 64 samples, so each unit is in each sample with
+    Independent draws: bit s is bit 63 - (s mod 64) of the keyed 64-bit hash
+    word s div 64 of (seed, unit key), so each unit is in each sample with
     probability 1/2, independently. Complementary draws: bits are drawn for
     the first S/2 samples only, and sample s + S/2 holds exactly the units
-    that sample s leaves out.
-    """
-    if samples < 1:
-        raise ValueError("at least one sample is needed")
-    if complementary and samples % 2:
-        raise ValueError("complementary sampling needs an even number of samples")
-    drawn = samples // 2 if complementary else samples
-    key = unit.cast("bigint")
-    words = [F.lpad(F.bin(F.xxhash64(F.lit(int(seed)), F.lit(w), key)), _WORD_BITS, "0")
-             for w in range(-(-drawn // _WORD_BITS))]
-    bits = F.substring(F.concat(*words), 1, drawn)
-    if complementary:
-        bits = F.concat(bits, F.translate(bits, "01", "10"))
-    return bits
-
-
-def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
-                    complementary: bool = False, out: str = "sample_id") -> DataFrame:
-    """One row per sample that holds the row's unit, with the sample id in ``out``.
-
-    The hash words are computed once per input row; the sample numbers are
-    generated next to them and the filter keeps those whose bit is set, all
-    in one code-generated stage.
+    that sample s leaves out. The hash words are computed once per input
+    row; the sample numbers are generated next to them, all in one
+    code-generated stage.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
@@ -105,8 +86,15 @@ def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
     for w in range(1, n_words):
         word = F.when(d >= F.lit(w * _WORD_BITS), F.col(word_cols[w])).otherwise(word)
     shift = (F.lit(_WORD_BITS - 1) - d % F.lit(_WORD_BITS)).cast("int")
-    bit = F.call_function("shiftrightunsigned", word, shift).bitwiseAND(F.lit(1))
+    value = F.call_function("shiftrightunsigned", word, shift).bitwiseAND(F.lit(1)).cast("int")
     if complementary:
-        bit = F.when(upper, F.lit(1) - bit).otherwise(bit)
+        value = F.when(upper, F.lit(1) - value).otherwise(value)
     return (with_words.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias(out))
-            .where(bit == 1).drop(*word_cols))
+            .withColumn(bit, value).drop(*word_cols))
+
+
+def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
+                    complementary: bool = False, out: str = "sample_id") -> DataFrame:
+    """One row per sample that holds the row's unit, with the sample id in ``out``."""
+    return (member_samples(df, unit_col, seed, samples, complementary, out, "__bit")
+            .where(F.col("__bit") == 1).drop("__bit"))

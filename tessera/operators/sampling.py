@@ -7,7 +7,7 @@ of unit u is repeated once per sample that holds u. Grouping by ``sample_id``
 then yields the results of all samples in one job.
 
 Membership is a pure function of (seed, unit key), see
-:func:`tessera.functions.rng.member_bits`, so it never has to be
+:func:`tessera.functions.rng.member_samples`, so it never has to be
 shipped: a row's samples are computed where the row is.
 """
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.rng import explode_members, member_bits
+from tessera.functions.rng import explode_members, member_samples
 
 DEFAULT_SAMPLES = 128
 DEFAULT_SEED = 42
@@ -108,8 +108,7 @@ def membership_bits(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
     so no global numbering of the keys is needed.
     """
     keys = units.select(key).where(F.col(key).isNotNull()).distinct()
-    bits = keys.select(key, F.posexplode(F.split(member_bits(F.col(key), seed, samples), ""))
-                       .alias("sample_id", "bit"))
+    bits = member_samples(keys, key, seed, samples)
     grouped = bits.groupBy("sample_id").agg(
         F.sort_array(F.collect_list(F.struct(F.col(key), F.col("bit").cast("tinyint").alias("bit"))))
         .alias("__bits"))
