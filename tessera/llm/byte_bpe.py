@@ -23,14 +23,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.shared import raw_texts
+from tessera.llm.shared import evaluated_once, raw_texts
 
 #: The split pattern that belongs to the rank files; merges never cross its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after a piece that the pattern may look at before it ends the piece.
 LOOK_AHEAD = 3
-CHUNKS_REMEMBERED = 400_000
-PAIRS_REMEMBERED = 2_000_000
+#: Rank of pairs that are never merged.
+NEVER = 1 << 62
+#: Length of a prefix from which on all shorter ones are worked out before it.
+DEEPEST = 100
+CHUNKS_REMEMBERED = 250_000
+PREFIXES_REMEMBERED = 500_000
+PAIRS_REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,54 +50,106 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        #: Length of the longest token by its last three bytes.
+        self.reach: dict[bytes, int] = {}
+        for token in ranks:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
+        self.prefixes: dict[bytes, bytes] = {b"": b""}
+        self.edges: dict[int, tuple[list, list]] = {}
         self.follows: dict[tuple[int, int], bool] = {}
 
-    def merged(self, raw: bytes) -> list[int]:
-        """Ids by repeatedly merging the adjacent pair of lowest rank; for short strings."""
+    def halves(self, raw: bytes) -> tuple[bytes, ...]:
+        """The two parts that a token's last merge joins; a single byte has none."""
         parts = [raw[i:i + 1] for i in range(len(raw))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == 1 << 62:
-                break
+        while len(parts) > 2:
+            _, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+        return tuple(parts[:len(raw)]) if len(raw) > 1 else ()
+
+    def edge_parts(self, token: int) -> tuple[list, list]:
+        """What stands at the left and at the right edge of a token while it is merged.
+
+        Each part comes with the rank of the merge that ends it.
+        """
+        if (known := self.edges.get(token)) is None:
+            raw = self.tokens[token]
+            known = [(raw, NEVER)], [(raw, NEVER)]
+            if parts := self.halves(raw):
+                for side, part in enumerate((parts[0], parts[-1])):
+                    inner = self.edge_parts(self.ranks[part])[side]
+                    known[side].extend((p, token if p == part else until) for p, until in inner)
+            self.edges[token] = known
+        return known
 
     def can_follow(self, before: int, token: int) -> bool:
-        """Whether ``token`` may stand after ``before``; -1 is the beginning."""
+        """Whether ``token`` may stand after ``before``; -1 is the beginning.
+
+        It may unless some merge across the border comes before the merges that
+        end its two parts. Of equal merges the left one comes first.
+        """
         pair = before, token
         if (known := self.follows.get(pair)) is None:
             if len(self.follows) > PAIRS_REMEMBERED:
                 self.follows.clear()
-            ids = [token] if before < 0 else [before, token]
-            known = self.follows[pair] = self.merged(b"".join(self.tokens[i] for i in ids)) == ids
+            rank = self.ranks.get
+            known = self.follows[pair] = before < 0 or not any(
+                (merge := rank(left + right, NEVER)) < left_until and merge <= right_until and merge < NEVER
+                for left, left_until in self.edge_parts(before)[1] for right, right_until in self.edge_parts(token)[0])
+        return known
+
+
+    def starts(self, raw: bytes, end: int) -> range:
+        """Where a token that ends at ``end`` may begin, the longest first."""
+        return range(max(0, end - self.reach.get(raw[max(0, end - 3):end], 2)), end)
+
+    def short_ids(self, raw: bytes) -> bytes:
+        """Ids of a short string as 32-bit numbers.
+
+        The last token of each prefix is shared by all strings that begin with
+        it, so a new word mostly costs one more token.
+        """
+        if (known := self.prefixes.get(raw)) is None:
+            rank = self.ranks.get
+            for start in self.starts(raw, len(raw)):
+                token = rank(raw[start:])
+                if token is not None:
+                    before = self.short_ids(raw[:start])
+                    if not start or self.can_follow(int.from_bytes(before[-4:], "little"), token):
+                        known = self.prefixes[raw] = before + token.to_bytes(4, "little")
+                        break
         return known
 
 
 class PrefixTokens:
-    """The last token of every prefix of a growing byte string."""
+    """The last token of every prefix of a growing byte string, worked out when it is asked for."""
 
     def __init__(self, vocabulary: Vocabulary, raw: bytes = b""):
-        self.vocabulary, self.raw, self.last = vocabulary, b"", [-1]
+        self.vocabulary, self.raw, self.last = vocabulary, b"", {0: -1}
         self.append(raw)
 
     def append(self, more: bytes) -> None:
         """Add bytes; the tokens of earlier prefixes stay as they are."""
-        ranks, can_follow, longest, last = self.vocabulary.ranks, self.vocabulary.can_follow, self.vocabulary.longest, self.last
-        raw = self.raw = self.raw + more
-        for end in range(len(last), len(raw) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(raw[start:end])
-                if token is not None and can_follow(last[start], token):
-                    last.append(token)
+        self.raw += more
+
+    def token(self, end: int) -> int:
+        """The last token of the first ``end`` bytes: the one that can follow what stands before it."""
+        if (known := self.last.get(end)) is None:
+            raw, rank = self.raw, self.vocabulary.ranks.get
+            for start in self.vocabulary.starts(raw, end):
+                found = rank(raw[start:end])
+                if found is not None and self.vocabulary.can_follow(self.token(start), found):
+                    known = self.last[end] = found
                     break
+        return known
 
     def ids(self) -> list[int]:
         """The encoding of the whole string."""
         found, end = [], len(self.raw)
+        for prefix in range(DEEPEST, end, 1):  # in a long string from the front, so that calls don't nest deeply
+            self.token(prefix)
         while end:
-            found.append(self.last[end])
-            end -= len(self.vocabulary.tokens[self.last[end]])
+            found.append(self.token(end))
+            end -= len(self.vocabulary.tokens[found[-1]])
         return found[::-1]
 
 
@@ -104,14 +161,20 @@ class ByteBpe:
         self.pattern = regex.compile(pattern)
         self.chunks: dict[str, bytes] = {}
 
-    def piece_ids(self, piece: str) -> list[int]:
-        """Ids of one match of the split pattern; a piece that is a token is encoded as it."""
+    def piece_ids(self, piece: str) -> bytes:
+        """Ids of one match of the split pattern, as 32-bit numbers."""
         raw = piece.encode()
-        whole = self.vocabulary.ranks.get(raw)
-        return [whole] if whole is not None else PrefixTokens(self.vocabulary, raw).ids()
+        if len(raw) > DEEPEST:
+            return np.array(PrefixTokens(self.vocabulary, raw).ids(), "<i4").tobytes()
+        if len(self.vocabulary.prefixes) > PREFIXES_REMEMBERED:
+            self.vocabulary.prefixes = {b"": b""}
+        return self.vocabulary.short_ids(raw)
+
+    def text_ids(self, text: str) -> bytes:
+        return b"".join(map(self.piece_ids, self.pattern.findall(text)))
 
     def encode(self, text: str) -> list[int]:
-        return [i for piece in self.pattern.findall(text) for i in self.piece_ids(piece)]
+        return np.frombuffer(self.text_ids(text), "<i4").tolist()
 
     def encode_edit(self, text: str, ids: list[int], start: int, end: int, new: str) -> tuple[str, list[int]]:
         """The text with ``text[start:end]`` replaced by ``new``, and its ids.
@@ -128,7 +191,7 @@ class ByteBpe:
         for match in self.pattern.finditer(after, safe):
             if match.start() >= start + len(new) and match.start() in borders:
                 break
-            fresh += self.piece_ids(match.group())
+            fresh += self.encode(match.group())
             stop = match.end()
         sizes = np.cumsum([0, *(len(self.vocabulary.tokens[i]) for i in ids)])
         head = int(np.searchsorted(sizes, len(text[:safe].encode())))
@@ -140,7 +203,7 @@ class ByteBpe:
         if (known := self.chunks.get(chunk)) is None:
             if len(self.chunks) > CHUNKS_REMEMBERED:
                 self.chunks.clear()
-            known = self.chunks[chunk] = np.array(self.encode(chunk), "<i4").tobytes()
+            known = self.chunks[chunk] = self.text_ids(chunk)
         return known
 
     def encode_array(self, text: str) -> np.ndarray:
@@ -151,7 +214,7 @@ class ByteBpe:
         """
         first, *rest = SPACE_BEFORE_WORD.split(text)
         known, new = self.chunks.get, self.chunk_ids
-        parts = [np.array(self.encode(first), "<i4").tobytes()]
+        parts = [self.text_ids(first)]
         parts += [known(chunk) or new(chunk) for chunk in map(" ".__add__, rest)]
         return np.frombuffer(b"".join(parts), "<i4")
 
@@ -176,13 +239,13 @@ def encoded(text: Column, ranks: str) -> Column:
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
 
-    return F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(text)
+    return evaluated_once(encode, T.ArrayType(T.IntegerType()))(text)
 
 
 def decoded(ids: Column, ranks: str) -> Column:
     """Bytes of each array of token ids; a null array has none."""
     def decode(lists: pa.Array) -> pa.Array:
         bpe = worker_bpe(ranks)
-        return pa.array([bpe.decode(x or ()) for x in lists.to_pylist()], pa.binary())
+        return pa.array((bpe.decode(x.as_py() or ()) for x in lists), pa.binary())
 
     return F.arrow_udf(decode, T.BinaryType())(ids)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import raw_texts, struct
+from tessera.llm.shared import evaluated_once, raw_texts, struct
 
 UNKNOWN = "und"
 #: What stands before a text, as the context of its first bytes.
@@ -176,4 +176,4 @@ def predicted_language(text: Column, trees: ContextTrees) -> Column:
             flush()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], PREDICTION.names)
 
-    return F.arrow_udf(predict, PREDICTION)(text)
+    return evaluated_once(predict, PREDICTION)(text)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.shared import persisted, raw_texts, struct
+from tessera.llm.shared import evaluated_once, persisted, raw_texts, struct
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -65,7 +65,7 @@ def without_lines(text: Column, dropped: Column, min_chars: int) -> Column:
         columns = [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())]
         return pa.StructArray.from_arrays(columns, fields.names)
 
-    return F.arrow_udf(strip, fields)(text, dropped)
+    return evaluated_once(strip, fields)(text, dropped)
 
 
 class LineRuns:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import checkpoint_dir
@@ -35,3 +37,12 @@ def persisted(df: DataFrame, label: str) -> DataFrame:
 def raw_texts(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null becomes empty."""
     return [raw or b"" for raw in texts.cast(pa.binary()).to_pylist()]
+
+
+def evaluated_once(function: Callable[..., pa.Array], kind: T.DataType) -> Callable[..., Column]:
+    """Arrow function that runs once for each row.
+
+    Spark copies a deterministic function into every filter and column that
+    uses its result, and would run it for each.
+    """
+    return F.arrow_udf(function, kind).asNondeterministic()

@@ -44,7 +44,7 @@ def test_append_keeps_earlier_prefixes(bpe, plain):
     grown = byte_bpe.PrefixTokens(bpe.vocabulary)
     for end in range(1, 30):
         grown.append(b"internationalisationalistically"[end - 1:end])
-        assert grown.ids() == bpe.piece_ids("internationalisationalistically"[:end])
+        assert grown.ids() == bpe.encode("internationalisationalistically"[:end])
 
 
 def test_edits_equal_new_encoding(bpe, plain):
