@@ -27,6 +27,8 @@ from tessera.llm.shared import persisted, raw_texts, struct
 DIMENSIONS, BITS = 4, 8
 WORDS_REMEMBERED = 600_000
 DOCS_AT_ONCE = 256
+#: A control character that is a token of its own.
+MARK = b"\x01"
 
 TOKENIZED = struct(doc_id="long", curve="long", n_tokens="long", ids="binary")
 PIECES = struct(doc_id="long", start="long", length="long", ids="binary", doc_tokens="long", sequence_id="long", offset="long")
@@ -35,8 +37,9 @@ PIECES = struct(doc_id="long", start="long", length="long", ids="binary", doc_to
 class WordTokens(dict):
     """Ids of a white-space delimited word, as little-endian 32-bit numbers, remembered.
 
-    The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in a row.
+    The tokenizer drops white space, never joins what it separates, and doesn't
+    tell capitals from small letters, so a text's ids are those of its words in
+    lower case in a row.
     """
 
     def __init__(self, path: str):
@@ -46,14 +49,25 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.mark = self.ids(MARK.decode()).item()
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words that aren't known yet, together."""
+        """Encode the words that aren't known yet, as one text with a mark between them."""
         if len(self) > WORDS_REMEMBERED:
             self.clear()
         new = [w for w in words if w not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        for word in [w for w in new if MARK in w]:
+            self[word] = self.ids(word.decode("utf-8", "replace")).tobytes()
+        new = [w for w in new if MARK not in w]
+        ids = self.ids((b" " + MARK + b" ").join([*new, b""]).decode("utf-8", "replace"))
+        ends = np.flatnonzero(ids == self.mark) * 4
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(new, ends.tolist(), strict=True):
+            self[word] = raw[start:end]
+            start = end + 4
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +130,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_token: int) -> DataFrame:
         for whole in batches:
             for first in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(first, DOCS_AT_ONCE)
-                texts = [raw.split() for raw in raw_texts(batch["text"])]
+                texts = [raw.lower().split() for raw in raw_texts(batch["text"])]
                 known.learn(set().union(*texts))
                 raws = [b"".join([*map(known.__getitem__, words), end]) for words in texts]
                 ids = [np.frombuffer(raw, "<u4") for raw in raws]

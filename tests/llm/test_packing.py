@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm import packing
 
-TEXTS = [None, "", "Hello, World's end", "a b c\x1cd", "don't 1234 ΟΔΟΣ İ", "é ́x <|endoftext|>", "w" * 3000, "many words " * 9000, "same text", "same text"]
+TEXTS = [None, "", "Hello, World's end", "a b c\x1cd", "don't 1234 ΟΔΟΣ İ", "é ́x <|endoftext|>", "w" * 3000, "a\x01 \x01 \x01\x01b", "many words " * 9000, "same text", "same text"]
 
 
 @pytest.fixture(scope="module")
