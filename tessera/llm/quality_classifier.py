@@ -122,7 +122,7 @@ def train(labelled: DataFrame, epochs: int = 3, shards: int = 8) -> QualityModel
 
     draw = F.xxhash64("text", "quality")
     dealt = labelled.select("text", F.col("quality").cast("int"), draw.alias("draw"), F.pmod(draw, F.lit(shards)).cast("int").alias("shard"))
-    found = dealt.groupBy("shard").applyInArrow(fit, WEIGHTS).orderBy("shard").collect()
+    found = sorted(dealt.groupBy("shard").applyInArrow(fit, WEIGHTS).collect())
     total = sum(row.docs for row in found) or 1
     weights = sum((np.frombuffer(row.weights, np.float32) * (row.docs / total) for row in found), np.zeros(1 << BITS, np.float32))
     return QualityModel(weights.astype(np.float32), sum(row.bias * row.docs / total for row in found))
