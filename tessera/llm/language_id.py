@@ -62,10 +62,13 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 
 def sample_by_language(labelled: DataFrame, docs_per_language: int) -> DataFrame:
-    """About ``docs_per_language`` whole documents of each language, chosen by hash of their text."""
+    """About ``docs_per_language`` whole documents of each language, chosen by hash of their text.
+
+    The counts are broadcast: they have one short row for each language.
+    """
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n_of_lang"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    return labelled.join(counts, "lang").where(drawn * F.col("n_of_lang") < docs_per_language).select("lang", "text")
+    return labelled.join(F.broadcast(counts), "lang").where(drawn * F.col("n_of_lang") < docs_per_language).select("lang", "text")
 
 
 @dataclass(frozen=True)
