@@ -57,15 +57,15 @@ def cell_stats(cells: DataFrame, keys: list[str], samples: int,
     kind = F.when(F.col("cell").isin(text_outputs), F.lit("text")).otherwise(F.lit("numeric")) \
         if text_outputs else F.lit("numeric")
     n_values = F.when(kind == "text", F.col("__n_txt")).otherwise(F.col("__n_num")).cast("int")
-    refused = n_values < F.lit(samples)
-    checked_present = F.when(
+    # every release reads the refusal, so the check can't be pruned away with an unused column
+    refused = F.when(
         n_rows > n_present,
         F.raise_error(F.concat(F.lit("more than one value for cell "), F.col("cell"),
-                               F.lit(" in one sample: the group key repeats"))).cast("int"),
-    ).otherwise(n_present).cast("int")
+                               F.lit(" in one sample: the group key repeats"))).cast("boolean"),
+    ).otherwise(n_values < F.lit(samples))
     return grouped.select(
         *keys, "cell", kind.alias("kind"),
-        checked_present.alias("n_present"),
+        n_present.cast("int").alias("n_present"),
         n_values.alias("n_values"),
         refused.alias("refused"),
         F.when(refused | (kind == "text"), F.lit(None)).otherwise(F.col("__var")).alias("var_pop"),

@@ -82,18 +82,19 @@ def rank_agreement(exact_ranked: DataFrame, releases: DataFrame, cells: Sequence
         .alias("agreement"))
 
 
-def set_overlap(exact_values: DataFrame, releases: DataFrame) -> DataFrame:
+def set_overlap(exact_values: DataFrame, releases: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """Per (mi, cell): 100 * mean over trials of |R_t & A| / |R_t | A|.
 
     ``exact_values`` is (cell, value) for the exact set A; ``releases`` is
     (mi, cell, trial, release). Sizes come from joins and counts, never from
     collecting a set into one row. A trial whose R_t and A are both empty has
-    no ratio; the result is null when no trial has one.
+    no ratio; the result is null when no trial has one. ``grid`` (mi, cell,
+    trial) names the trials that were made, as one that released nothing has no rows.
     """
     a = exact_values.where(F.col("value").isNotNull()).distinct()
     a_size = a.groupBy("cell").agg(F.count(F.lit(1)).alias("n_a"))
     r = releases.where(F.col("release").isNotNull()).select("mi", "cell", "trial", F.col("release").alias("value")).distinct()
-    trials = releases.select("mi", "cell", "trial").distinct()
+    trials = (releases if grid is None else grid).select("mi", "cell", "trial").distinct()
     r_size = r.groupBy("mi", "cell", "trial").agg(F.count(F.lit(1)).alias("n_r"))
     both = r.join(a, ["cell", "value"]).groupBy("mi", "cell", "trial").agg(F.count(F.lit(1)).alias("n_both"))
     per_trial = (trials.join(r_size, ["mi", "cell", "trial"], "left").join(both, ["mi", "cell", "trial"], "left")

@@ -13,13 +13,13 @@ import time
 from dataclasses import replace
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.release import DEFAULT_TRIALS, MI_SWEEP, reassemble, reassemble_arrays, release_trials, with_mi
 from tessera.plans.exact import EXACT_QUERIES, exact_query
 from tessera.plans.private import PRIVATE_QUERIES
-from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, query_folder, stats_of
+from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, query_folder, template_from_stats
 from tessera.sources.results import is_complete, read_parquet, write_csv, write_json, write_parquet, write_tsv
 from tessera.sources.tables import TABLE_NAMES, Tables, read_table
 
@@ -96,9 +96,10 @@ def exact_batch_run(spark: SparkSession, data_dir: str, out_dir: str, scale_fact
         if name in finished and is_complete(spark, path):
             continue
         t0 = time.perf_counter()
-        write_csv(exact_query(spark, tables, number), path)
+        seen = Observation()
+        write_csv(exact_query(spark, tables, number).observe(seen, F.count(F.lit(1)).alias("rows")), path)
         elapsed = time.perf_counter() - t0
-        rows = spark.read.option("header", True).csv(path).count()
+        rows = seen.get["rows"]
         append_timings(spark, f"{out_dir}/timings",
                        [(f"exact-q{number:02d}", "exact", "run_query", elapsed, scale_factor, None, 0)])
         _append_done(spark, done_path, [(name, rows)], EXACT_DONE_SCHEMA)
@@ -136,6 +137,7 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     _, stats = materialized_stats(spark, tables, query, root, settings, reuse=reuse_cells)
     counts = stats.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("refused").cast("bigint")).alias("r")).first()
     n_cells, n_refused = counts["n"], counts["r"] or 0
+    write_parquet(template_from_stats(stats, keys), f"{folder}/template")
     t1 = time.perf_counter()
     if n_cells == 0:
         # no group in any sample: nothing to release or reassemble

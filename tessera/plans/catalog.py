@@ -206,8 +206,7 @@ evaluation_private_vs_laplace = _eval(ev.private_vs_dp)
 evaluation_unit_comparison = _eval(ev.unit_comparison)
 
 
-def evaluation_laplace_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.dp_errors(spark, Tables(spark, data_dir))
+evaluation_laplace_error = _eval(ev.dp_errors)
 
 
 # Differential-privacy baseline -----------------------------------------------------------------

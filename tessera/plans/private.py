@@ -43,6 +43,11 @@ class PrivateQuery:
     description: str = ""
 
 
+def _in_year(column: str, year: int) -> Column:
+    """Date range of a year, which reaches the scan as a pushed filter."""
+    return (F.col(column) >= F.lit(dt.date(year, 1, 1))) & (F.col(column) < F.lit(dt.date(year + 1, 1, 1)))
+
+
 def _d(text: str) -> Column:
     return F.lit(dt.date.fromisoformat(text))
 
@@ -147,7 +152,7 @@ def local_supplier_volume(t: Tables, sampler: Sampler) -> DataFrame:
     nations = (t.countries.join(t.zones.where(F.col("r_name") == Q5_ZONE),
                                 F.col("n_regionkey") == F.col("r_regionkey"))
                .select("n_nationkey", "n_name"))
-    purchases = (t.purchases.where(F.year("o_orderdate") == Q5_YEAR).select("o_orderkey", "o_custkey"))
+    purchases = (t.purchases.where(_in_year("o_orderdate", Q5_YEAR)).select("o_orderkey", "o_custkey"))
     rows = (_lines_of_shoppers(t, t.purchase_lines, purchases)
             .join(t.shoppers.select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"))
             .join(t.makers.select("s_suppkey", "s_nationkey"), F.col("l_suppkey") == F.col("s_suppkey"))
@@ -164,7 +169,7 @@ Q6_YEAR = 1998
 
 def forecast_revenue(t: Tables, sampler: Sampler) -> DataFrame:
     lines = t.purchase_lines.where(
-        (F.year("l_shipdate") == Q6_YEAR)
+        (_in_year("l_shipdate", Q6_YEAR))
         & F.col("l_discount").between(F.lit(0.05).cast("decimal(15,2)"), F.lit(0.07).cast("decimal(15,2)"))
         & (F.col("l_quantity") < 24))
     rows = _lines_of_shoppers(t, lines, _owners(t))
@@ -262,7 +267,7 @@ def _q12_rows(t: Tables) -> DataFrame:
         F.col("l_shipmode").isin(*Q12_MODES)
         & (F.col("l_commitdate") < F.col("l_receiptdate"))
         & (F.col("l_shipdate") < F.col("l_commitdate"))
-        & (F.year("l_receiptdate") == Q12_YEAR))
+        & (_in_year("l_receiptdate", Q12_YEAR)))
     return _lines_of_shoppers(t, lines, t.purchases.select("o_orderkey", "o_custkey", "o_orderpriority"))
 
 
@@ -425,7 +430,7 @@ def _q20_makers(t: Tables) -> DataFrame:
 def part_promotion(t: Tables, sampler: Sampler) -> DataFrame:
     makers = _q20_makers(t)
     goods = t.goods.where(F.col("p_name").startswith(Q20_PREFIX)).select("p_partkey")
-    lines = (t.purchase_lines.where(F.year("l_shipdate") == Q20_YEAR)
+    lines = (t.purchase_lines.where(_in_year("l_shipdate", Q20_YEAR))
              .join(goods, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
              .join(makers.select("s_suppkey"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi"))
     rows = _lines_of_shoppers(t, lines, _owners(t))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,10 @@ def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery,
     """Per-cell sample values, presence and refusal, written once and read back.
 
     With ``reuse`` a finished earlier write (same query, samples, seed and
-    draw) is read instead of recomputed.
+    draw) is read instead of recomputed. Without it the cells get a folder of
+    their own, so that results that are still open keep theirs.
     """
-    path = f"{query_folder(root, query, settings)}/cells"
+    path = f"{query_folder(root, query, settings)}/cells" + ("" if reuse else f"-{uuid4().hex}")
     if not (reuse and is_complete(spark, path)):
         persist_membership(spark, tables, query.unit, settings, root)
         write_parquet(stats_of(spark, tables, query, settings), path)
@@ -113,12 +115,12 @@ def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, root:
     """Run ``query`` privately and write membership, template, cells and result.
 
     Membership is written under ``root`` and shared by all queries of a unit
-    kind; the query's own outputs go to its folder below ``root``. With
+    kind; the query's own outputs go to a new folder for each run. With
     ``trials`` > 0 the releases of every cell are also written as arrays
     (JSON) next to the first release (CSV), the evaluation form of a result.
     """
     keys, outputs, texts = list(query.keys), list(query.outputs), list(query.text_outputs)
-    folder = query_folder(root, query, settings)
+    folder = f"{query_folder(root, query, settings)}/runs/{uuid4().hex}"
     times = {}
     t0 = time.perf_counter()
     member_path = persist_membership(spark, tables, query.unit, settings, root)

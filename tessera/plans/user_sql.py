@@ -37,8 +37,8 @@ def register_sampled_views(spark: SparkSession, tables: Tables, unit=SHOPPER, sa
     else:
         raise ValueError(f"unknown unit {unit}")
     purchases.createOrReplaceTempView("sampled_purchases")
-    lines = tables.purchase_lines.join(
-        purchases.select("o_orderkey", "o_custkey", "sample_id"), F.col("l_orderkey") == F.col("o_orderkey"))
+    owners = purchases.select("o_orderkey", "o_custkey", "sample_id").distinct()  # a purchase stored twice has its lines once
+    lines = tables.purchase_lines.join(owners, F.col("l_orderkey") == F.col("o_orderkey"))
     lines.drop("o_orderkey").createOrReplaceTempView("sampled_purchase_lines")
 
 

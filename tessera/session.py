@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partitions: int = 8,
@@ -48,11 +49,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def table_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a table file in ``data_dir`` is added, removed or rewritten; no file is opened."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(data_dir))
+    state = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return str(files.agg(F.count("path"), state).first())
+
+
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Folder for the outputs of ``job`` over the tables in ``data_dir``.
 
-    It lies under the checkpoint folder and is keyed by the data folder, so a
-    rerun over the same tables finds its earlier outputs and can resume.
+    It lies under the checkpoint folder and is keyed by the data folder and the
+    state of its tables, so a rerun over the same tables finds its earlier
+    outputs and can resume, while changed tables begin anew.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{os.path.abspath(data_dir)} {table_state(spark, data_dir)}".encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/tessera/{tag}/{job}"

@@ -57,3 +57,10 @@ def test_unit_comparison_matches_per_cell_errors(spark, tables, tmp_path):
         assert got[key]["mean_error"] is None if mean is None else math.isclose(got[key]["mean_error"], mean)
         assert math.isclose(got[key]["refused_pct"], 100 * sum(r["refused"] for r in rows) / len(rows))
     assert {k[2] for k in got} == {"shopper", "purchase"}
+
+
+def test_set_overlap_counts_trials_that_released_nothing(spark):
+    exact = spark.createDataFrame([("name", "a")], "cell string, value string")
+    releases = spark.createDataFrame([], "mi double, cell string, trial int, release string")
+    grid = spark.createDataFrame([(1.0, cell, trial) for cell in ("name", "none") for trial in range(3)], "mi double, cell string, trial int")
+    assert {r.cell: r.iou for r in set_overlap(exact, releases, grid).collect()} == {"name": 0.0, "none": None}
