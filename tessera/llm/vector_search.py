@@ -121,13 +121,13 @@ def nearest_lists(embedding: Column, index: VectorIndex, lists: int, queries: bo
     return F.arrow_udf(find, T.ArrayType(T.IntegerType()))(embedding)
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: int = 256, probed: float = 0.25, most_probed: int = 64,
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: int = 2048, probed: int = 32,
            sample: int = 20_000, rows_at_once: int = 4096, slack: float = 2.1) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding. A query doesn't find its own id. Ties
-    go to the smaller vec_id. ``probed`` is the share of lists that a query looks
-    into, up to ``most_probed`` lists. Scores are exact on the given vectors.
+    go to the smaller vec_id. ``probed`` is the number of lists that a query looks
+    into. Scores are exact on the given vectors.
     Vectors that are null, zero, not finite or of another length take no part.
     """
     vectors, queries = usable(vectors), usable(queries)
@@ -140,7 +140,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
     if not n_items:
         return vectors.sparkSession.createDataFrame([], answer)
     index = fit(items, n_items, rows_per_list, sample)
-    lists = min(len(index.centres), most_probed, max(8, round(probed * len(index.centres))))
+    lists = min(len(index.centres), probed)
     listed = items.select("item", "embedding", nearest_lists(F.col("embedding"), index, 1, False)[0].alias("list"))
     probes = asked.select("query", "embedding", F.explode(nearest_lists(F.col("embedding"), index, lists, True)).alias("list"))
     listed, probes = persisted(listed, "lists"), persisted(probes, "probes")

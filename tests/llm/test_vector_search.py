@@ -31,7 +31,7 @@ def test_small_tables_are_exact_with_copies_and_ties(spark):
     rows = [(i, [1.0, 2.0, 2.0, 0.0] if i % 3 == 0 else random.normal(size=4).tolist()) for i in range(200)]
     odd = [(900, None), (901, [0.0] * 4), (902, [1.0, None, 1.0, 1.0]), (903, [float("nan"), 1.0, 1.0, 1.0]), (904, [float("inf"), 1.0, 1.0, 1.0]), (905, [1.0]), (None, [1.0] * 4)]
     queries = [r for r in rows if r[0] % 20 == 0]
-    found = results(search.search(frame(spark, rows + odd + rows[:9]), frame(spark, queries + odd), k=5, probed=1.0, rows_at_once=40))
+    found = results(search.search(frame(spark, rows + odd + rows[:9]), frame(spark, queries + odd), k=5, probed=1000, rows_at_once=40))
     expected = plain_nearest(rows, queries, 5)
     assert {i: [v for v, _ in x] for i, x in found.items()} == {i: [v for v, _ in x] for i, x in expected.items()}
     for i, hits in found.items():
