@@ -67,7 +67,7 @@ class VectorIndex:
         return np.argsort(far, axis=1, kind="stable")[:, :lists]
 
 
-def fit(items: DataFrame, n_items: int, rows_per_list: int, sample: int, rounds: int = 8, seed: int = 7) -> VectorIndex:
+def fit(items: DataFrame, n_items: int, n_lists: int, sample: int, rounds: int = 8, seed: int = 7) -> VectorIndex:
     """Index with centres from a bounded sample of about ``sample`` vectors; the length comes from all."""
     length = items.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))).first()[0]
     drawn = F.pmod(F.xxhash64("item"), F.lit(1 << 30)) / (1 << 30) * n_items < sample
@@ -76,7 +76,7 @@ def fit(items: DataFrame, n_items: int, rows_per_list: int, sample: int, rounds:
     rotation = np.linalg.qr(random.normal(size=(rows.shape[1] + 1,) * 2))[0]
     index = VectorIndex(np.zeros((1, len(rotation))), rotation, length)
     placed = index.placed(rows)
-    centres = placed[random.permutation(len(placed))[:max(1, n_items // rows_per_list)]]
+    centres = placed[random.permutation(len(placed))[:n_lists]]
     for _ in range(rounds):
         nearest = VectorIndex(centres, rotation, length).nearest(placed, 1)[:, 0]
         counts = np.bincount(nearest, minlength=len(centres))
@@ -127,7 +127,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
 
     Both tables have vec_id and embedding. A query doesn't find its own id. Ties
     go to the smaller vec_id. ``probed`` is the number of lists that a query looks
-    into. Scores are exact on the given vectors.
+    into, and there are at least as many. Scores are exact on the given vectors.
     Vectors that are null, zero, not finite or of another length take no part.
     """
     vectors, queries = usable(vectors), usable(queries)
@@ -139,7 +139,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
     answer = "query_id long, rank int, vec_id long, score double"
     if not n_items:
         return vectors.sparkSession.createDataFrame([], answer)
-    index = fit(items, n_items, rows_per_list, sample)
+    index = fit(items, n_items, max(probed, n_items // rows_per_list), sample)
     lists = min(len(index.centres), probed)
     listed = items.select("item", "embedding", nearest_lists(F.col("embedding"), index, 1, False)[0].alias("list"))
     probes = asked.select("query", "embedding", F.explode(nearest_lists(F.col("embedding"), index, lists, True)).alias("list"))
