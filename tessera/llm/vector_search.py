@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tessera.llm.shared import persisted
 
 COLUMNS_AT_ONCE = 16
+QUERIES_AT_ONCE = 64
 FOUND = T.StructType([T.StructField("query", T.LongType()), T.StructField("item", T.LongType()), T.StructField("score", T.DoubleType())])
 
 
@@ -86,29 +87,36 @@ def fit(items: DataFrame, n_items: int, n_lists: int, sample: int, rounds: int =
     return VectorIndex(centres, rotation, length)
 
 
-def scan(candidates: np.ndarray, query: np.ndarray, k: int, slack: float) -> np.ndarray:
-    """Rows of ``candidates`` that may be among the ``k`` nearest to ``query``.
+def scan(candidates: np.ndarray, queries: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """Which ``candidates`` may be among the ``k`` nearest to each query: one row of booleans for each.
 
     Rotation spreads a distance evenly, so its part in the first d of D columns
-    estimates d/D of it, with an error that shrinks with the root of d. A row is
-    abandoned when its part is too large for a vector within the k-th best
-    distance, allowing ``slack`` standard errors.
+    estimates d/D of it, with an error that shrinks with the root of d. A
+    candidate is abandoned when its part is too large for a vector within the
+    k-th best distance, allowing ``slack`` standard errors. The later columns of
+    a candidate that all queries abandoned are never read.
     """
-    columns = candidates.shape[1]
-    alive, partial, limit = np.arange(len(candidates)), np.zeros(len(candidates)), np.inf
+    n_queries, columns = queries.shape
+    if len(candidates) <= k:
+        return np.ones((n_queries, len(candidates)), dtype=bool)
+    rows, partial = np.arange(len(candidates)), np.zeros((n_queries, len(candidates)))
+    rounding = 1e-9 * (queries ** 2).sum(axis=1, keepdims=True)
     for first in range(0, columns, COLUMNS_AT_ONCE):
-        block = slice(first, first + COLUMNS_AT_ONCE)
-        gap = candidates[alive, block] - query[block]
-        partial = partial + np.einsum("ij,ij->i", gap, gap)
-        if len(alive) <= k:
-            return alive
         done = min(first + COLUMNS_AT_ONCE, columns)
+        theirs, own = candidates[rows, first:done], queries[:, first:done]
+        partial += (theirs ** 2).sum(axis=1) + (own ** 2).sum(axis=1, keepdims=True) - 2 * own @ theirs.T
         if first == 0:  # the most promising ones set the limit
-            best = candidates[alive[np.argpartition(partial, k - 1)[:k]]] - query
-            limit = np.einsum("ij,ij->i", best, best).max()
-        near = partial <= limit * done / columns * (1 + (slack / np.sqrt(done) if done < columns else 1e-9)) ** 2
-        alive, partial = alive[near], partial[near]
-    return alive
+            best = np.argpartition(partial, k - 1, axis=1)[:, :k]
+            gaps = candidates[best] - queries[:, None]
+            limit = (gaps ** 2).sum(axis=2).max(axis=1, keepdims=True)
+        allowed = (1 + slack / np.sqrt(done)) ** 2 if done < columns else 1
+        partial[partial > limit * done / columns * allowed + rounding] = np.inf
+        alive = np.isfinite(partial).any(axis=0)
+        rows, partial = rows[alive], partial[:, alive]
+    near = np.zeros((n_queries, len(candidates)), dtype=bool)
+    near[:, rows] = np.isfinite(partial)
+    np.put_along_axis(near, best, True, axis=1)
+    return near
 
 
 def nearest_lists(embedding: Column, index: VectorIndex, lists: int, queries: bool) -> Column:
@@ -161,11 +169,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
         rows, wanted = matrix(block["embedding"]), matrix(group["embedding"])
         placed, points = index.placed(rows), index.placed(wanted, True)
         ids, found = block["item"].to_numpy(), []
-        for query, own, point in zip(group["query"].to_pylist(), wanted, points, strict=True):
-            at = scan(placed, point, k + 1, slack)
-            scores = rows[at] @ own
-            best = np.lexsort((ids[at], -scores))[:k + 1]
-            found.append((np.full(len(best), query), ids[at][best], scores[best]))
+        for first in range(0, len(points), QUERIES_AT_ONCE):
+            some = slice(first, first + QUERIES_AT_ONCE)
+            for query, own, near in zip(group["query"][some].to_pylist(), wanted[some], scan(placed, points[some], k + 1, slack), strict=True):
+                at = np.flatnonzero(near)
+                scores = rows[at] @ own
+                best = np.lexsort((ids[at], -scores))[:k + 1]
+                found.append((np.full(len(best), query), ids[at][best], scores[best]))
         return pa.table([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], FOUND.names)
 
     cell = ["list", "blocks", "groups"]

@@ -55,3 +55,15 @@ def test_recall(spark):
     expected = plain_nearest(rows, queries, 20)
     hits = [len({v for v, _ in found[i]} & {v for v, _ in expected[i]}) for i, _ in queries]
     assert sum(hits) >= 0.9 * 20 * len(queries)
+
+
+def test_scan_keeps_the_nearest():
+    """Vectors made up for the test, some of them equal to a query."""
+    random = np.random.default_rng(3)
+    rows, queries = random.normal(size=(500, 40)), random.normal(size=(30, 40))
+    rows[:9] = queries[0]
+    near = search.scan(rows, queries, 10, 2.1)
+    far = ((rows[None] - queries[:, None]) ** 2).sum(axis=2)
+    assert (near.sum(axis=1) >= 10).all() and near[0, :9].all()
+    assert np.take_along_axis(near, far.argsort(axis=1)[:, :10], axis=1).mean() > 0.95
+    assert search.scan(rows[:3], queries, 10, 2.1).all()
