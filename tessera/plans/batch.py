@@ -133,21 +133,17 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     keys, outputs, texts = list(query.keys), list(query.outputs), list(query.text_outputs)
     folder = query_folder(root, query, settings)
     t0 = time.perf_counter()
-    persist_membership(spark, tables, query.unit, settings, root)
+    persist_membership(spark, tables, query.unit, settings, root, reuse=reuse_cells)
     _, stats = materialized_stats(spark, tables, query, root, settings, reuse=reuse_cells)
     counts = stats.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("refused").cast("bigint")).alias("r")).first()
     n_cells, n_refused = counts["n"], counts["r"] or 0
     write_parquet(template_from_stats(stats, keys), f"{folder}/template")
     t1 = time.perf_counter()
-    if n_cells == 0:
-        # no group in any sample: nothing to release or reassemble
-        if timer is not None:
-            timer.update(step1=t1 - t0, step2=0.0, step3=0.0)
-        return [(name, float(m), 0, 0) for m in mis]
     releases = release_trials(with_mi(stats, mis), keys, query.name, settings.seed, F.col("mi"), trials)
     _write_by_mi(releases, f"{folder}/releases", "parquet")
     t2 = time.perf_counter()
-    written = read_parquet(spark, f"{folder}/releases").where(F.col("mi").isin(*[float(m) for m in mis]))
+    # the schema is given because a query without cells leaves no file to read it from
+    written = spark.read.schema(releases.schema).parquet(f"{folder}/releases").where(F.col("mi").isin(*[float(m) for m in mis]))
     _write_by_mi(reassemble_arrays(written.withColumn("__k", F.col("mi")), ["__k", *keys], outputs, texts)
                  .withColumnRenamed("__k", "mi"), f"{folder}/result_json", "json")
     first = reassemble(written.where(F.col("trial") == 0), keys, outputs, texts, extra_keys=["mi"])

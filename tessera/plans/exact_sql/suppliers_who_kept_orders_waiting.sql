@@ -1,28 +1,24 @@
 -- Top 100 makers of one country that alone kept finished multi-maker purchases waiting.
 -- Both existence tests use, per purchase key, the smallest and largest maker over
--- all lines and over late lines, so no pair of lines is ever formed.
-WITH per_order AS (
-    SELECT l_orderkey AS w_orderkey,
-           MIN(l_suppkey) AS w_min,
-           MAX(l_suppkey) AS w_max,
-           MIN(CASE WHEN l_receiptdate > l_commitdate THEN l_suppkey END) AS w_late_min,
-           MAX(CASE WHEN l_receiptdate > l_commitdate THEN l_suppkey END) AS w_late_max
+-- all lines and over late lines, so lines are read once and never paired.
+WITH held_up AS (
+    SELECT l_orderkey,
+           MIN(CASE WHEN l_receiptdate > l_commitdate THEN l_suppkey END) AS late_maker,
+           COUNT(CASE WHEN l_receiptdate > l_commitdate THEN l_suppkey END) AS n_late
     FROM purchase_lines
     GROUP BY l_orderkey
+    HAVING MIN(l_suppkey) <> MAX(l_suppkey)
+       AND MIN(CASE WHEN l_receiptdate > l_commitdate THEN l_suppkey END)
+         = MAX(CASE WHEN l_receiptdate > l_commitdate THEN l_suppkey END)
 ),
 counted AS (
-    SELECT s_name, COUNT(*) AS numwait
-    FROM purchase_lines l1
-    JOIN makers ON s_suppkey = l1.l_suppkey
+    SELECT s_name, CAST(SUM(n_late) AS BIGINT) AS numwait
+    FROM held_up
+    JOIN makers ON s_suppkey = late_maker
     JOIN countries ON s_nationkey = n_nationkey
-    JOIN purchases ON o_orderkey = l1.l_orderkey
-    JOIN per_order ON w_orderkey = l1.l_orderkey
+    JOIN purchases ON o_orderkey = l_orderkey
     WHERE n_name = 'PELLORIA'
       AND o_orderstatus = 'F'
-      AND l1.l_receiptdate > l1.l_commitdate
-      AND (w_min <> l1.l_suppkey OR w_max <> l1.l_suppkey)
-      AND w_late_min = l1.l_suppkey
-      AND w_late_max = l1.l_suppkey
     GROUP BY s_name
 ),
 ranked AS (

@@ -451,35 +451,30 @@ Q21_NATION = "PELLORIA"
 Q21_STATUS = "F"
 
 
-def waiting_lines(t: Tables) -> DataFrame:
-    """Late lines of the chosen country's makers that alone held up a finished multi-maker purchase.
+def waiting_purchases(t: Tables) -> DataFrame:
+    """Multi-maker purchases held up by one maker of the chosen country alone, with that maker's late lines.
 
     Per purchase key, the smallest and largest maker over all its lines and
     over its late lines decide both existence tests without pairing lines:
-    another maker exists when min or max differs from the line's maker, and
-    no other maker was late when the late makers' min and max both equal it.
+    there are several makers when the first two differ, and only one was late
+    when the last two are equal. So the lines are read and shuffled once.
     """
-    lines = t.purchase_lines
-    late = F.col("l_receiptdate") > F.col("l_commitdate")
-    per_order = lines.groupBy(F.col("l_orderkey").alias("w_orderkey")).agg(
+    late_maker = F.when(F.col("l_receiptdate") > F.col("l_commitdate"), F.col("l_suppkey"))
+    per_purchase = t.purchase_lines.groupBy("l_orderkey").agg(
         F.min("l_suppkey").alias("w_min"), F.max("l_suppkey").alias("w_max"),
-        F.min(F.when(late, F.col("l_suppkey"))).alias("w_late_min"),
-        F.max(F.when(late, F.col("l_suppkey"))).alias("w_late_max"))
+        F.min(late_maker).alias("w_late_min"), F.max(late_maker).alias("w_late_max"),
+        F.count(late_maker).alias("n_late"))
     nation = t.countries.where(F.col("n_name") == Q21_NATION).select("n_nationkey")
     makers = (t.makers.join(F.broadcast(nation), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
               .select("s_suppkey", "s_name"))
-    k = F.col("l_suppkey")
-    return (lines.where(late)
-            .join(makers, k == F.col("s_suppkey"))
-            .join(per_order, F.col("l_orderkey") == F.col("w_orderkey"))
-            .where(((F.col("w_min") != k) | (F.col("w_max") != k))
-                   & (F.col("w_late_min") == k) & (F.col("w_late_max") == k)))
+    return (per_purchase.where((F.col("w_min") != F.col("w_max")) & (F.col("w_late_min") == F.col("w_late_max")))
+            .join(makers, F.col("w_late_min") == F.col("s_suppkey")))
 
 
 def waiting_suppliers(t: Tables, sampler: Sampler) -> DataFrame:
     purchases = t.purchases.where(F.col("o_orderstatus") == Q21_STATUS).select("o_orderkey", "o_custkey")
-    rows = _lines_of_shoppers(t, waiting_lines(t), purchases)
-    s = lifted_sums(sampler, rows, "o_custkey", ["s_name"], {"n": F.lit(1).cast("bigint")}, counts=["n"])
+    rows = _lines_of_shoppers(t, waiting_purchases(t), purchases)
+    s = lifted_sums(sampler, rows, "o_custkey", ["s_name"], {"n": F.col("n_late")}, counts=["n"])
     return s.select("sample_id", "s_name", as_double("n").alias("numwait"))
 
 

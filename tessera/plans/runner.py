@@ -55,11 +55,11 @@ def stats_of(spark: SparkSession, tables: Tables, query: PrivateQuery, settings:
 
 
 def persist_membership(spark: SparkSession, tables: Tables, unit: UnitKind, settings: RunSettings,
-                       folder: str) -> str:
-    """Write the membership rows with the seed that drew them; reuse a finished one."""
+                       folder: str, reuse: bool = True) -> str:
+    """Write the membership rows with the seed that drew them; with ``reuse`` keep a finished one."""
     kind = "complementary" if settings.complementary else "independent"
     path = f"{folder}/membership/unit={unit.name}/samples={settings.samples}/seed={settings.seed}/draw={kind}"
-    if not is_complete(spark, path):
+    if not (reuse and is_complete(spark, path)):
         rows = membership(tables[unit.table], unit.key, settings.samples, settings.seed, settings.complementary)
         write_parquet(rows.withColumn("seed", F.lit(settings.seed)), path)
     return path

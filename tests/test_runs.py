@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import cell_stats, to_cells
-from tessera.plans.batch import exact_batch_run
+from tessera.plans.batch import exact_batch_run, run_query_releases
 from tessera.plans.catalog import evaluation_laplace_error
+from tessera.plans.runner import RunSettings
 from tessera.session import run_dir
 
 
@@ -32,3 +33,22 @@ def test_exact_batch_counts_a_single_null_row(spark, sf001, tmp_path):
 def test_laplace_error_of_the_missing_priority(spark, sf001):
     found = evaluation_laplace_error(spark, sf001)
     assert found.where("query = 'q04'").where(F.col("rel_error").isNull()).count() == 0
+
+
+class WithoutCountries:
+    """The given tables, but with no country."""
+
+    def __init__(self, tables):
+        self.tables = tables
+
+    def __getitem__(self, name):
+        return self.tables[name].limit(0) if name == "countries" else self.tables[name]
+
+    __getattr__ = __getitem__
+
+
+def test_batch_of_a_query_without_cells_runs_every_step(spark, tables, tmp_path):
+    """No maker lies in a country that doesn't exist, so nothing is found in any sample."""
+    timer = {}
+    assert run_query_releases(spark, WithoutCountries(tables), "q21", str(tmp_path), [0.125], RunSettings(), trials=3, timer=timer) == [("q21", 0.125, 0, 0)]
+    assert all(timer[step] > 0 for step in ("step1", "step2", "step3"))
