@@ -21,7 +21,7 @@ from tessera.plans.exact import exact_query
 from tessera.plans.private import PRIVATE_QUERIES
 from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, private_result, run_private
 from tessera.session import run_dir
-from tessera.sources.results import read_parquet, write_csv, write_json, write_parquet
+from tessera.sources.results import read_parquet, write_csv, write_json, write_parquet, write_tsv
 from tessera.sources.tables import Tables
 
 
@@ -241,13 +241,21 @@ def _timing(fn):
 
 timing_merged_lines = _timing(timing.merge_lines)
 timing_step_means = _timing(timing.step_means)
-timing_benchmark_summary = _timing(timing.benchmark_summary)
 timing_slowdown_penalty = _timing(timing.slowdown_penalty)
 timing_experiment_order = _timing(timing.experiment_order)
 timing_mi_values = _timing(timing.mi_values)
 timing_numeric_histograms = _timing(timing.numeric_histograms)
 
 
+def timing_benchmark_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean step times of each query, also written as JSON and as tab-separated text."""
+    summary = timing.benchmark_summary(Tables(spark, data_dir).run_timings)
+    folder = run_dir(spark, data_dir, "benchmark_summary")
+    write_json(summary, f"{folder}/json")
+    write_tsv(summary, f"{folder}/tsv")
+    return summary
+
+
 # Batch jobs and user SQL ------------------------------------------------------------------------
 
 def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:

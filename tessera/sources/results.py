@@ -28,8 +28,8 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, one file, rows in the frame's order."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header in each file; the files in order of name hold the rows in the frame's order."""
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
 def write_csv_per_value(df: DataFrame, path: str, column: str, order: list[str] = ()) -> None:
@@ -40,7 +40,7 @@ def write_csv_per_value(df: DataFrame, path: str, column: str, order: list[str]
 
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines; arrays stay arrays."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.write.mode("overwrite").json(path)
 
 
 def write_tsv(df: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.cells import cell_stats, to_cells
 from tessera.plans.batch import exact_batch_run, run_query_releases
-from tessera.plans.catalog import evaluation_laplace_error
+from tessera.plans.catalog import evaluation_laplace_error, timing_benchmark_summary
 from tessera.plans.runner import RunSettings
 from tessera.session import run_dir
 
@@ -52,3 +52,10 @@ def test_batch_of_a_query_without_cells_runs_every_step(spark, tables, tmp_path)
     timer = {}
     assert run_query_releases(spark, WithoutCountries(tables), "q21", str(tmp_path), [0.125], RunSettings(), trials=3, timer=timer) == [("q21", 0.125, 0, 0)]
     assert all(timer[step] > 0 for step in ("step1", "step2", "step3"))
+
+
+def test_benchmark_summary_is_written(spark, sf001):
+    summary = timing_benchmark_summary(spark, sf001)
+    folder = run_dir(spark, sf001, "benchmark_summary")
+    assert spark.read.json(f"{folder}/json").count() == summary.count() > 0
+    assert spark.read.csv(f"{folder}/tsv", sep="\t", header=True).columns == summary.columns
