@@ -126,7 +126,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
         part = held if cut is None else held.where(F.col("doc_id") > cut)
         runs.add(part if above is None else part.where(F.col("doc_id") <= above))
         above = cut
-    dropped = held.join(runs.repeated(), "line").where("doc_id < top").groupBy("doc_id").agg(F.collect_list("line").alias("dropped_lines"))
+    repeated = persisted(runs.repeated(), "repeated-lines")  # as a table, so that Spark can broadcast it if small, or else split a very common line
+    dropped = held.join(repeated, "line").where("doc_id < top").groupBy("doc_id").agg(F.collect_list("line").alias("dropped_lines"))
     dropped = dropped.withColumnRenamed("doc_id", "dropped_doc_id")
     found = docs.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("dropped_doc_id"), "left")
     return found.select(*(docs[c] for c in docs.columns), without_lines(docs["text"], F.col("dropped_lines"), min_chars).alias("lines"))
