@@ -98,3 +98,9 @@ def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
     """One row per sample that holds the row's unit, with the sample id in ``out``."""
     return (member_samples(df, unit_col, seed, samples, complementary, out, "__bit")
             .where(F.col("__bit") == 1).drop("__bit"))
+
+
+def in_sample(unit: Column, seed: int, sample: int) -> Column:
+    """Whether independent draws put a unit into one given sample, as :func:`explode_members` does for all."""
+    word = F.xxhash64(F.lit(int(seed)), F.lit(sample // _WORD_BITS), unit.cast("bigint"))
+    return F.shiftrightunsigned(word, _WORD_BITS - 1 - sample % _WORD_BITS).bitwiseAND(F.lit(1)) == 1

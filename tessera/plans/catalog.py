@@ -20,6 +20,7 @@ from tessera.plans import evaluation as ev
 from tessera.plans.exact import exact_query
 from tessera.plans.private import PRIVATE_QUERIES
 from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, private_result, run_private
+from tessera.plans.seed_audit import audit_all
 from tessera.session import run_dir
 from tessera.sources.results import read_parquet, write_csv, write_json, write_parquet, write_tsv
 from tessera.sources.tables import Tables
@@ -85,6 +86,7 @@ private_customer_distribution = _private("q13")
 private_promotion_effect = _private("q14")
 private_promotion_effect_by_purchase = _private("q14_orders")
 private_top_supplier = _private("q15")
+private_top_supplier_by_purchase = _private("q15_orders")
 private_small_quantity_revenue = _private("q17")
 private_discounted_revenue = _private("q19")
 private_part_promotion = _private("q20")
@@ -124,6 +126,11 @@ def purchase_selected_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
+def membership_seed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the recorded seeds reproduce every persisted membership."""
+    return audit_all(spark, Tables(spark, data_dir), _root(spark, data_dir))
+
+
 # Cells -------------------------------------------------------------------------------------
 
 def _stats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -283,3 +290,9 @@ def private_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.plans.user_sql import LATE_PURCHASES_PER_PRIORITY_SQL, private_sql
     return private_sql(spark, Tables(spark, data_dir), LATE_PURCHASES_PER_PRIORITY_SQL,
                        ["o_orderpriority"], ["order_count"], name="late_purchases_per_priority")
+
+
+def private_plain_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three everyday questions in ordinary SQL: two about shoppers, answered privately, and one about goods."""
+    from tessera.plans.plain_sql import EVERYDAY_QUESTIONS, answers
+    return answers(spark, Tables(spark, data_dir), EVERYDAY_QUESTIONS, _root(spark, data_dir))

@@ -343,8 +343,11 @@ Q15_FROM, Q15_TO = "1998-01-01", "1998-04-01"
 
 def top_supplier(t: Tables, sampler: Sampler) -> DataFrame:
     lines = t.purchase_lines.where((F.col("l_shipdate") >= _d(Q15_FROM)) & (F.col("l_shipdate") < _d(Q15_TO)))
-    rows = _lines_of_shoppers(t, lines, _owners(t))
-    rev = lifted_sums(sampler, rows, "o_custkey", ["l_suppkey"], {"total_revenue": _volume()})
+    if sampler.unit is PURCHASE:
+        rows, unit_col = lines, "l_orderkey"
+    else:
+        rows, unit_col = _lines_of_shoppers(t, lines, _owners(t)), "o_custkey"
+    rev = lifted_sums(sampler, rows, unit_col, ["l_suppkey"], {"total_revenue": _volume()})
     best = (rev.groupBy("sample_id").agg(F.max("total_revenue").alias("__max"))
             .withColumnRenamed("sample_id", "__sample"))
     # Null-safe join conditions keep the optimizer from pushing inferred
@@ -549,6 +552,9 @@ PRIVATE_QUERIES: dict[str, PrivateQuery] = {q.name: q for q in [
     PrivateQuery("q15", SHOPPER, ("rank",), ("s_suppkey", "s_name", "s_address", "s_phone", "total_revenue"),
                  top_supplier, sums=("total_revenue",), text_outputs=("s_name", "s_address", "s_phone"),
                  key_types={"rank": "int"}, description="top maker of one quarter"),
+    PrivateQuery("q15_orders", PURCHASE, ("rank",), ("s_suppkey", "s_name", "s_address", "s_phone", "total_revenue"),
+                 top_supplier, sums=("total_revenue",), text_outputs=("s_name", "s_address", "s_phone"),
+                 key_types={"rank": "int"}, description="top maker of one quarter, purchase unit"),
     PrivateQuery("q17", SHOPPER, (), ("avg_yearly",), small_quantity_revenue, sums=("avg_yearly",),
                  description="yearly revenue of small-quantity lines"),
     PrivateQuery("q19", SHOPPER, (), ("revenue",), discounted_revenue, sums=("revenue",),

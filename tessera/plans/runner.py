@@ -54,6 +54,11 @@ def stats_of(spark: SparkSession, tables: Tables, query: PrivateQuery, settings:
     return cell_stats(cells, keys, settings.samples, list(query.text_outputs))
 
 
+def seed_record(membership_path: str) -> str:
+    """Where the seed, sample count and kind of draw of a persisted membership are kept, apart from all results."""
+    return membership_path.replace("/membership/", "/membership_seeds/")
+
+
 def persist_membership(spark: SparkSession, tables: Tables, unit: UnitKind, settings: RunSettings,
                        folder: str, reuse: bool = True) -> str:
     """Write the membership rows with the seed that drew them; with ``reuse`` keep a finished one."""
@@ -61,6 +66,8 @@ def persist_membership(spark: SparkSession, tables: Tables, unit: UnitKind, sett
     path = f"{folder}/membership/unit={unit.name}/samples={settings.samples}/seed={settings.seed}/draw={kind}"
     if not (reuse and is_complete(spark, path)):
         rows = membership(tables[unit.table], unit.key, settings.samples, settings.seed, settings.complementary)
+        record = (unit.name, kind, str(settings.seed), settings.samples)
+        write_parquet(spark.createDataFrame([record], "unit string, draw string, seed string, samples int"), seed_record(path))
         write_parquet(rows.withColumn("seed", F.lit(settings.seed)), path)
     return path
 

@@ -64,6 +64,36 @@ def test_lifted_equals_per_sample_loop(spark, sf001, tables, name):
     tables.register_views()
 
 
+# The same for queries by rank, and for those whose samples hold purchases.
+LOOPED_BY_RANK_OR_PURCHASE = {
+    "q15": (15, "purchase_lines"),
+    "q20": (20, "purchase_lines"),
+    "q04_orders": (4, "purchases"),
+    "q12_orders": (12, "purchase_lines"),
+    "q14_orders": (14, "purchase_lines"),
+    "q15_orders": (15, "purchase_lines"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOOPED_BY_RANK_OR_PURCHASE))
+def test_ranked_and_purchase_queries_equal_per_sample_loop(spark, sf001, tables, name):
+    number, restricted = LOOPED_BY_RANK_OR_PURCHASE[name]
+    query = PRIVATE_QUERIES[name]
+    columns = [c for c in (*query.keys, *query.outputs) if c != "rank"]
+    lifted_rows = lifted(spark, tables, query, SMALL).select("sample_id", *columns).collect()
+    rows = membership(tables[query.unit.table], query.unit.key, SMALL.samples, SMALL.seed)
+    for s in range(SMALL.samples):
+        members = rows.where(F.col("sample_id") == s).select(query.unit.key)
+        if query.unit is SHOPPER:
+            t = _sample_tables(spark, sf001, members, (restricted,))
+        else:
+            t, key = Tables(spark, sf001), "o_orderkey" if restricted == "purchases" else "l_orderkey"
+            t._cache[restricted] = t[restricted].join(members.toDF(key), key, "left_semi")
+        plain = exact_query(spark, t, number, top_k=False).select(*columns).collect()
+        assert same_rows([r[1:] for r in lifted_rows if r["sample_id"] == s], plain), (name, s)
+    tables.register_views()
+
+
 def test_all_members_in_one_sample_gives_exact_answer(spark, tables):
     everyone = tables.shoppers.select("c_custkey").withColumn("sample_id", F.lit(0))
     sampler = Sampler(spark, SHOPPER, tables.shoppers, samples=1, membership=everyone)
