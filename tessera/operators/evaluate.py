@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 from tessera.functions.rng import key_text
 
 
-def exact_long(exact: DataFrame, query: str, keys: Sequence[str], columns: Mapping[str, float]) -> DataFrame:
-    """Exact result to ``(query, group, column, t, factor)`` rows, one per cell."""
+def exact_long(exact: DataFrame, query: str, keys: Sequence[str], columns: Mapping[str, float],
+               labels: Sequence[str] = ()) -> DataFrame:
+    """Exact result to ``(query, group, label, column, t, factor)`` rows, one per cell.
+
+    ``group`` holds the keys shared with the private result; ``label`` names
+    the row in the evaluation, by ``labels`` if its own keys are others.
+    """
     entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("t"),
                         F.lit(float(f)).alias("factor")) for c, f in columns.items()]
     return exact.select(F.lit(query).alias("query"), key_text(list(keys)).alias("group"),
-                        F.explode(F.array(*entries)).alias("e")).select("query", "group", "e.*")
+                        key_text(list(labels or keys)).alias("label"),
+                        F.explode(F.array(*entries)).alias("e")).select("query", "group", "label", "e.*")
 
 
 def releases_long(releases: DataFrame, query: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -43,7 +49,7 @@ def cell_errors(exact: DataFrame, releases: DataFrame, mis: Sequence[float], tri
     per_mi = exact.withColumn("mi", F.explode(F.array(*[F.lit(float(m)) for m in mis])))
     joined = per_mi.join(releases, ["query", "mi", "group", "column"], "left")
     err = F.lit(100.0) * F.abs(F.col("factor") * F.col("release") - F.col("t")) / F.nullif(F.col("t"), F.lit(0.0))
-    return joined.groupBy("query", "mi", "group", "column").agg(
+    return joined.groupBy("query", "mi", F.col("label").alias("group"), "column").agg(
         F.avg(err).alias("rel_error"),
         (F.count("release") < F.lit(trials)).alias("refused"))
 

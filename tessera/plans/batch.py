@@ -182,7 +182,7 @@ def private_batch_run(spark: SparkSession, data_dir: str, out_dir: str, mis: Seq
         append_timings(spark, f"{out_dir}/timings",
                        [(experiment, step, "batch", secs, None, None, 0) for step, secs in timer.items()])
         _append_done(spark, done_path, rows, PRIVATE_DONE_SCHEMA)
-    return (read_parquet(spark, done_path).groupBy("query", "mi")
+    return (read_parquet(spark, done_path).groupBy(F.concat(F.lit("priv_"), "query").alias("query"), "mi")
             .agg(F.max("cells").alias("cells"), F.max("refused_cells").alias("refused_cells")))
 
 

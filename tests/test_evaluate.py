@@ -1,6 +1,10 @@
 import math
 
+from pyspark.sql import functions as F
+
 from tessera.operators.evaluate import cell_errors, rank_agreement, refusal_rates, set_overlap
+from tessera.plans.evaluation import evaluation_errors
+from tessera.plans.exact import exact_query
 
 
 def test_cell_errors_brute_force(spark):
@@ -8,12 +12,12 @@ def test_cell_errors_brute_force(spark):
                                   "query string, group string, column string, t double, factor double")
     rel = [("q", 0.5, "a", "x", t, 5.0 + t) for t in range(3)] + [("q", 0.5, "b", "x", t, 1.0) for t in range(3)]
     releases = spark.createDataFrame(rel, "query string, mi double, group string, column string, trial int, release double")
-    got = {r["group"]: r for r in cell_errors(exact, releases, [0.5], 3).collect()}
+    got = {r["group"]: r for r in cell_errors(exact.withColumn("label", F.col("group")), releases, [0.5], 3).collect()}
     want_a = sum(100 * abs(2 * (5.0 + t) - 10.0) / 10.0 for t in range(3)) / 3
     assert math.isclose(got["a"]["rel_error"], want_a) and not got["a"]["refused"]
     assert got["b"]["rel_error"] is None
     assert got["c"]["rel_error"] is None and got["c"]["refused"]
-    (rate,) = refusal_rates(cell_errors(exact, releases, [0.5], 3)).collect()
+    (rate,) = refusal_rates(cell_errors(exact.withColumn("label", F.col("group")), releases, [0.5], 3)).collect()
     assert (rate["cells"], rate["refused"]) == (3, 1)
 
 
@@ -39,7 +43,7 @@ def test_rank_agreement_brute_force(spark):
 
 
 def test_unit_comparison_matches_per_cell_errors(spark, tables, tmp_path):
-    from tessera.plans.evaluation import evaluation_errors, unit_comparison
+    from tessera.plans.evaluation import unit_comparison
 
     root, trials = str(tmp_path), 40
     got = {(r["query"], r["column"], r["unit"]): r for r in unit_comparison(spark, tables, root, trials=trials).collect()}
@@ -64,3 +68,9 @@ def test_set_overlap_counts_trials_that_released_nothing(spark):
     releases = spark.createDataFrame([], "mi double, cell string, trial int, release string")
     grid = spark.createDataFrame([(1.0, cell, trial) for cell in ("name", "none") for trial in range(3)], "mi double, cell string, trial int")
     assert {r.cell: r.iou for r in set_overlap(exact, releases, grid).collect()} == {"name": 0.0, "none": None}
+
+
+def test_top_makers_are_named_by_their_key(spark, tables, tmp_path):
+    errors = evaluation_errors(spark, tables, str(tmp_path), trials=5, names=["q15"])
+    makers = {str(r["s_suppkey"]) for r in exact_query(spark, tables, 15).collect()}
+    assert makers and {r["group"] for r in errors.collect()} == makers

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import cell_stats, to_cells
-from tessera.plans.batch import exact_batch_run, run_query_releases
+from tessera.plans.batch import exact_batch_run, private_batch_run, run_query_releases
 from tessera.plans.catalog import evaluation_laplace_error, timing_benchmark_summary
 from tessera.plans.runner import RunSettings
 from tessera.session import run_dir
@@ -59,3 +59,11 @@ def test_benchmark_summary_is_written(spark, sf001):
     folder = run_dir(spark, sf001, "benchmark_summary")
     assert spark.read.json(f"{folder}/json").count() == summary.count() > 0
     assert spark.read.csv(f"{folder}/tsv", sep="\t", header=True).columns == summary.columns
+
+
+def test_private_batch_resumes_and_names_its_queries(spark, tables, sf001, tmp_path):
+    small = {"names": ("q06",), "settings": RunSettings(samples=4), "trials": 3}
+    first = private_batch_run(spark, sf001, str(tmp_path), mis=[0.5], **small).collect()
+    both = private_batch_run(spark, sf001, str(tmp_path), mis=[0.5, 1.0], **small).collect()
+    assert [(r["query"], r["mi"], r["cells"]) for r in first] == [("priv_q06", 0.5, 1)]
+    assert {(r["query"], r["mi"]) for r in both} == {("priv_q06", 0.5), ("priv_q06", 1.0)}
