@@ -1,12 +1,14 @@
 """Nearest vectors by largest inner product, with an adaptive scan of dimensions.
 
-Vectors are dealt to lists by their nearest centre, and a query looks only into
-the lists nearest to it. One more coordinate makes all vectors equally long, so
-that the largest inner product is the smallest distance. Vectors are rotated at
-random and stored in blocks of columns. After each block, a hypothesis test
-compares a candidate's partial distance with what would be expected of a vector
-as near as the k-th best so far; candidates that fail are abandoned, and most
-never have their later columns read.
+Vectors are dealt to lists by their nearest centre. A query looks into the lists
+nearest to it first, and then into every other list that may hold a larger inner
+product than the k-th best so far, by the list's centre and radius. One more
+coordinate makes all vectors equally long, so that the largest inner
+product is the smallest distance. Vectors are rotated at random and stored in
+blocks of columns. After each block, a hypothesis test compares a candidate's
+partial distance with what would be expected of a vector as near as the k-th
+best so far; candidates that fail are abandoned, and most never have their
+later columns read.
 
 Equal vectors count as one, with their smallest ids, so that a very common
 vector makes no large list. Long lists are searched in blocks, and their queries
@@ -67,6 +69,10 @@ class VectorIndex:
         far = (self.centres ** 2).sum(axis=1) - 2 * rows @ self.centres.T
         return np.argsort(far, axis=1, kind="stable")[:, :lists]
 
+    def middles(self) -> np.ndarray:
+        """Centres of the lists among the given vectors."""
+        return (self.centres @ self.rotation.T)[:, :-1]
+
 
 def fit(items: DataFrame, n_items: int, n_lists: int, sample: int, rounds: int = 8, seed: int = 7) -> VectorIndex:
     """Index with centres from a bounded sample of about ``sample`` vectors; the length comes from all."""
@@ -129,13 +135,51 @@ def nearest_lists(embedding: Column, index: VectorIndex, lists: int, queries: bo
     return F.arrow_udf(find, T.ArrayType(T.IntegerType()))(embedding)
 
 
+def radii(listed: DataFrame, index: VectorIndex) -> np.ndarray:
+    """Largest distance of a vector from the centre of its list; -inf for a list without vectors."""
+    middles = index.middles()
+
+    def distance(vectors: pa.Array, lists: pa.Array) -> pa.Array:
+        if not len(vectors):
+            return pa.array([], pa.float64())
+        return pa.array(np.linalg.norm(matrix(vectors) - middles[lists.to_numpy()], axis=1))
+
+    far = F.arrow_udf(distance, T.DoubleType())("embedding", "list")
+    found = np.full(len(middles), -np.inf)
+    for row in listed.select("list", far.alias("far")).groupBy("list").agg(F.max("far").alias("far")).toLocalIterator():
+        found[row.list] = row.far
+    return found
+
+
+def promising_lists(embedding: Column, least: Column, index: VectorIndex, reach: np.ndarray, searched: int) -> Column:
+    """Lists beyond the ``searched`` nearest ones that may hold an inner product of ``least`` or more.
+
+    No vector of a list has a larger one than its centre has, plus the query's length times the radius.
+    """
+    middles = index.middles()
+
+    def find(vectors: pa.Array, scores: pa.Array) -> pa.Array:
+        found = []
+        for first in range(0, len(vectors), QUERIES_AT_ONCE):
+            rows = matrix(vectors[first:first + QUERIES_AT_ONCE])
+            lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+            most = rows @ middles.T + lengths * (reach + 1e-9 * index.length)
+            np.put_along_axis(most, index.nearest(index.placed(rows, True), searched), -np.inf, axis=1)
+            limits = scores[first:first + QUERIES_AT_ONCE].to_numpy()
+            found += [np.flatnonzero((own >= limit) & (own > -np.inf)).astype(np.int32) for own, limit in zip(most, limits, strict=True)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return F.arrow_udf(find, T.ArrayType(T.IntegerType()))(embedding, least)
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: int = 2048, probed: int = 32,
            sample: int = 20_000, rows_at_once: int = 4096, slack: float = 2.1) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding. A query doesn't find its own id. Ties
     go to the smaller vec_id. ``probed`` is the number of lists that a query looks
-    into, and there are at least as many. Scores are exact on the given vectors.
+    into first, and there are at least as many; how many more it needs depends on
+    the vectors, up to all of them. Scores are exact on the given vectors.
     Vectors that are null, zero, not finite or of another length take no part.
     """
     vectors, queries = usable(vectors), usable(queries)
@@ -150,15 +194,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
     index = fit(items, n_items, max(probed, n_items // rows_per_list), sample)
     lists = min(len(index.centres), probed)
     listed = items.select("item", "embedding", nearest_lists(F.col("embedding"), index, 1, False)[0].alias("list"))
-    probes = asked.select("query", "embedding", F.explode(nearest_lists(F.col("embedding"), index, lists, True)).alias("list"))
-    listed, probes = persisted(listed, "lists"), persisted(probes, "probes")
+    probes = asked.select("query", "embedding", F.lit(float("-inf")).alias("least"), F.explode(nearest_lists(F.col("embedding"), index, lists, True)).alias("list"))
+    listed = persisted(listed, "lists")
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / rows_at_once).cast("int").alias(name))
 
-    cuts = parts(listed, "blocks").join(parts(probes, "groups"), "list")
-
-    def dealt(rows: DataFrame, own: str, other: str, key: str) -> DataFrame:
+    def dealt(rows: DataFrame, cuts: DataFrame, own: str, other: str, key: str) -> DataFrame:
         """Each row in one part of its own side, and in all parts of the other."""
         cut = rows.join(F.broadcast(cuts), "list").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
         return cut.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
@@ -171,17 +213,35 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
         ids, found = block["item"].to_numpy(), []
         for first in range(0, len(points), QUERIES_AT_ONCE):
             some = slice(first, first + QUERIES_AT_ONCE)
-            for query, own, near in zip(group["query"][some].to_pylist(), wanted[some], scan(placed, points[some], k + 1, slack), strict=True):
+            asking = zip(group["query"][some].to_pylist(), group["least"][some].to_pylist(), wanted[some], scan(placed, points[some], k + 1, slack), strict=True)
+            for query, least, own, near in asking:
                 at = np.flatnonzero(near)
                 scores = rows[at] @ own
+                at, scores = at[scores >= least], scores[scores >= least]
                 best = np.lexsort((ids[at], -scores))[:k + 1]
                 found.append((np.full(len(best), query), ids[at][best], scores[best]))
         return pa.table([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], FOUND.names)
 
-    cell = ["list", "blocks", "groups"]
-    found = dealt(listed, "blocks", "groups", "item").groupBy(cell).cogroup(dealt(probes, "groups", "blocks", "query").groupBy(cell)).applyInArrow(look, FOUND)
+    def looked_up(probes: DataFrame) -> DataFrame:
+        """The best of each list for the queries that look into it, if they reach ``least``."""
+        cuts, cell = parts(listed, "blocks").join(parts(probes, "groups"), "list"), ["list", "blocks", "groups"]
+        asking = dealt(probes, cuts, "groups", "blocks", "query").groupBy(cell)
+        return dealt(listed, cuts, "blocks", "groups", "item").groupBy(cell).cogroup(asking).applyInArrow(look, FOUND)
+
     best = Window.partitionBy("query").orderBy(F.desc("score"), "item")
-    found = found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1).join(items.select("item", "ids"), "item")
+
+    def leading(found: DataFrame) -> DataFrame:
+        return found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+
+    found = leading(looked_up(persisted(probes, "probes")))
+    if lists < len(index.centres):
+        found = persisted(found, "found")
+        least = asked.join(found.where(F.col("nth") == k + 1).select("query", "score"), "query", "left").select(
+            "query", "embedding", F.coalesce("score", F.lit(float("-inf"))).alias("least"))
+        more = promising_lists(F.col("embedding"), F.col("least"), index, radii(listed, index), lists)
+        more = persisted(least.select("query", "embedding", "least", F.explode(more).alias("list")), "more-probes")
+        found = leading(found.drop("nth").unionByName(looked_up(more)))
+    found = found.join(items.select("item", "ids"), "item")
     near = F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.col("score")).alias("far"), i.alias("vec_id")))))
     answers = found.groupBy("query").agg(F.slice(F.array_sort(near), 1, k + 1).alias("near"))
     each = queries.select(F.col("vec_id").alias("query_id"), "embedding").join(asked, "embedding").join(answers, "query")

@@ -57,6 +57,17 @@ def test_recall(spark):
     assert sum(hits) >= 0.9 * 20 * len(queries)
 
 
+def test_neighbours_beyond_the_nearest_lists_are_found(spark):
+    """Vectors made up for the test, without any groups, in far more lists than are looked into first."""
+    random = np.random.default_rng(4)
+    rows = [(i, (random.normal(size=24) * random.uniform(0.5, 2)).tolist()) for i in range(4000)]
+    queries = rows[::80]
+    found = results(search.search(frame(spark, rows), frame(spark, queries), k=10, rows_per_list=40, probed=4))
+    expected = plain_nearest(rows, queries, 10)
+    hits = [len({v for v, _ in found[i]} & {v for v, _ in expected[i]}) for i, _ in queries]
+    assert sum(hits) >= 0.99 * 10 * len(queries)
+
+
 def test_scan_keeps_the_nearest():
     """Vectors made up for the test, some of them equal to a query."""
     random = np.random.default_rng(3)
