@@ -76,20 +76,29 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     doc_id link nothing, and get the group of their fingerprint if it has one.
     Equal fingerprints count once, so groups of copies cost one fingerprint.
     """
+    groups = linked_fingerprints(prints, max_bits).select("fingerprint", F.col("head.doc_id").alias("component_id"))
+    return prints.join(groups, "fingerprint", "left")
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint of a row with a doc_id, and the ``head`` of its group.
+
+    The head is the smallest doc_id with its fingerprint, as different texts
+    may share a doc_id without being alike.
+    """
     if max_bits not in (0, 1, 2):
         raise ValueError("segment balls of radius 1 find distances of 0, 1 or 2 bits")
-    heads = persisted(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
+    heads = persisted(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
+    heads = heads.select("fingerprint", F.struct("doc_id", "fingerprint").alias("node"))
     entry = Window.partitionBy("entry")
     links = (
         heads.select("node", "fingerprint", F.explode(entries(F.col("fingerprint"), max_bits)).alias("entry"))
-        .withColumn("first", F.min(F.struct("node", "fingerprint")).over(entry))
-        .where("node <> first.node")
+        .withColumn("first", F.min("node").over(entry))
+        .where("node <> first")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first.fingerprint"))) <= max_bits)
-        .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+        .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     )
-    groups = heads.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left")
+    return heads.join(connected_components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("head"))
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -101,9 +110,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without their near copies: of each group the smallest doc_id stays.
 
-    Rows that repeat a doc_id count as copies too, and documents without a
-    doc_id stay, as nothing tells them apart.
+    Different texts that share a doc_id are judged each on its own, and
+    documents without a doc_id stay, as nothing tells them apart.
     """
-    kept = simhash_groups(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    firsts = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    prints = persisted(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "prints")
+    heads = linked_fingerprints(prints, max_bits).select("head.*").distinct().groupBy("doc_id").agg(F.collect_set("fingerprint").alias("heads"))
+    shared = prints.groupBy("doc_id").agg((F.min("fingerprint") < F.max("fingerprint")).alias("shared"))
+    kept = heads.join(shared, "doc_id")
+    own = [docs[c] for c in docs.columns]
+    found = docs.select("doc_id", F.struct(*own).alias("doc")).join(kept, "doc_id")
+    # Only texts that share their doc_id need their fingerprint again.
+    again = fingerprints(F.when(F.col("shared"), F.col("doc.text")), shingle_words)
+    found = found.withColumn("fingerprint", F.when(F.col("shared"), again).otherwise(F.col("heads")[0]))
+    firsts = found.where(F.array_contains("heads", F.col("fingerprint"))).dropDuplicates(["doc_id", "fingerprint"]).select("doc.*")
     return firsts.unionByName(docs.where("doc_id is null"))

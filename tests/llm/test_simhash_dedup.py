@@ -65,6 +65,13 @@ def test_odd_documents(spark):
     assert simhash.one_of_each_group(frame.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    """Texts made up for the test; id 2 has a copy of the text of id 1 and one of its own."""
+    rows = [(1, "one two three four"), (2, "one two three four"), (2, "five six seven eight"), (3, "nine ten eleven"), (3, "red green blue"), (4, "red green blue")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[3], rows[4]]
+
+
 def test_more_bits_are_refused(spark):
     with pytest.raises(ValueError, match="2 bits"):
         simhash.near_duplicate_groups(spark.range(1).select(F.col("id").alias("doc_id"), F.col("id").alias("fingerprint")), 3)
