@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, language_id, line_dedup, packing, quality_classifier, quality_rules, simhash_dedup, url_filter, vector_search
+from tessera.llm import byte_bpe, language_id, line_dedup, minhash_dedup, packing, quality_classifier, quality_rules, simhash_dedup, url_filter, vector_search
 from tessera.llm.shared import persisted
 
 #: Labelled documents that the quality classifier learns from, at most.
@@ -81,6 +81,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's shingle set, its group of similar documents, and whether it is the one that stays."""
+    return minhash_dedup.minhash_groups(table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a quarter of them is held out of training."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
