@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,9 +34,10 @@ LOOK_AHEAD = 3
 NEVER = 1 << 62
 #: Length of a prefix from which on all shorter ones are worked out before it.
 DEEPEST = 100
-CHUNKS_REMEMBERED = 250_000
-PREFIXES_REMEMBERED = 500_000
-PAIRS_REMEMBERED = 500_000
+#: What a Python worker remembers, at most twice over; about 60 MB in all.
+CHUNKS_REMEMBERED = 75_000
+PREFIXES_REMEMBERED = 40_000
+PAIRS_REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,19 +46,39 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Memory:
+    """Remembers what was used lately: when ``latest`` is full, the entries before it are forgotten."""
+
+    __slots__ = ("size", "latest", "earlier")
+
+    def __init__(self, size: int):
+        self.size, self.latest, self.earlier = size, {}, {}
+
+    def get(self, key):
+        if (known := self.latest.get(key)) is None and (known := self.earlier.get(key)) is not None:
+            self.put(key, known)
+        return known
+
+    def put(self, key, value) -> None:
+        if len(self.latest) >= self.size:
+            self.latest, self.earlier = {}, self.latest
+        self.latest[key] = value
+
+
 class Vocabulary:
     """The tokens of a rank file and which of them can follow each other."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        #: Length of the longest token by its last three bytes.
-        self.reach: dict[bytes, int] = {}
-        for token in ranks:
-            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
-        self.prefixes: dict[bytes, bytes] = {b"": b""}
+        #: Lengths of the tokens with the same last three bytes, the longest first, and of shorter tokens.
+        self.lengths: dict[bytes, tuple[int, ...]] = {}
+        for token in sorted(ranks, key=len):
+            if len(token) > 2 and (known := self.lengths.get(token[-3:], (2, 1)))[0] != len(token):
+                self.lengths[token[-3:]] = (len(token), *known)
+        self.prefixes = Memory(PREFIXES_REMEMBERED)
         self.edges: dict[int, tuple[list, list]] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows = Memory(PAIRS_REMEMBERED)
 
     def halves(self, raw: bytes) -> tuple[bytes, ...]:
         """The two parts that a token's last merge joins; a single byte has none."""
@@ -87,20 +109,20 @@ class Vocabulary:
         It may unless some merge across the border comes before the merges that
         end its two parts. Of equal merges the left one comes first.
         """
-        pair = before, token
+        if before < 0:
+            return True
+        pair = before << 32 | token
         if (known := self.follows.get(pair)) is None:
-            if len(self.follows) > PAIRS_REMEMBERED:
-                self.follows.clear()
             rank = self.ranks.get
-            known = self.follows[pair] = before < 0 or not any(
+            known = not any(
                 (merge := rank(left + right, NEVER)) < left_until and merge <= right_until and merge < NEVER
                 for left, left_until in self.edge_parts(before)[1] for right, right_until in self.edge_parts(token)[0])
+            self.follows.put(pair, known)
         return known
 
-
-    def starts(self, raw: bytes, end: int) -> range:
+    def starts(self, raw: bytes, end: int) -> list[int]:
         """Where a token that ends at ``end`` may begin, the longest first."""
-        return range(max(0, end - self.reach.get(raw[max(0, end - 3):end], 2)), end)
+        return [end - length for length in self.lengths.get(raw[max(0, end - 3):end], (2, 1)) if length <= end]
 
     def short_ids(self, raw: bytes) -> bytes:
         """Ids of a short string as 32-bit numbers.
@@ -108,6 +130,8 @@ class Vocabulary:
         The last token of each prefix is shared by all strings that begin with
         it, so a new word mostly costs one more token.
         """
+        if not raw:
+            return b""
         if (known := self.prefixes.get(raw)) is None:
             rank = self.ranks.get
             for start in self.starts(raw, len(raw)):
@@ -115,7 +139,8 @@ class Vocabulary:
                 if token is not None:
                     before = self.short_ids(raw[:start])
                     if not start or self.can_follow(int.from_bytes(before[-4:], "little"), token):
-                        known = self.prefixes[raw] = before + token.to_bytes(4, "little")
+                        known = before + token.to_bytes(4, "little")
+                        self.prefixes.put(raw, known)
                         break
         return known
 
@@ -159,15 +184,13 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.pattern = regex.compile(pattern)
-        self.chunks: dict[str, bytes] = {}
+        self.chunks = Memory(CHUNKS_REMEMBERED)
 
     def piece_ids(self, piece: str) -> bytes:
         """Ids of one match of the split pattern, as 32-bit numbers."""
         raw = piece.encode()
         if len(raw) > DEEPEST:
             return np.array(PrefixTokens(self.vocabulary, raw).ids(), "<i4").tobytes()
-        if len(self.vocabulary.prefixes) > PREFIXES_REMEMBERED:
-            self.vocabulary.prefixes = {b"": b""}
         return self.vocabulary.short_ids(raw)
 
     def text_ids(self, text: str) -> bytes:
@@ -201,9 +224,8 @@ class ByteBpe:
     def chunk_ids(self, chunk: str) -> bytes:
         """Ids, as 32-bit numbers, of a chunk that begins where a piece must begin; remembered."""
         if (known := self.chunks.get(chunk)) is None:
-            if len(self.chunks) > CHUNKS_REMEMBERED:
-                self.chunks.clear()
-            known = self.chunks[chunk] = self.text_ids(chunk)
+            known = self.text_ids(chunk)
+            self.chunks.put(chunk, known)
         return known
 
     def encode_array(self, text: str) -> np.ndarray:
@@ -213,7 +235,7 @@ class ByteBpe:
         is cut there and every different chunk is encoded once.
         """
         first, *rest = SPACE_BEFORE_WORD.split(text)
-        known, new = self.chunks.get, self.chunk_ids
+        known, new = self.chunks.latest.get, self.chunk_ids
         parts = [self.text_ids(first)]
         parts += [known(chunk) or new(chunk) for chunk in map(" ".__add__, rest)]
         return np.frombuffer(b"".join(parts), "<i4")
@@ -222,6 +244,23 @@ class ByteBpe:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
 
 
+class TokenBytes:
+    """The bytes of all tokens in a row, to decode long arrays of ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        sizes[list(ranks.values())] = list(map(len, ranks))
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.raw = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.starts[ids] - ends + sizes, sizes)
+        at += np.arange(len(at))
+        return self.raw[at].tobytes()
+
+
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
@@ -231,6 +270,11 @@ def worker_bpe(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    return TokenBytes(read_ranks(path))
+
+
 def encoded(text: Column, ranks: str) -> Column:
     """Array of token ids of each text by the rank file at ``ranks``; a null text is empty."""
     def encode(texts: pa.Array) -> pa.Array:
@@ -245,7 +289,8 @@ def encoded(text: Column, ranks: str) -> Column:
 def decoded(ids: Column, ranks: str) -> Column:
     """Bytes of each array of token ids; a null array has none."""
     def decode(lists: pa.Array) -> pa.Array:
-        bpe = worker_bpe(ranks)
-        return pa.array((bpe.decode(x.as_py() or ()) for x in lists), pa.binary())
+        tokens, flat = token_bytes(ranks), lists.flatten().to_numpy()
+        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return pa.array((tokens.decode(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)), pa.binary())
 
     return F.arrow_udf(decode, T.BinaryType())(ids)

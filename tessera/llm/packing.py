@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tessera.llm.shared import persisted, raw_texts, struct
 
 DIMENSIONS, BITS = 4, 8
-WORDS_REMEMBERED = 600_000
+#: Words that a Python worker remembers, at most twice over; about 50 MB in all.
+WORDS_REMEMBERED = 150_000
 DOCS_AT_ONCE = 256
 #: A control character that is a token of its own.
 MARK = b"\x01"
@@ -47,6 +48,7 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.earlier: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.mark = self.ids(MARK.decode()).item()
@@ -55,10 +57,16 @@ class WordTokens(dict):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words that aren't known yet, as one text with a mark between them."""
+        """Encode the words that aren't known yet, as one text with a mark between them.
+
+        When there are too many, those not used since the last time are forgotten.
+        """
         if len(self) > WORDS_REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
         new = [w for w in words if w not in self]
+        self.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        new = [w for w in new if w not in self]
         for word in [w for w in new if MARK in w]:
             self[word] = self.ids(word.decode("utf-8", "replace")).tobytes()
         new = [w for w in new if MARK not in w]
