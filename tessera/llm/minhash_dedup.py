@@ -25,6 +25,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ SMALL_NODE = 64
 TOKENS_AT_ONCE = 1 << 13
 #: Texts and shingles of a cluster that one task compares, at most, and texts that all blocks of a cluster share.
 BLOCK_TEXTS, BLOCK_SHINGLES, SHARED_TEXTS = 512, 1 << 21, 16
+#: Size of the filter of doc_ids in bits, and of the pieces that it is built in: 8 MB and 4 KB.
+FILTER_BITS, BUCKET_BITS = 1 << 26, 1 << 15
 
 _random = np.random.default_rng(11)
 MASKS = _random.integers(0, 1 << 64, TREES + SKETCH_BYTES, dtype=np.uint64)
@@ -94,13 +97,20 @@ def sketched(text: Column, shingle_words: int) -> Column:
 LINKS = struct(a="binary", b="binary")
 
 
+#: A candidate pair (a, b), or a text (a) that goes on to a place of the next level.
+STEPS = struct(a="binary", b="binary", place="long", bytes="binary")
+
+
 def links_in_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of rows (place, node, bytes) sorted by place.
+    """Candidate pairs of rows (crowded, place, node, bytes) sorted by place; rows of crowded places pass through.
 
     A pair in which both are like the first text of their place is left out, as that text links them.
     """
     tail = None
     for batch in batches:
+        on = batch.filter(batch["crowded"])
+        yield pa.record_batch([on["node"], pa.nulls(len(on), pa.binary()), on["place"], on["bytes"]], STEPS.names)
+        batch = batch.filter(pc.invert(batch["crowded"]))
         table = pa.Table.from_batches([batch]) if tail is None else pa.concat_tables([tail, pa.Table.from_batches([batch])]).combine_chunks()
         places = table["place"].to_numpy()
         last = int(np.searchsorted(places, places[-1])) if len(places) else 0
@@ -131,32 +141,46 @@ def _pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         found.append((own, own - apart))
         apart += 1
     a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-    yield pa.record_batch([nodes.take(pa.array(a)), nodes.take(pa.array(b))], LINKS.names)
+    yield pa.record_batch([nodes.take(pa.array(a)), nodes.take(pa.array(b)), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.binary())], STEPS.names)
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all texts which may be similar, from distinct ``sets`` (node, roots, bytes)."""
     rows = sets.select("node", "bytes", F.posexplode("roots").alias("tree", "root")).select(
         F.xxhash64("tree", "root").alias("place"), "node", "bytes")
-    found = []
+    links = None
     for level in range(1, LEVELS + 1):
-        large = persisted(rows.groupBy("place").agg(F.count("*").alias("n"), F.min("node").alias("first")).where(F.col("n") > SMALL_NODE), "large-nodes")
-        small = rows.join(large, "place", "left_anti").repartition("place").sortWithinPartitions("place", "node")
-        found.append(persisted(small.mapInArrow(links_in_nodes, LINKS).distinct(), "candidates"))
+        large = persisted(rows.groupBy("place").count().where(F.col("count") > SMALL_NODE).select("place", F.lit(True).alias("crowded")), "large-nodes")
+        # a crowded place chooses the token by which its texts branch
+        byte = F.substring("bytes", (F.pmod(F.xxhash64("place", F.lit(level)), F.lit(SKETCH_BYTES)) + 1).cast("int"), F.lit(1))
+        branch = F.xxhash64("place", byte) if level < LEVELS else F.col("place")
+        dealt = rows.join(large, "place", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+        dealt = dealt.select("crowded", F.when(F.col("crowded"), branch).otherwise(F.col("place")).alias("place"), "node", "bytes")
+        # texts of a crowded place are spread over all tasks
+        dealt = dealt.repartition(F.when(F.col("crowded"), F.xxhash64("node")).otherwise(F.col("place"))).sortWithinPartitions("place", "node")
+        steps = persisted(dealt.mapInArrow(links_in_nodes, STEPS), "steps")
+        found, rows = steps.where("b is not null").select("a", "b"), steps.where("b is null").select("place", F.col("a").alias("node"), "bytes")
+        if level == LEVELS:  # the place itself connects its texts, as a node that is no text
+            found = found.union(rows.select("node", F.unhex(F.hex("place"))))
+        links = found if links is None else links.union(found)
         if large.isEmpty():
             break
-        crowded = rows.join(large, "place")
-        if level == LEVELS:
-            found.append(persisted(crowded.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "candidates"))
-        else:  # each place chooses the token by which its texts branch
-            at = (F.pmod(F.xxhash64("place", F.lit(level)), F.lit(SKETCH_BYTES)) + 1).cast("int")
-            rows = persisted(crowded.select(F.xxhash64("place", F.substring("bytes", at, F.lit(1))).alias("place"), "node", "bytes"), "branches")
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
     return links.distinct()
 
 
+def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id isn't in ``wanted``, so that few texts are shuffled to meet it.
+
+    The filter has one bit for each of ``FILTER_BITS`` hashes. With very many ids it lets more pass, never fewer.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bucket, bit = (at / BUCKET_BITS).cast("int"), (at % BUCKET_BITS).cast("int")
+    filters = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(filters), bucket == F.col("bucket"))
+    return found.where(F.call_function("shiftright", byte, bit % 8) % 2 == 1).select(docs.columns)
+
+
 def similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs that connect all similar sets: none is looked at again for a group that it is in."""
     sizes, waiting, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
@@ -231,7 +255,7 @@ def minhash_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -
     wanted = persisted(heads.select("node", "head").join(clusters, "node"), "clusters")
     # only texts with candidates are read again, for their whole sets
     tokens = evaluated_once(tokens_of, struct(node="binary", tokens="binary"))
-    again = docs.select("doc_id", "text").join(wanted.withColumnRenamed("head", "doc_id"), "doc_id").select("cluster", "node", tokens("text").alias("set"))
+    again = likely(docs.select("doc_id", "text"), wanted.select(F.col("head").alias("doc_id"))).join(wanted.withColumnRenamed("head", "doc_id"), "doc_id").select("cluster", "node", tokens("text").alias("set"))
     members = persisted(again.where("node = set.node").select("cluster", "node", "set.tokens").dropDuplicates(["node"]), "members")
     groups = heads.select("node", "head").join(connected_components(confirmed_links(members, percent)), "node", "left")
     groups = persisted(groups.select("node", "head", F.coalesce("component", "node").alias("group")), "groups")
