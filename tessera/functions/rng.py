@@ -100,7 +100,11 @@ def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
             .where(F.col("__bit") == 1).drop("__bit"))
 
 
-def in_sample(unit: Column, seed: int, sample: int) -> Column:
-    """Whether independent draws put a unit into one given sample, as :func:`explode_members` does for all."""
-    word = F.xxhash64(F.lit(int(seed)), F.lit(sample // _WORD_BITS), unit.cast("bigint"))
-    return F.shiftrightunsigned(word, _WORD_BITS - 1 - sample % _WORD_BITS).bitwiseAND(F.lit(1)) == 1
+def member_words(unit: Column, seed: int, samples: int) -> Column:
+    """Mask of a unit's samples by independent draws, in 64-bit words: the bits that :func:`explode_members` reads."""
+    return F.array(*[F.xxhash64(F.lit(int(seed)), F.lit(w), unit.cast("bigint")) for w in range(-(-samples // _WORD_BITS))])
+
+
+def holds(words: str, sample: str) -> str:
+    """SQL condition that a mask of :func:`member_words` holds a sample."""
+    return (f"shiftrightunsigned({words}[CAST({sample} AS INT) DIV {_WORD_BITS}], CAST({_WORD_BITS - 1} - {sample} % {_WORD_BITS} AS INT)) % 2 <> 0")

@@ -287,9 +287,8 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def private_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example of a user query run privately: late purchases per order priority."""
-    from tessera.plans.user_sql import LATE_PURCHASES_PER_PRIORITY_SQL, private_sql
-    return private_sql(spark, Tables(spark, data_dir), LATE_PURCHASES_PER_PRIORITY_SQL,
-                       ["o_orderpriority"], ["order_count"], name="late_purchases_per_priority")
+    from tessera.plans.plain_sql import LATE_PURCHASES, answer_table
+    return answer_table(spark, Tables(spark, data_dir), LATE_PURCHASES, _root(spark, data_dir))
 
 
 def private_plain_sql(spark: SparkSession, data_dir: str) -> DataFrame:

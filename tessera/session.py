@@ -30,6 +30,15 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
     return spark
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session with views of its own and the settings of the given one."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
