@@ -57,7 +57,13 @@ def key_text(cols: list[str]) -> Column:
 _WORD_BITS = 64
 
 
-def member_samples(df: DataFrame, unit_col: str, seed: int, samples: int, complementary: bool = False,
+def _words(unit: Column, seed: int | str, drawn: int) -> list[Column]:
+    """64 random bits for every 64 samples. Without the seed they can't be told from the unit, nor the seed from them."""
+    digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), unit.cast("bigint").cast("string")).cast("binary"), 256)
+    return [F.xxhash64(digest, F.lit(w)) for w in range(-(-drawn // _WORD_BITS))]
+
+
+def member_samples(df: DataFrame, unit_col: str, seed: int | str, samples: int, complementary: bool = False,
                    out: str = "sample_id", bit: str = "bit") -> DataFrame:
     """One row per (input row, sample) with ``bit`` = 1 when the row's unit is in the sample, else 0.
 
@@ -74,11 +80,10 @@ def member_samples(df: DataFrame, unit_col: str, seed: int, samples: int, comple
     if complementary and samples % 2:
         raise ValueError("complementary sampling needs an even number of samples")
     drawn = samples // 2 if complementary else samples
-    key = F.col(unit_col).cast("bigint")
-    n_words = -(-drawn // _WORD_BITS)
+    words = _words(F.col(unit_col), seed, drawn)
+    n_words = len(words)
     word_cols = [f"__w{w}" for w in range(n_words)]
-    with_words = df.select("*", *[F.xxhash64(F.lit(int(seed)), F.lit(w), key).alias(c)
-                                  for w, c in enumerate(word_cols)])
+    with_words = df.select("*", *[word.alias(c) for word, c in zip(words, word_cols, strict=True)])
     s = F.col(out)
     upper = s >= F.lit(drawn)
     d = F.when(upper, s - F.lit(drawn)).otherwise(s) if complementary else s
@@ -93,16 +98,30 @@ def member_samples(df: DataFrame, unit_col: str, seed: int, samples: int, comple
             .withColumn(bit, value).drop(*word_cols))
 
 
-def explode_members(df: DataFrame, unit_col: str, seed: int, samples: int,
+def explode_members(df: DataFrame, unit_col: str, seed: int | str, samples: int,
                     complementary: bool = False, out: str = "sample_id") -> DataFrame:
     """One row per sample that holds the row's unit, with the sample id in ``out``."""
     return (member_samples(df, unit_col, seed, samples, complementary, out, "__bit")
             .where(F.col("__bit") == 1).drop("__bit"))
 
 
-def member_words(unit: Column, seed: int, samples: int) -> Column:
-    """Mask of a unit's samples by independent draws, in 64-bit words: the bits that :func:`explode_members` reads."""
-    return F.array(*[F.xxhash64(F.lit(int(seed)), F.lit(w), unit.cast("bigint")) for w in range(-(-samples // _WORD_BITS))])
+def member_words(unit: Column, seed: int | str, samples: int, complementary: bool = False) -> Column:
+    """Mask of a unit's samples in 64-bit words: the bits that :func:`member_samples` reads.
+
+    Bits beyond the last sample are 0. With complementary draws, the words of the upper half of the samples follow those of the lower.
+    """
+    drawn = samples // 2 if complementary else samples
+    words, last = _words(unit, seed, drawn), drawn % _WORD_BITS
+    halves = [words, [F.bitwise_not(w) for w in words]] if complementary else [words]
+    rest = F.lit(-1 << (_WORD_BITS - last)) if last else F.lit(-1)
+    return F.array(*[w.bitwiseAND(rest) if i == len(words) - 1 else w for half in halves for i, w in enumerate(half)])
+
+
+def masked_samples(masks: DataFrame, words: str, samples: int, complementary: bool = False) -> DataFrame:
+    """One row for each sample in the mask of a row, with ``sample_id`` in place of the mask."""
+    drawn = samples // 2 if complementary else samples
+    place = f"(sample_id % {drawn} + sample_id DIV {drawn} * {-(-drawn // _WORD_BITS) * _WORD_BITS})"
+    return masks.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("sample_id")).where(holds(words, place)).drop(words)
 
 
 def holds(words: str, sample: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.rng import holds, member_words
 
 def to_cells(lifted: DataFrame, keys: list[str], outputs: list[str],
              text_outputs: list[str] = ()) -> DataFrame:
@@ -76,6 +77,24 @@ def cell_stats(cells: DataFrame, keys: list[str], samples: int,
     )
 
 
+def lone_unit_stats(results: DataFrame, unit: str, keys: list[str], outputs: list[str], seed: int | str, samples: int) -> DataFrame:
+    """The same for numeric groups that hang on one unit each, without a row for each sample.
+
+    Such a group has one value, in the samples that hold its unit, and is refused
+    unless these are all samples.
+    """
+    masked = results.withColumn("__members", member_words(F.col(unit), seed, samples))
+    held = F.expr(f"filter(sequence(0, {samples - 1}), s -> {holds('__members', 's')})")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("cell"), F.col(c).cast("double").alias("num")) for c in outputs]))
+    found = masked.withColumn("sample_ids", held).select(*keys, "sample_ids", cells.alias("__c")).select(*keys, "__c.*", "sample_ids")
+    n_present = F.size("sample_ids")
+    n_values = F.when(F.col("num").isNull(), 0).otherwise(n_present)
+    return found.where(n_present > 0).select(
+        *keys, "cell", F.lit("numeric").alias("kind"), n_present.alias("n_present"), n_values.alias("n_values"), (n_values < samples).alias("refused"),
+        F.when(n_values == samples, 0.0).alias("var_pop"), F.array_repeat("num", n_present).alias("vals"), "sample_ids",
+        F.array_repeat(F.lit(None).cast("string"), n_present).alias("txts"), F.array().cast("array<string>").alias("texts"))
+
+
 def first_samples(stats: DataFrame, keys: list[str], outputs: list[str],
                   text_outputs: list[str] = (), samples: int = 5) -> DataFrame:
     """Answers of samples 0 to ``samples - 1`` in the query's shape, before noise.

@@ -24,13 +24,19 @@ DEFAULT_TRIALS = 1000
 RELEASE_COLUMNS = ("cell", "kind", "refused", "scale")
 
 
-def _release_exprs(keys: list[str], query: str, seed: int, mi: Column, trial: Column) -> tuple[Column, Column]:
+def _with_draw_key(stats: DataFrame, keys: list[str], query: str, seed: int | str) -> DataFrame:
+    """Add the key of a cell's draws, which tells nothing about the seed or about other cells' keys."""
+    named = F.concat_ws("|", F.lit(str(seed)), F.lit(query), F.col("cell"), key_text(keys))
+    return stats.withColumn("draw_key", F.sha2(named.cast("binary"), 256))
+
+
+def _release_exprs(mi: Column, trial: Column) -> tuple[Column, Column]:
     """Numeric and text release of the current cell for one trial.
 
     Numeric: value of a uniformly drawn sample plus N(0, scale) noise; text:
     uniform draw from the distinct values; null for refused cells.
     """
-    parts = [F.lit(seed), F.lit(query), F.col("cell"), key_text(keys), mi, trial]
+    parts = [F.col("draw_key"), mi, trial]
     picked = F.element_at(F.col("vals"), pick_index(F.size("vals"), *parts) + 1)
     noisy = picked + F.sqrt(F.col("scale")) * std_normal(*parts)
     text = F.element_at(F.col("texts"), pick_index(F.size("texts"), *parts) + 1)
@@ -48,7 +54,7 @@ def _mi_col(mi: float | Column) -> Column:
     return mi if isinstance(mi, Column) else F.lit(float(mi))
 
 
-def release_cells(stats: DataFrame, keys: list[str], query: str, seed: int,
+def release_cells(stats: DataFrame, keys: list[str], query: str, seed: int | str,
                   mi: float | Column, trial: int = 0) -> DataFrame:
     """One release per cell: adds ``scale``, ``release_num`` and ``release_txt``.
 
@@ -56,15 +62,16 @@ def release_cells(stats: DataFrame, keys: list[str], query: str, seed: int,
     column, if present, stays.
     """
     mi_col = _mi_col(mi)
-    num, txt = _release_exprs(keys, query, seed, mi_col, F.lit(int(trial)))
-    out = _with_scale(stats, mi_col).withColumn("release_num", num).withColumn("release_txt", txt)
-    return out.drop("vals", "sample_ids", "txts", "texts")
+    num, txt = _release_exprs(mi_col, F.lit(int(trial)))
+    out = _with_scale(_with_draw_key(stats, keys, query, seed), mi_col).withColumn("release_num", num).withColumn("release_txt", txt)
+    return out.drop("vals", "sample_ids", "txts", "texts", "draw_key")
 
 
-def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
-                   mi: float | Column, trials: int = DEFAULT_TRIALS) -> DataFrame:
-    """``trials`` independent releases per cell, one row per (cell, trial).
+def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int | str,
+                   mi: float | Column, trials: int = DEFAULT_TRIALS, drawn_sample: bool = False) -> DataFrame:
+    """``trials`` independent releases per cell, one row per (cell, trial); a refused cell has one row, of trial 0.
 
+    ``drawn_sample`` adds the sample whose value was drawn, which must not be published.
     The trial numbers are generated inside the cell's row and the draws are
     plain column expressions over them, so the whole release stays in one
     code-generated stage; the projection right after the generator drops the
@@ -76,11 +83,20 @@ def release_trials(stats: DataFrame, keys: list[str], query: str, seed: int,
     # the partitions, so a few cells stay in a few tasks and files while
     # millions of cells are spread over the cluster.
     spread = [*keys, "cell"] + (["mi"] if "mi" in stats.columns else [])
-    scaled = _with_scale(stats.repartition(*spread), mi_col)
-    kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "txts", "texts", "var_pop", "n_present", "n_values")]
-    num, txt = _release_exprs(keys, query, seed, mi_col, F.col("trial"))
-    return (scaled.select("*", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial"))
-            .select(*kept, "trial", num.alias("release_num"), txt.alias("release_txt")))
+    scaled = _with_scale(_with_draw_key(stats.repartition(*spread), keys, query, seed), mi_col)
+    kept = [c for c in scaled.columns if c not in ("vals", "sample_ids", "txts", "texts", "var_pop", "n_present", "n_values", "draw_key")]
+    num, txt = _release_exprs(mi_col, F.col("trial"))
+    place = pick_index(F.size("vals"), F.col("draw_key"), mi_col, F.col("trial")) + 1
+    drawn = [F.when(~F.col("refused"), F.element_at("sample_ids", place)).alias("drawn_sample")] if drawn_sample else []
+    last = F.when(F.col("refused"), 0).otherwise(trials - 1)
+    return (scaled.select("*", F.explode(F.sequence(F.lit(0), last)).alias("trial"))
+            .select(*kept, "trial", num.alias("release_num"), txt.alias("release_txt"), *drawn))
+
+
+def every_trial(releases: DataFrame, trials: int = DEFAULT_TRIALS) -> DataFrame:
+    """Releases with a row for each trial of refused cells too."""
+    numbers = F.when(F.col("refused"), F.sequence(F.lit(0), F.lit(trials - 1))).otherwise(F.array("trial"))
+    return releases.withColumn("trial", F.explode(numbers))
 
 
 def with_mi(stats: DataFrame, mis: Sequence[float] = MI_SWEEP) -> DataFrame:

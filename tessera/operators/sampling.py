@@ -18,10 +18,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.rng import explode_members, member_samples
+from tessera.functions.rng import explode_members, member_samples, member_words
 
 DEFAULT_SAMPLES = 128
-DEFAULT_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,8 @@ class Sampler:
     spark: SparkSession
     unit: UnitKind
     units: DataFrame
+    seed: int | str
     samples: int = DEFAULT_SAMPLES
-    seed: int = DEFAULT_SEED
     complementary: bool = False
     membership: DataFrame | None = field(default=None, repr=False)
 
@@ -87,8 +86,13 @@ class Sampler:
         return self.spark.range(self.samples).select(F.col("id").cast("int").alias("sample_id"))
 
 
-def membership(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
-               seed: int = DEFAULT_SEED, complementary: bool = False) -> DataFrame:
+def membership_masks(units: DataFrame, key: str, samples: int, seed: int | str, complementary: bool = False) -> DataFrame:
+    """Rows ``(key, members)``, one for each unit, with the mask of its samples."""
+    keys = units.select(key).where(F.col(key).isNotNull()).distinct()
+    return keys.withColumn("members", member_words(F.col(key), seed, samples, complementary))
+
+
+def membership(units: DataFrame, key: str, samples: int, seed: int | str, complementary: bool = False) -> DataFrame:
     """Rows ``(key, sample_id)``, one per sample that holds the unit.
 
     Units are the distinct non-null keys of ``units``; copies of a unit share
@@ -98,8 +102,7 @@ def membership(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
     return explode_members(keys, key, seed, samples, complementary)
 
 
-def membership_bits(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
-                    seed: int = DEFAULT_SEED) -> DataFrame:
+def membership_bits(units: DataFrame, key: str, samples: int, seed: int | str) -> DataFrame:
     """Dense audit form: per sample, one 0/1 element per distinct key in ascending key order.
 
     The array of one sample has one element per unit, so this form is meant
@@ -116,8 +119,7 @@ def membership_bits(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
                           F.col("__bits").getField("bit").alias("bits"))
 
 
-def selected_units(units: DataFrame, key: str, samples: int = DEFAULT_SAMPLES,
-                   seed: int = DEFAULT_SEED) -> DataFrame:
+def selected_units(units: DataFrame, key: str, samples: int, seed: int | str) -> DataFrame:
     """Audit form: per sample, the ascending array of member keys and its length."""
     rows = membership(units, key, samples, seed)
     return (rows.groupBy("sample_id")

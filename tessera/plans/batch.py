@@ -154,12 +154,21 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     return [(name, float(m), n_cells, n_refused) for m in mis]
 
 
+def resumed_settings(spark: SparkSession, path: str) -> RunSettings:
+    """Settings with the secret seed that an earlier start of the run wrote to ``path``, or with a new one."""
+    if is_complete(spark, path):
+        return RunSettings(seed=read_parquet(spark, path).first()["seed"])
+    settings = RunSettings()
+    write_parquet(spark.createDataFrame([(settings.seed,)], "seed string"), path)
+    return settings
+
+
 RESCALED_SUFFIX = "_rescaled"
 BATCH_QUERIES = (*PRIVATE_QUERIES, "q01" + RESCALED_SUFFIX)
 
 
 def private_batch_run(spark: SparkSession, data_dir: str, out_dir: str, mis: Sequence[float] = MI_SWEEP,
-                      names: Sequence[str] = BATCH_QUERIES, settings: RunSettings = RunSettings(),
+                      names: Sequence[str] = BATCH_QUERIES, settings: RunSettings | None = None,
                       trials: int = DEFAULT_TRIALS) -> DataFrame:
     """Every private query for every bound, one membership per unit kind; resumes after a stop.
 
@@ -167,6 +176,7 @@ def private_batch_run(spark: SparkSession, data_dir: str, out_dir: str, mis: Seq
     doubled before noise.
     """
     tables = Tables(spark, data_dir)
+    settings = settings or resumed_settings(spark, f"{out_dir}/secret")
     done_path = f"{out_dir}/done"
     finished = {(r["query"], r["mi"]) for r in _done(spark, done_path, PRIVATE_DONE_SCHEMA).collect()}
     for name in names:

@@ -7,19 +7,24 @@ checkpoint folder, keyed by the data folder (see :func:`tessera.session.run_dir`
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.rng import masked_samples
 from tessera.operators import dp, timing
 from tessera.operators.cells import value_arrays, with_scale
-from tessera.operators.release import (DEFAULT_MI, DEFAULT_TRIALS, MI_SWEEP, reassemble_arrays, release_cells,
+from tessera.operators.release import (DEFAULT_MI, DEFAULT_TRIALS, MI_SWEEP, every_trial, reassemble_arrays, release_cells,
                                        release_trials, with_mi)
-from tessera.operators.sampling import (DEFAULT_SAMPLES, DEFAULT_SEED, PURCHASE, SHOPPER, membership,
+from tessera.operators.sampling import (DEFAULT_SAMPLES, PURCHASE, SHOPPER, membership,
                                         membership_bits, selected_units)
 from tessera.plans import evaluation as ev
+from tessera.plans.attack import membership_attack
 from tessera.plans.exact import exact_query
+from tessera.plans.forecast import refusal_forecast
 from tessera.plans.private import PRIVATE_QUERIES
-from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, private_result, run_private
+from tessera.plans.runner import REPEATABLE, materialized_stats, persist_membership, private_result, run_private
 from tessera.plans.seed_audit import audit_all
 from tessera.session import run_dir
 from tessera.sources.results import read_parquet, write_csv, write_json, write_parquet, write_tsv
@@ -66,7 +71,7 @@ exact_sales_opportunity = _exact(22)
 
 def _private(name: str, rescale: bool = False):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return private_result(spark, data_dir, name, _root(spark, data_dir), DEFAULT_MI, RunSettings(rescale=rescale))
+        return private_result(spark, data_dir, name, _root(spark, data_dir), DEFAULT_MI, replace(REPEATABLE, rescale=rescale))
     return run
 
 
@@ -99,9 +104,9 @@ private_sales_opportunity = _private("q22")
 def _membership(unit, complementary: bool = False):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         tables = Tables(spark, data_dir)
-        settings = RunSettings(complementary=complementary)
+        settings = replace(REPEATABLE, complementary=complementary)
         path = persist_membership(spark, tables, unit, settings, _root(spark, data_dir))
-        return read_parquet(spark, path).select(unit.key, "sample_id")
+        return masked_samples(read_parquet(spark, path), "members", settings.samples, complementary)
     return run
 
 
@@ -113,16 +118,16 @@ shopper_membership_complementary = _membership(SHOPPER, complementary=True)
 def shopper_membership_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense audit bits of the shopper membership, one array per sample."""
     tables = Tables(spark, data_dir)
-    path = f"{_root(spark, data_dir)}/audit/membership_bits/samples={DEFAULT_SAMPLES}/seed={DEFAULT_SEED}"
-    write_parquet(membership_bits(tables.shoppers, SHOPPER.key, DEFAULT_SAMPLES, DEFAULT_SEED), path)
+    path = f"{_root(spark, data_dir)}/audit/membership_bits/samples={DEFAULT_SAMPLES}"
+    write_parquet(membership_bits(tables.shoppers, SHOPPER.key, DEFAULT_SAMPLES, REPEATABLE.seed), path)
     return read_parquet(spark, path)
 
 
 def purchase_selected_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted member purchase keys per sample, for audit."""
     tables = Tables(spark, data_dir)
-    path = f"{_root(spark, data_dir)}/audit/selected_units/samples={DEFAULT_SAMPLES}/seed={DEFAULT_SEED}"
-    write_parquet(selected_units(tables.purchases, PURCHASE.key, DEFAULT_SAMPLES, DEFAULT_SEED), path)
+    path = f"{_root(spark, data_dir)}/audit/selected_units/samples={DEFAULT_SAMPLES}"
+    write_parquet(selected_units(tables.purchases, PURCHASE.key, DEFAULT_SAMPLES, REPEATABLE.seed), path)
     return read_parquet(spark, path)
 
 
@@ -135,7 +140,7 @@ def membership_seed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    _, stats = materialized_stats(spark, tables, PRIVATE_QUERIES[name], _root(spark, data_dir))
+    _, stats = materialized_stats(spark, tables, PRIVATE_QUERIES[name], _root(spark, data_dir), REPEATABLE)
     return stats
 
 
@@ -159,7 +164,7 @@ def purchase_count_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_count_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of the private shopper-count histogram with first sample and sample count."""
     tables = Tables(spark, data_dir)
-    run = run_private(spark, tables, PRIVATE_QUERIES["q13"], _root(spark, data_dir))
+    run = run_private(spark, tables, PRIVATE_QUERIES["q13"], _root(spark, data_dir), settings=REPEATABLE)
     return read_parquet(spark, run.template)
 
 
@@ -169,7 +174,7 @@ def local_revenue_release_arrays(spark: SparkSession, data_dir: str) -> DataFram
     """Private local-maker revenue with all 1000 releases of each cell as an array."""
     tables = Tables(spark, data_dir)
     query = PRIVATE_QUERIES["q05"]
-    run = run_private(spark, tables, query, _root(spark, data_dir), DEFAULT_MI, trials=DEFAULT_TRIALS)
+    run = run_private(spark, tables, query, _root(spark, data_dir), DEFAULT_MI, REPEATABLE, DEFAULT_TRIALS)
     releases = read_parquet(spark, f"{run.folder}/releases/mi={DEFAULT_MI}")
     return reassemble_arrays(releases, list(query.keys), list(query.outputs))
 
@@ -177,16 +182,16 @@ def local_revenue_release_arrays(spark: SparkSession, data_dir: str) -> DataFram
 def order_priority_release_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """1000 releases of every cell of the private order-priority count."""
     query = PRIVATE_QUERIES["q04"]
-    rel = release_trials(_stats(spark, data_dir, "q04"), list(query.keys), query.name, DEFAULT_SEED,
+    rel = release_trials(_stats(spark, data_dir, "q04"), list(query.keys), query.name, REPEATABLE.seed,
                          DEFAULT_MI, DEFAULT_TRIALS)
-    return rel.select("o_orderpriority", F.col("trial").cast("int"), "scale", F.col("release_num").alias("release"))
+    return every_trial(rel).select("o_orderpriority", F.col("trial").cast("int"), "scale", F.col("release_num").alias("release"))
 
 
 def order_priority_mi_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Private order-priority counts released for each of ten information bounds."""
     query = PRIVATE_QUERIES["q04"]
     rel = release_cells(with_mi(_stats(spark, data_dir, "q04"), MI_SWEEP), list(query.keys), query.name,
-                        DEFAULT_SEED, F.col("mi"))
+                        REPEATABLE.seed, F.col("mi"))
     return rel.select("mi", "o_orderpriority", "scale", "refused", F.col("release_num").alias("release"))
 
 
@@ -214,6 +219,12 @@ evaluation_unit_comparison = _eval(ev.unit_comparison)
 
 
 evaluation_laplace_error = _eval(ev.dp_errors)
+evaluation_membership_attack = _eval(membership_attack)
+
+
+def refusal_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supporting units and risk of refusal of every private cell, before any sample is drawn."""
+    return refusal_forecast(spark, Tables(spark, data_dir))
 
 
 # Differential-privacy baseline -----------------------------------------------------------------
@@ -277,7 +288,7 @@ def exact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def private_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.plans.batch import private_batch_run
-    return private_batch_run(spark, data_dir, run_dir(spark, data_dir, "private_batch"))
+    return private_batch_run(spark, data_dir, run_dir(spark, data_dir, "private_batch"), settings=REPEATABLE)
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,13 +296,19 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_run(spark, data_dir, run_dir(spark, data_dir, "benchmark"))
 
 
+def published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to all 22 questions, published exactly, privately or not at all, from a fresh secret seed."""
+    from tessera.plans.publish import publish_answers
+    return publish_answers(spark, data_dir, run_dir(spark, data_dir, "answers"))
+
+
 def private_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example of a user query run privately: late purchases per order priority."""
     from tessera.plans.plain_sql import LATE_PURCHASES, answer_table
-    return answer_table(spark, Tables(spark, data_dir), LATE_PURCHASES, _root(spark, data_dir))
+    return answer_table(spark, Tables(spark, data_dir), LATE_PURCHASES, _root(spark, data_dir), settings=REPEATABLE)
 
 
 def private_plain_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three everyday questions in ordinary SQL: two about shoppers, answered privately, and one about goods."""
     from tessera.plans.plain_sql import EVERYDAY_QUESTIONS, answers
-    return answers(spark, Tables(spark, data_dir), EVERYDAY_QUESTIONS, _root(spark, data_dir))
+    return answers(spark, Tables(spark, data_dir), EVERYDAY_QUESTIONS, _root(spark, data_dir), settings=REPEATABLE)

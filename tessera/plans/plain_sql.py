@@ -72,7 +72,7 @@ EVERYDAY_QUESTIONS = (
 
 def private_session(spark: SparkSession, tables: Tables, query: PlainQuery) -> Tables:
     """The tables in a session of their own, with views that no other query sees."""
-    own = Tables(own_session(spark), tables.root)
+    own = Tables(own_session(spark), tables.root, tables.suffix)
     own.register_views()
     for name in query.whole:
         own[name].createOrReplaceTempView(f"{WHOLE}{name}")
@@ -152,7 +152,7 @@ def sample_by_sample(tables: Tables, query: PlainQuery, named: list[str], folder
     return spark.read.parquet(*parts)
 
 
-def answered_cells(spark: SparkSession, tables: Tables, query: PlainQuery, root: str, settings: RunSettings = RunSettings()) -> tuple[str, DataFrame]:
+def answered_cells(spark: SparkSession, tables: Tables, query: PlainQuery, root: str, settings: RunSettings) -> tuple[str, DataFrame]:
     """How a query is answered ('private' or 'exact') and its written cells, before noise.
 
     A query that returns a group twice stops with an error.
@@ -174,8 +174,9 @@ def answered_cells(spark: SparkSession, tables: Tables, query: PlainQuery, root:
 
 
 def answer(spark: SparkSession, tables: Tables, query: PlainQuery, root: str, mi: float = DEFAULT_MI,
-           settings: RunSettings = RunSettings()) -> DataFrame:
+           settings: RunSettings | None = None) -> DataFrame:
     """Released cells of one query with numeric outputs: query, group, column, mode and release (null if refused)."""
+    settings = settings or RunSettings()
     mode, cells = answered_cells(spark, tables, query, root, settings)
     released = release_cells(cells, list(query.keys), f"plain-{query.name}", settings.seed, mi)
     return released.select(F.lit(query.name).alias("query"), key_text(list(query.keys)).alias("group"), F.col("cell").alias("column"),
@@ -183,16 +184,18 @@ def answer(spark: SparkSession, tables: Tables, query: PlainQuery, root: str, mi
 
 
 def answer_table(spark: SparkSession, tables: Tables, query: PlainQuery, root: str, mi: float = DEFAULT_MI,
-                 settings: RunSettings = RunSettings()) -> DataFrame:
+                 settings: RunSettings | None = None) -> DataFrame:
     """Released result of one query in its own shape."""
+    settings = settings or RunSettings()
     _, cells = answered_cells(spark, tables, query, root, settings)
     released = release_cells(cells, list(query.keys), f"plain-{query.name}", settings.seed, mi)
     return reassemble(released, list(query.keys), list(query.outputs), list(query.text_outputs))
 
 
 def answers(spark: SparkSession, tables: Tables, queries: tuple[PlainQuery, ...], root: str, mi: float = DEFAULT_MI,
-            settings: RunSettings = RunSettings()) -> DataFrame:
+            settings: RunSettings | None = None) -> DataFrame:
     """Released cells of several queries."""
+    settings = settings or RunSettings()
     return reduce(DataFrame.unionByName, [answer(spark, tables, q, root, mi, settings) for q in queries])
 
 

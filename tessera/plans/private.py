@@ -41,6 +41,8 @@ class PrivateQuery:
     text_outputs: tuple[str, ...] = ()
     key_types: dict[str, str] = field(default_factory=dict)
     description: str = ""
+    #: Result over each unit alone (its key column, keys and outputs), for queries whose groups belong to one unit each.
+    by_unit: Callable[[Tables], DataFrame] | None = None
 
 
 def _in_year(column: str, year: int) -> Column:
@@ -112,16 +114,19 @@ Q3_SEGMENT = "BUILDING"
 Q3_DATE = "1999-03-15"
 
 
-def shipping_priority(t: Tables, sampler: Sampler) -> DataFrame:
+def revenue_by_shopper(t: Tables) -> DataFrame:
     shoppers = t.shoppers.where(F.col("c_mktsegment") == Q3_SEGMENT).select("c_custkey")
     purchases = (t.purchases.where(F.col("o_orderdate") < _d(Q3_DATE))
                  .select("o_orderkey", "o_custkey", "o_orderdate", "o_shippriority"))
     lines = t.purchase_lines.where(F.col("l_shipdate") > _d(Q3_DATE))
     rows = (_lines_of_shoppers(t, lines, purchases)
             .join(shoppers, F.col("o_custkey") == F.col("c_custkey"), "inner"))
-    keys = ["l_orderkey", "o_orderdate", "o_shippriority"]
-    s = lifted_sums(sampler, rows, "c_custkey", keys, {"rev": _volume()}, units_checked=True)
-    return s.select("sample_id", *keys, as_double("rev").alias("revenue"))
+    return rows.groupBy("c_custkey", "l_orderkey", "o_orderdate", "o_shippriority").agg(F.sum(_volume()).alias("revenue"))
+
+
+def shipping_priority(t: Tables, sampler: Sampler) -> DataFrame:
+    members = sampler.restrict(revenue_by_shopper(t), "c_custkey", units_checked=True)
+    return members.groupBy("sample_id", "l_orderkey", "o_orderdate", "o_shippriority").agg(as_double(F.sum("revenue")).alias("revenue"))
 
 
 # Q4 order priority ---------------------------------------------------------------
@@ -524,7 +529,7 @@ PRIVATE_QUERIES: dict[str, PrivateQuery] = {q.name: q for q in [
                  sums=("sum_qty", "sum_base_price", "sum_disc_price", "sum_charge", "count_order"),
                  description="pricing summary of shipped lines"),
     PrivateQuery("q03", SHOPPER, ("l_orderkey", "o_orderdate", "o_shippriority"), ("revenue",),
-                 shipping_priority, sums=("revenue",), description="revenue of unshipped purchases"),
+                 shipping_priority, sums=("revenue",), description="revenue of unshipped purchases", by_unit=revenue_by_shopper),
     PrivateQuery("q04", SHOPPER, ("o_orderpriority",), ("order_count",), order_priority,
                  sums=("order_count",), description="late purchases per priority"),
     PrivateQuery("q04_orders", PURCHASE, ("o_orderpriority",), ("order_count",), _q4_orders,

@@ -8,6 +8,8 @@ the lineage: a lost executor never forces the lifted query to run again.
 
 from __future__ import annotations
 
+import hashlib
+import secrets
 import time
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,9 +17,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import cell_stats, first_samples, to_cells
+from tessera.operators.cells import cell_stats, first_samples, lone_unit_stats, to_cells
 from tessera.operators.release import DEFAULT_MI, reassemble, reassemble_arrays, release_cells, release_trials
-from tessera.operators.sampling import DEFAULT_SAMPLES, DEFAULT_SEED, Sampler, UnitKind, membership
+from tessera.operators.sampling import DEFAULT_SAMPLES, Sampler, UnitKind, membership_masks
 from tessera.plans.private import PRIVATE_QUERIES, PrivateQuery
 from tessera.sources.results import (is_complete, read_parquet, write_csv, write_csv_per_value, write_json,
                                      write_parquet)
@@ -26,14 +28,30 @@ from tessera.sources.tables import Tables
 
 @dataclass(frozen=True)
 class RunSettings:
+    """How samples are drawn. Without a seed a secret one is made: who knows the seed can take the noise off a release."""
+
     samples: int = DEFAULT_SAMPLES
-    seed: int = DEFAULT_SEED
+    seed: int | str | None = None
     complementary: bool = False
     rescale: bool = False
 
+    def __post_init__(self) -> None:
+        if self.seed is None:
+            object.__setattr__(self, "seed", secrets.token_hex(16))
+
+    @property
+    def draw(self) -> str:
+        """Name of the draw in paths; a secret seed can't be found from it."""
+        kind = "complementary" if self.complementary else "independent"
+        return f"samples={self.samples}/drawn={hashlib.sha256(f'draw {self.seed}'.encode()).hexdigest()[:16]}/kind={kind}"
+
+
+#: A public seed, for results that are never published: evaluations, audits, tests and repeatable examples.
+REPEATABLE = RunSettings(seed=42)
+
 
 def sampler_for(spark: SparkSession, tables: Tables, unit: UnitKind, settings: RunSettings) -> Sampler:
-    return Sampler(spark, unit, tables[unit.table], settings.samples, settings.seed, settings.complementary)
+    return Sampler(spark, unit, tables[unit.table], settings.seed, settings.samples, settings.complementary)
 
 
 def lifted(spark: SparkSession, tables: Tables, query: PrivateQuery, settings: RunSettings) -> DataFrame:
@@ -47,9 +65,21 @@ def lifted(spark: SparkSession, tables: Tables, query: PrivateQuery, settings: R
     return df
 
 
+def stats_by_unit(sampler: Sampler, results: DataFrame, unit: str, keys: list[str], outputs: list[str]) -> DataFrame:
+    """Cells from results over single units, of which only groups with several units are repeated for each sample."""
+    groups = results.groupBy(*keys).agg(F.collect_list(F.struct(unit, *outputs)).alias("__parts"))
+    lone = groups.where(F.size("__parts") == 1).select(*keys, F.col("__parts")[0].alias("__part")).select(*keys, "__part.*")
+    parts = groups.where(F.size("__parts") > 1).select(*keys, F.explode("__parts").alias("__part")).select(*keys, "__part.*")
+    lifted = sampler.restrict(parts, unit, units_checked=True).groupBy("sample_id", *keys).agg(*[F.sum(c).alias(c) for c in outputs])
+    return lone_unit_stats(lone, unit, keys, outputs, sampler.seed, sampler.samples).unionByName(
+        cell_stats(to_cells(lifted, keys, outputs), keys, sampler.samples))
+
+
 def stats_of(spark: SparkSession, tables: Tables, query: PrivateQuery, settings: RunSettings) -> DataFrame:
     """Cells of ``query`` with presence, refusal, variance and sample values."""
     keys = list(query.keys)
+    if query.by_unit and not (settings.rescale or settings.complementary):
+        return stats_by_unit(sampler_for(spark, tables, query.unit, settings), query.by_unit(tables), query.unit.key, keys, list(query.outputs))
     cells = to_cells(lifted(spark, tables, query, settings), keys, list(query.outputs), list(query.text_outputs))
     return cell_stats(cells, keys, settings.samples, list(query.text_outputs))
 
@@ -61,14 +91,14 @@ def seed_record(membership_path: str) -> str:
 
 def persist_membership(spark: SparkSession, tables: Tables, unit: UnitKind, settings: RunSettings,
                        folder: str, reuse: bool = True) -> str:
-    """Write the membership rows with the seed that drew them; with ``reuse`` keep a finished one."""
+    """Write one row for each unit with the mask of its samples, and the seed that drew them; with ``reuse`` keep a finished one."""
     kind = "complementary" if settings.complementary else "independent"
-    path = f"{folder}/membership/unit={unit.name}/samples={settings.samples}/seed={settings.seed}/draw={kind}"
+    path = f"{folder}/membership/unit={unit.name}/{settings.draw}"
     if not (reuse and is_complete(spark, path)):
-        rows = membership(tables[unit.table], unit.key, settings.samples, settings.seed, settings.complementary)
+        rows = membership_masks(tables[unit.table], unit.key, settings.samples, settings.seed, settings.complementary)
         record = (unit.name, kind, str(settings.seed), settings.samples)
         write_parquet(spark.createDataFrame([record], "unit string, draw string, seed string, samples int"), seed_record(path))
-        write_parquet(rows.withColumn("seed", F.lit(settings.seed)), path)
+        write_parquet(rows, path)
     return path
 
 
@@ -96,13 +126,11 @@ def template_from_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def query_folder(root: str, query: PrivateQuery, settings: RunSettings) -> str:
-    kind = "complementary" if settings.complementary else "independent"
     scaled = "/rescaled" if settings.rescale else ""
-    return f"{root}/{query.name}{scaled}/samples={settings.samples}/seed={settings.seed}/draw={kind}"
+    return f"{root}/{query.name}{scaled}/{settings.draw}"
 
 
-def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str,
-                       settings: RunSettings = RunSettings(), reuse: bool = False) -> tuple[str, DataFrame]:
+def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str, settings: RunSettings, reuse: bool = False) -> tuple[str, DataFrame]:
     """Per-cell sample values, presence and refusal, written once and read back.
 
     With ``reuse`` a finished earlier write (same query, samples, seed and
@@ -117,7 +145,7 @@ def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery,
 
 
 def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str,
-                mi: float = DEFAULT_MI, settings: RunSettings = RunSettings(), trials: int = 0,
+                mi: float = DEFAULT_MI, settings: RunSettings | None = None, trials: int = 0,
                 reuse_cells: bool = False) -> PrivateRun:
     """Run ``query`` privately and write membership, template, cells and result.
 
@@ -126,6 +154,7 @@ def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, root:
     ``trials`` > 0 the releases of every cell are also written as arrays
     (JSON) next to the first release (CSV), the evaluation form of a result.
     """
+    settings = settings or RunSettings()
     keys, outputs, texts = list(query.keys), list(query.outputs), list(query.text_outputs)
     folder = f"{query_folder(root, query, settings)}/runs/{uuid4().hex}"
     times = {}
@@ -165,7 +194,7 @@ def run_private(spark: SparkSession, tables: Tables, query: PrivateQuery, root:
 
 
 def private_result(spark: SparkSession, data_dir: str, name: str, root: str, mi: float = DEFAULT_MI,
-                   settings: RunSettings = RunSettings()) -> DataFrame:
+                   settings: RunSettings | None = None) -> DataFrame:
     """Released result of the named private query over the tables in ``data_dir``."""
     tables = Tables(spark, data_dir)
     run = run_private(spark, tables, PRIVATE_QUERIES[name], root, mi, settings)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.sampling import PURCHASE, SHOPPER, UNITS, membership
-from tessera.plans.runner import RunSettings, persist_membership, seed_record
+from tessera.operators.sampling import PURCHASE, SHOPPER, UNITS, membership_masks
+from tessera.plans.runner import REPEATABLE, persist_membership, seed_record
 from tessera.sources.results import read_parquet
 from tessera.sources.tables import Tables
 
@@ -22,20 +24,18 @@ def audit(spark: SparkSession, tables: Tables, name: str, path: str) -> DataFram
     """
     record = read_parquet(spark, seed_record(path)).first()
     unit = UNITS[record["unit"]]
-    units = tables[unit.table].select(unit.key).where(F.col(unit.key).isNotNull()).distinct()
-
-    def pairs(rows: DataFrame, persisted: int, drawn: int) -> DataFrame:
-        return rows.select(F.col(unit.key).alias("key"), F.col("sample_id").cast("int").alias("sample_id"),
-                           F.lit(persisted).alias("persisted"), F.lit(drawn).alias("drawn"))
-
-    drawn = membership(units, unit.key, record["samples"], int(record["seed"]), record["draw"] == "complementary")
-    both = pairs(read_parquet(spark, path), 1, 0).union(pairs(drawn, 0, 1))
-    both = both.union(pairs(units.withColumn("sample_id", F.lit(None)), 0, 0))  # a row for each unit, to count them
-    found = both.groupBy("key", "sample_id").agg(F.max("persisted").alias("persisted"), F.max("drawn").alias("drawn"))
-    return found.agg(
-        F.count_if(F.col("sample_id").isNull()).alias("units"),
-        F.count_if(F.col("persisted") == 1).alias("members"),
-        F.count_if(F.col("persisted") != F.col("drawn")).alias("mismatches"),
+    drawn = membership_masks(tables[unit.table], unit.key, record["samples"], record["seed"], record["draw"] == "complementary")
+    kept = read_parquet(spark, path).select(F.col(unit.key), F.col("members").alias("persisted"))
+    both = drawn.join(kept, unit.key, "full")
+
+    def bits(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0).cast("bigint"), lambda n, w: n + F.bit_count(w))
+
+    none = F.array_repeat(F.lit(0).cast("bigint"), F.greatest(F.size("members"), F.size("persisted")))
+    differing = F.zip_with(F.coalesce("members", none), F.coalesce("persisted", none), lambda a, b: F.coalesce(a, F.lit(0)).bitwiseXOR(F.coalesce(b, F.lit(0))))
+    return both.agg(
+        F.count("members").alias("units"), F.coalesce(F.sum(bits(F.col("persisted"))), F.lit(0)).alias("members"),
+        F.coalesce(F.sum(bits(differing)), F.lit(0)).alias("mismatches"),
     ).select(F.lit(name).alias("membership"), F.lit(record["unit"]).alias("unit"), F.lit(record["draw"]).alias("draw"),
              F.lit(record["seed"]).alias("seed"), F.lit(record["samples"]).cast("int").alias("samples"), "units", "members", "mismatches")
 
@@ -44,7 +44,7 @@ def audit_all(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
     """One row for each kind of membership, drawn first where it isn't persisted yet."""
     rows = None
     for name, unit, complementary in MEMBERSHIPS:
-        path = persist_membership(spark, tables, unit, RunSettings(complementary=complementary), root)
+        path = persist_membership(spark, tables, unit, replace(REPEATABLE, complementary=complementary), root)
         row = audit(spark, tables, name, path)
         rows = row if rows is None else rows.unionByName(row)
     return rows

@@ -68,24 +68,25 @@ def check_schema(df: DataFrame, name: str) -> None:
         raise ValueError(f"table {name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
     """Read one table with its declared columns, in declared order."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}{suffix}")
     check_schema(df, name)
     return df.select(*[f.name for f in declared_schema(name).fields])
 
 
 class Tables:
-    """Lazy access to the tables under one folder; each is read once per instance."""
+    """Lazy access to the tables under one folder, named with ``suffix``; each is read once per instance."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root
+        self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, self.suffix)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tessera.operators.release import reassemble, release_cells, release_trials
 from tessera.operators.sampling import SHOPPER, Sampler, membership
 from tessera.plans.exact import exact_query
 from tessera.plans.private import PRIVATE_QUERIES
-from tessera.plans.runner import RunSettings, lifted, run_private, stats_of
+from tessera.plans.runner import REPEATABLE, RunSettings, lifted, run_private, stats_by_unit, stats_of
 from tessera.sources.tables import Tables
 
 SMALL = RunSettings(samples=3, seed=7)
@@ -96,14 +97,14 @@ def test_ranked_and_purchase_queries_equal_per_sample_loop(spark, sf001, tables,
 
 def test_all_members_in_one_sample_gives_exact_answer(spark, tables):
     everyone = tables.shoppers.select("c_custkey").withColumn("sample_id", F.lit(0))
-    sampler = Sampler(spark, SHOPPER, tables.shoppers, samples=1, membership=everyone)
+    sampler = Sampler(spark, SHOPPER, tables.shoppers, seed=0, samples=1, membership=everyone)
     got = PRIVATE_QUERIES["q13"].build(tables, sampler).drop("sample_id")
     want = exact_query(spark, tables, 13).select("c_count", F.col("custdist").cast("double"))
     assert same_rows(got.collect(), want.collect())
 
 
 def test_release_bounds_and_refusal(spark, tables, tmp_path):
-    run = run_private(spark, tables, PRIVATE_QUERIES["q01"], str(tmp_path / "runs"))
+    run = run_private(spark, tables, PRIVATE_QUERIES["q01"], str(tmp_path / "runs"), settings=REPEATABLE)
     stats = spark.read.parquet(run.stats)
     result = {(r["l_returnflag"], r["l_linestatus"]): r for r in run.result_frame(spark).collect()}
     for cell in stats.collect():
@@ -116,7 +117,7 @@ def test_release_bounds_and_refusal(spark, tables, tmp_path):
         assert lo - 8 * sigma <= got <= hi + 8 * sigma
         if sigma == 0:
             assert got in cell["vals"]
-    again = run_private(spark, tables, PRIVATE_QUERIES["q01"], str(tmp_path / "again"))
+    again = run_private(spark, tables, PRIVATE_QUERIES["q01"], str(tmp_path / "again"), settings=REPEATABLE)
     assert same_rows(again.result_frame(spark).collect(), run.result_frame(spark).collect())
 
 
@@ -128,9 +129,28 @@ def test_per_purchase_groups_are_all_refused(spark, tables):
     assert groups == exact_query(spark, tables, 3, top_k=False).count()
 
 
+def test_groups_of_one_shopper_have_the_same_cells_without_a_row_for_each_sample(spark, tables):
+    query, settings = PRIVATE_QUERIES["q03"], RunSettings(samples=6, seed=3)
+    direct = stats_of(spark, tables, query, settings)
+    lifted_cells = to_cells(lifted(spark, tables, query, settings), list(query.keys), list(query.outputs))
+    want = cell_stats(lifted_cells, list(query.keys), settings.samples)
+    assert set(want.columns) == set(direct.columns)
+    assert sorted(map(repr, direct.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_a_purchase_of_two_shoppers_is_summed_in_each_sample(spark):
+    """A repeated purchase key with two owners, made up for the test."""
+    sampler = Sampler(spark, SHOPPER, spark.createDataFrame([(1,), (2,), (3,)], "c_custkey long"), seed=5, samples=8)
+    rows = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0), (3, 11, None)], "c_custkey long, g long, v double")
+    found = {r["g"]: dict(zip(r["sample_ids"], r["vals"], strict=True)) for r in stats_by_unit(sampler, rows, "c_custkey", ["g"], ["v"]).collect()}
+    held = {(r["c_custkey"], r["sample_id"]) for r in membership(sampler.units, "c_custkey", 8, 5).collect()}
+    both = {s: sum(v for c, v in ((1, 4.0), (2, 2.0)) if (c, s) in held) for s in range(8) if (1, s) in held or (2, s) in held}
+    assert found == {10: both, 11: {s: None for s in range(8) if (3, s) in held}}
+
+
 def test_rescaled_sigma_doubles(spark, tables):
-    plain = stats_of(spark, tables, PRIVATE_QUERIES["q01"], RunSettings())
-    scaled = stats_of(spark, tables, PRIVATE_QUERIES["q01"], RunSettings(rescale=True))
+    plain = stats_of(spark, tables, PRIVATE_QUERIES["q01"], REPEATABLE)
+    scaled = stats_of(spark, tables, PRIVATE_QUERIES["q01"], replace(REPEATABLE, rescale=True))
     keys = ["l_returnflag", "l_linestatus", "cell"]
     joined = plain.select(*keys, F.col("var_pop").alias("a"), F.col("refused").alias("ra")).join(
         scaled.select(*keys, F.col("var_pop").alias("b"), F.col("refused").alias("rb")), keys)

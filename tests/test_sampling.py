@@ -1,9 +1,10 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.sampling import (PURCHASE, SHOPPER, Sampler, membership, membership_bits,
-                                        selected_units)
+from tessera.functions.rng import masked_samples
+from tessera.operators.sampling import PURCHASE, SHOPPER, Sampler, membership, membership_bits, membership_masks, selected_units
 
 
 def test_membership_laws(tables):
@@ -49,7 +50,6 @@ def test_complementary_samples(tables):
 
 
 def test_complementary_needs_even_samples(tables):
-    import pytest
     with pytest.raises(ValueError):
         membership(tables.shoppers, "c_custkey", 7, 42, complementary=True)
 
@@ -85,3 +85,12 @@ def test_restrict_drops_units_missing_from_unit_table(spark):
 
 def test_purchase_unit_kind():
     assert PURCHASE.key == "o_orderkey" and PURCHASE.table == "purchases"
+
+
+@pytest.mark.parametrize("samples, complementary", [(128, False), (70, False), (128, True), (70, True), (6, True)])
+def test_masks_hold_the_drawn_samples(spark, samples, complementary):
+    units = spark.range(50).withColumnRenamed("id", "u")
+    masks = membership_masks(units, "u", samples, "secret", complementary)
+    assert masks.count() == 50
+    want = membership(units, "u", samples, "secret", complementary).collect()
+    assert sorted(masked_samples(masks, "members", samples, complementary).collect()) == sorted(want)
