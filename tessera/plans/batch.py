@@ -20,7 +20,7 @@ from tessera.operators.release import DEFAULT_TRIALS, MI_SWEEP, reassemble, reas
 from tessera.plans.exact import EXACT_QUERIES, exact_query
 from tessera.plans.private import PRIVATE_QUERIES
 from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, query_folder, template_from_stats
-from tessera.sources.results import is_complete, read_parquet, write_csv, write_json, write_parquet, write_tsv
+from tessera.sources.results import is_complete, read_csv, read_parquet, write_csv, write_json, write_parquet, write_tsv
 from tessera.sources.tables import TABLE_NAMES, Tables, read_table
 
 TIMING_SCHEMA = ("experiment string, step string, label string, elapsed_time double, scale_factor double, "
@@ -86,14 +86,16 @@ EXACT_DONE_SCHEMA = "query string, rows bigint"
 
 
 def exact_batch_run(spark: SparkSession, data_dir: str, out_dir: str, scale_factor: float | None = None) -> DataFrame:
-    """Run the 22 exact queries, one CSV result per query; resume skips finished ones."""
+    """Run the 22 exact queries, one CSV result per query; a rerun leaves finished results as they are."""
     tables = Tables(spark, data_dir)
     done_path = f"{out_dir}/done"
     finished = {r["query"] for r in _done(spark, done_path, EXACT_DONE_SCHEMA).collect()}
     for number in EXACT_QUERIES:
         name = f"base_q{number:02d}"
         path = f"{out_dir}/results/{name}"
-        if name in finished and is_complete(spark, path):
+        if is_complete(spark, path):
+            if name not in finished:  # the run stopped before it could note this result
+                _append_done(spark, done_path, [(name, read_csv(spark, path).count())], EXACT_DONE_SCHEMA)
             continue
         t0 = time.perf_counter()
         seen = Observation()

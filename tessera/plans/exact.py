@@ -12,7 +12,9 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators.ranking import ranked
 from tessera.sources.tables import Tables
 
 # Query number -> SQL file (without .sql) holding its text.
@@ -48,6 +50,15 @@ def sql_text(name: str) -> str:
 
 
 TOP_K_MARK = "-- top-k"
+#: Queries that rank a result which grows with the tables, and the order of the ranks. A window would take all
+#: rows through one task, so the lines marked ``-- rank`` in their files are left out and the ranks added after.
+RANKED = {20: ["s_name", "s_address"]}
+RANK_MARK = "-- rank"
+
+
+def without(text: str, mark: str) -> str:
+    """SQL without the lines that end with a mark."""
+    return "\n".join(line for line in text.splitlines() if not line.rstrip().endswith(mark))
 
 
 def exact_query(spark: SparkSession, tables: Tables, number: int, top_k: bool = True) -> DataFrame:
@@ -59,8 +70,11 @@ def exact_query(spark: SparkSession, tables: Tables, number: int, top_k: bool =
     tables.register_views()
     text = sql_text(EXACT_QUERIES[number])
     if not top_k:
-        text = "\n".join(line for line in text.splitlines() if not line.rstrip().endswith(TOP_K_MARK))
-    return spark.sql(text)
+        text = without(text, TOP_K_MARK)
+    if number not in RANKED:
+        return spark.sql(text)
+    found = ranked(spark.sql(without(text, RANK_MARK)), RANKED[number])
+    return found.withColumn("rank", F.col("rank").cast("int")).orderBy("rank")
 
 
 def exact_result(spark: SparkSession, data_dir: str, number: int) -> DataFrame:

@@ -20,6 +20,8 @@ found AS (
     WHERE n_name = 'CASSOVA'
       AND s_suppkey IN (SELECT ps_suppkey FROM surplus)
 )
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY s_name, s_address) AS INT) AS rank, s_name, s_address
+SELECT
+    CAST(ROW_NUMBER() OVER (ORDER BY s_name, s_address) AS INT) AS rank, -- rank
+    s_name, s_address
 FROM found
-ORDER BY rank
+ORDER BY rank -- rank

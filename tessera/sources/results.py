@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+LONE_NULL = "NULL"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -28,8 +31,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header in each file; the files in order of name hold the rows in the frame's order."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header in each file; the files in order of name hold the rows in the frame's order.
+
+    In a single column a null is written as NULL, because readers skip empty lines.
+    """
+    null = LONE_NULL if len(df.columns) == 1 else ""
+    df.write.mode("overwrite").option("header", True).option("nullValue", null).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The text columns that :func:`write_csv` wrote."""
+    rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    return rows.option("nullValue", LONE_NULL).csv(path) if len(rows.csv(path).columns) == 1 else rows.csv(path)
 
 
 def write_csv_per_value(df: DataFrame, path: str, column: str, order: list[str] = ()) -> None:

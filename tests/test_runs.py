@@ -1,13 +1,17 @@
 """Runs keep their own outputs, and changed tables are never answered from old ones."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import same_rows
 from tessera.operators.cells import cell_stats, to_cells
 from tessera.plans.batch import exact_batch_run, private_batch_run, run_query_releases
 from tessera.plans.catalog import evaluation_laplace_error, timing_benchmark_summary
 from tessera.plans.runner import RunSettings
 from tessera.session import run_dir
+from tessera.sources.results import read_csv, write_csv
 
 
 def test_run_folder_follows_the_tables(spark, tmp_path):
@@ -25,11 +29,26 @@ def test_repeated_group_stops_even_if_only_the_refusal_is_read(spark):
         stats.select("refused").collect()
 
 
+def test_single_null_comes_back_from_csv(spark, tmp_path):
+    write_csv(spark.createDataFrame([(None,), (1.5,)], "v double"), str(tmp_path / "one"))
+    write_csv(spark.createDataFrame([(None, "a")], "v double, w string"), str(tmp_path / "two"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "one")).collect()), key=repr) == [("1.5",), (None,)]
+    assert read_csv(spark, str(tmp_path / "two")).collect() == [(None, "a")]
+
+
 def test_exact_batch_counts_a_single_null_row(spark, sf001, tmp_path):
     rows = {r["query"]: r["rows"] for r in exact_batch_run(spark, sf001, str(tmp_path)).collect()}
     assert rows["base_q17"] == rows["base_q19"] == 1
 
 
+def test_exact_batch_keeps_results_that_it_had_no_time_to_note(spark, sf001, tmp_path):
+    first = exact_batch_run(spark, sf001, str(tmp_path / "first")).collect()
+    shutil.copytree(tmp_path / "first" / "results", tmp_path / "second" / "results")  # as if stopped before any was noted
+    written = {p: p.stat().st_mtime_ns for p in (tmp_path / "second").rglob("*.csv")}
+    assert same_rows(exact_batch_run(spark, sf001, str(tmp_path / "second")).collect(), first)
+    assert {p: p.stat().st_mtime_ns for p in (tmp_path / "second").rglob("*.csv") if "results" in p.parts} == written
+
+
 def test_laplace_error_of_the_missing_priority(spark, sf001):
     found = evaluation_laplace_error(spark, sf001)
     assert found.where("query = 'q04'").where(F.col("rel_error").isNull()).count() == 0
