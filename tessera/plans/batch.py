@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.release import DEFAULT_TRIALS, MI_SWEEP, reassemble, reassemble_arrays, release_trials, with_mi
+from tessera.operators.timing import BENCHMARK_MI, benchmark_summary, slowdown_penalty
 from tessera.plans.exact import EXACT_QUERIES, exact_query
 from tessera.plans.private import PRIVATE_QUERIES
 from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, query_folder, template_from_stats
@@ -202,43 +203,54 @@ def private_batch_run(spark: SparkSession, data_dir: str, out_dir: str, mis: Seq
 
 BENCHMARK_QUERIES = ("q01", "q03", "q04", "q05", "q06", "q07", "q08", "q09", "q12", "q13", "q14", "q15",
                      "q17", "q19", "q20", "q21", "q22")
-BENCHMARK_MI = 0.125
 
 
-def benchmark_run(spark: SparkSession, data_dir: str, out_dir: str, trials_per_query: int = 3,
-                  names: Sequence[str] = BENCHMARK_QUERIES, mi: float = BENCHMARK_MI,
-                  scale_factor: float | None = None) -> DataFrame:
-    """Time the three stages of each shopper-unit private query, ``trials_per_query`` times.
+def timed_trials(spark: SparkSession, tables: Tables, out_dir: str, names: Sequence[str], trials: int, mi: float,
+                 scale_factor: float | None, exact: bool = False) -> DataFrame:
+    """Run private queries, with ``exact`` their exact counterparts once each too, and log every timed stage.
 
     Stage 1: membership, lifted evaluation and cells; stage 2: scale, refusal
     and 1000 releases per cell; stage 3: reassembly and writing. Every stage
-    is recomputed in every trial. Appends one timing row per stage and trial
-    and writes the summary as JSON and tab-separated text.
+    is recomputed in every trial. Returns this run's rows of the log.
     """
-    tables = Tables(spark, data_dir)
-    log = f"{out_dir}/timings"
+    log, scale = f"{out_dir}/timings", f"sf{scale_factor or 1:g}"
     run_label = f"run-{dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
     for name in names:
-        for trial in range(trials_per_query):
+        for trial in range(trials):
             timer: dict = {}
             run_query_releases(spark, tables, name, f"{out_dir}/runs", [mi], RunSettings(), DEFAULT_TRIALS,
                                reuse_cells=False, timer=timer)
-            experiment = f"{name}-customer-bench"
-            append_timings(spark, log, [(experiment, step, run_label, secs, scale_factor,
+            append_timings(spark, log, [(f"{name}-customer-{scale}", step, run_label, secs, scale_factor,
                                          mi if step == "step2" else None, trial)
                                         for step, secs in timer.items()])
-    timings = read_parquet(spark, log).where(F.col("label") == run_label)
-    per_step = timings.groupBy("experiment", "step").agg(F.avg("elapsed_time").alias("t"))
-    qnum = F.regexp_extract("experiment", r"^q([0-9]+)", 1).cast("int")
-    wide = per_step.groupBy(qnum.alias("qnum")).agg(
-        *[F.sum(F.when(F.col("step") == s, F.col("t"))).alias(s) for s in ("step1", "step2", "step3")])
-    summary = wide.select(F.concat(F.lit("Q"), F.col("qnum").cast("string")).alias("query"), "step1", "step2",
-                          "step3", (F.col("step1") + F.col("step2") + F.col("step3")).alias("total"), "qnum")
-    summary = summary.orderBy("qnum").drop("qnum")
-    write_json(summary, f"{out_dir}/summary_json")
-    write_tsv(summary, f"{out_dir}/summary_tsv")
-    return read_parquet_json(spark, f"{out_dir}/summary_json")
-
-
-def read_parquet_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("query string, step1 double, step2 double, step3 double, total double").json(path)
+        if exact:
+            t0 = time.perf_counter()
+            exact_query(spark, tables, int(name[1:])).write.format("noop").mode("overwrite").save()
+            append_timings(spark, log, [(f"exact-{name}-{scale}", "exact", run_label, time.perf_counter() - t0, scale_factor, None, 0)])
+    return read_parquet(spark, log).where(F.col("label") == run_label)
+
+
+def _reported(table: DataFrame, path: str) -> DataFrame:
+    """Write a small table as JSON and tab-separated text, and read it back."""
+    write_json(table, f"{path}_json")
+    write_tsv(table, f"{path}_tsv")
+    return table.sparkSession.read.schema(table.schema).json(f"{path}_json")
+
+
+def benchmark_run(spark: SparkSession, data_dir: str, out_dir: str, trials_per_query: int = 3,
+                  names: Sequence[str] = BENCHMARK_QUERIES, mi: float = BENCHMARK_MI,
+                  scale_factor: float | None = None) -> DataFrame:
+    """Mean seconds of the three stages of each shopper-unit private query, and their total."""
+    log = timed_trials(spark, Tables(spark, data_dir), out_dir, names, trials_per_query, mi, scale_factor)
+    summary = benchmark_summary(log, mi).orderBy("rank").select("query", "step1", "step2", "step3", "total")
+    return _reported(summary, f"{out_dir}/summary")
+
+
+def benchmark_comparison(spark: SparkSession, data_dir: str, out_dir: str, trials_per_query: int = 3,
+                         names: Sequence[str] = BENCHMARK_QUERIES, mi: float = BENCHMARK_MI,
+                         scale_factor: float | None = None) -> DataFrame:
+    """The same with the seconds of the exact query, and how many times slower the private one is."""
+    log = timed_trials(spark, Tables(spark, data_dir), out_dir, names, trials_per_query, mi, scale_factor, exact=True)
+    slower = slowdown_penalty(log, mi).select("query", "exact_time", "penalty")
+    compared = benchmark_summary(log, mi).join(slower, "query").orderBy("rank")
+    return _reported(compared.select("query", "step1", "step2", "step3", "total", "exact_time", "penalty"), f"{out_dir}/comparison")

@@ -296,6 +296,12 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_run(spark, data_dir, run_dir(spark, data_dir, "benchmark"))
 
 
+def private_against_exact_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times slower each private query is than its exact counterpart on these tables."""
+    from tessera.plans.batch import benchmark_comparison
+    return benchmark_comparison(spark, data_dir, run_dir(spark, data_dir, "comparison"))
+
+
 def published_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to all 22 questions, published exactly, privately or not at all, from a fresh secret seed."""
     from tessera.plans.publish import publish_answers

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from tessera.operators.cells import cell_stats, to_cells
-from tessera.plans.batch import exact_batch_run, private_batch_run, run_query_releases
+from tessera.operators.timing import slowdown_penalty
+from tessera.plans.batch import benchmark_comparison, exact_batch_run, private_batch_run, run_query_releases
 from tessera.plans.catalog import evaluation_laplace_error, timing_benchmark_summary
 from tessera.plans.runner import RunSettings
 from tessera.session import run_dir
@@ -86,3 +87,16 @@ def test_private_batch_resumes_and_names_its_queries(spark, tables, sf001, tmp_p
     both = private_batch_run(spark, sf001, str(tmp_path), mis=[0.5, 1.0], **small).collect()
     assert [(r["query"], r["mi"], r["cells"]) for r in first] == [("priv_q06", 0.5, 1)]
     assert {(r["query"], r["mi"]) for r in both} == {("priv_q06", 0.5), ("priv_q06", 1.0)}
+
+
+def test_comparison_comes_from_its_log(spark, sf001, tmp_path):
+    found = benchmark_comparison(spark, sf001, str(tmp_path), trials_per_query=2, names=("q06", "q12"), scale_factor=0.01).collect()
+    log = spark.read.parquet(str(tmp_path / "timings"))
+    assert [r["query"] for r in found] == ["Q6", "Q12"]
+    assert log.count() == 2 * (2 * 3 + 1)
+    slower = {r["query"]: r["penalty"] for r in slowdown_penalty(log).collect()}
+    for r in found:
+        assert min(r["step1"], r["step2"], r["step3"], r["exact_time"]) > 0
+        assert r["total"] == pytest.approx(r["step1"] + r["step2"] + r["step3"])
+        assert r["penalty"] == pytest.approx(r["total"] / r["exact_time"]) == slower[r["query"]]
+    assert spark.read.csv(str(tmp_path / "comparison_tsv"), sep="\t", header=True).count() == 2
