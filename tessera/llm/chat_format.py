@@ -28,6 +28,8 @@ MARKERS = 64
 #: Number of values of each feature of a line.
 SIZES = (MARKERS, 3, 4, 2)
 SMOOTHING = 0.1
+#: Logarithm of the share of a role's turns that must begin with a name before it counts as a marker.
+LEAST_SHARE = float(np.log(0.01))
 
 TURNS = T.ArrayType(T.StructType([T.StructField("role", T.StringType()), T.StructField("text", T.StringType())]))
 
@@ -68,6 +70,11 @@ class SpeakerModel:
             path.append(int(back[i][path[-1]]))
         return np.array(path[::-1])
 
+    def speaker(self, line: str, state: int) -> int:
+        """Length of the marker at the start of a line, if turns of that role often begin with its name."""
+        marker, name = MARKER.match(line), line_features([line])[0, 0]
+        return marker.end() if marker and self.shown[0][state, name] > LEAST_SHARE else 0
+
     def turns(self, transcript: str) -> list[dict[str, str]]:
         """The turns of a transcript, without markers and without blank lines around them."""
         if not transcript.strip() or not self.roles:
@@ -75,8 +82,8 @@ class SpeakerModel:
         lines, turns = transcript.split("\n"), []
         for line, state in zip(lines, self.states(lines), strict=True):
             if state % 2 == 0 or not turns:
-                marker = MARKER.match(line)
-                turns.append({"role": self.roles[state // 2], "text": [line[marker.end():] if marker else line]})
+                speaker = self.speaker(line, state)
+                turns.append({"role": self.roles[state // 2], "text": [line[speaker:]]})
             else:
                 turns[-1]["text"].append(line)
         return [turn | {"text": "\n".join(turn["text"]).strip()} for turn in turns]

@@ -30,6 +30,8 @@ UNKNOWN = "und"
 BEFORE = b"   "
 #: Code lengths in the table over all languages; it bounds the number of contexts.
 TABLE_SIZE = 6_000_000
+#: Longer contexts however many languages there are; beyond about twenty the table grows by 2 MB with each.
+LEAST_CONTEXTS = 2000
 BYTES_AT_ONCE = 1 << 21
 
 GRAMS = struct(lang="string", gram="long", n="long")
@@ -106,7 +108,7 @@ def build_trees(counts: pa.Table) -> ContextTrees:
         total = np.bincount(at, n, len(values))
         return np.sort(values[np.lexsort((values, -total))[:most]])
 
-    room = TABLE_SIZE // 256 // n_langs - 257
+    room = max(LEAST_CONTEXTS, TABLE_SIZE // 256 // n_langs - 257)
     triples = frequent(gram >> 8, max(0, room * 2 // 3))
     pairs = np.union1d(frequent(gram >> 8 & 0xFFFF, max(0, room // 3)), triples & 0xFFFF).astype(np.int64)
 

@@ -128,6 +128,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
         above = cut
     repeated = persisted(runs.repeated(), "repeated-lines")  # as a table, so that Spark can broadcast it if small, or else split a very common line
     dropped = held.join(repeated, "line").where("doc_id < top").groupBy("doc_id").agg(F.collect_list("line").alias("dropped_lines"))
-    dropped = dropped.withColumnRenamed("doc_id", "dropped_doc_id")
-    found = docs.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("dropped_doc_id"), "left")
-    return found.select(*(docs[c] for c in docs.columns), without_lines(docs["text"], F.col("dropped_lines"), min_chars).alias("lines"))
+    # the document's own columns stay together, whatever they are called
+    found = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("doc")).join(dropped.hint("shuffle_hash"), "doc_id", "left")
+    return found.select(*(F.col("doc")[c].alias(c) for c in docs.columns), without_lines(F.col("doc.text"), F.col("dropped_lines"), min_chars).alias("lines"))

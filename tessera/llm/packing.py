@@ -28,6 +28,8 @@ DIMENSIONS, BITS = 4, 8
 #: Words that a Python worker remembers, at most twice over; about 50 MB in all.
 WORDS_REMEMBERED = 150_000
 DOCS_AT_ONCE = 256
+#: Tokens of one stretch of the curve, which one task packs.
+TOKENS_PER_RANGE = 1 << 22
 #: A control character that is a token of its own.
 MARK = b"\x01"
 
@@ -221,5 +223,6 @@ def pack(docs: DataFrame, tokenizer: str, end_token: int = 1, length: int = 2048
             yield rows(last)
 
     ready = persisted(tokenized(docs, tokenizer, end_token), "tokens")
-    along = ready.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id", "n_tokens", "ids")
+    n_ranges = max(1, -(-(ready.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_RANGE))
+    along = ready.repartitionByRange(n_ranges, "curve", "doc_id").sortWithinPartitions("curve", "doc_id", "n_tokens", "ids")
     return along.select("doc_id", "ids").mapInArrow(run, PIECES)

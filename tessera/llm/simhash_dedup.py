@@ -4,13 +4,16 @@ A text's 64-bit fingerprint is the bitwise majority over the hashes of its word
 shingles. Texts whose fingerprints differ in at most two bits are linked, and
 linked texts form groups.
 
-The index looks fingerprints up by near values. Each 64-bit fingerprint has two
-32-bit segments; for each segment the Hamming ball of radius 1 is enumerated,
-and the fingerprint is entered under every value so reached. Fingerprints at
-distance 2 or less share at least one entry, and an entry holds at most 65
-different fingerprints, however many texts are alike. So no entry ever makes a
-large set of pairs: its members are linked to the one with the smallest
-document, after the whole distance has been verified.
+The index has a table for each of the two 32-bit segments of a fingerprint, keyed by the
+segment's value. Two fingerprints that differ in at most two bits differ in at most one bit of
+some segment. So each fingerprint looks its neighbours up under the values in the
+Hamming ball of radius 1 around each of its segments, and the whole distance of every match is
+verified. Of two values that differ in a bit, the one without the bit looks up the other.
+
+Large groups of near copies share segments, and would make very many pairs there. Fingerprints
+that look into such a crowded place are entered under every value of the ball around the
+whole fingerprint instead, where at most 65 different ones can meet and all are
+linked to the first.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from pyspark.sql import types as T
 from tessera.llm.components import connected_components
 from tessera.llm.shared import persisted, raw_texts
 
-SEGMENTS = ((0, 32), (32, 64))
+#: Fingerprints under one segment value from which on it is crowded.
+CROWDED = 64
 VOTES_AT_ONCE = 1 << 16
 
 
@@ -61,12 +65,48 @@ def fingerprints(text: Column, shingle_words: int = 3, seed: int = 42) -> Column
     return F.arrow_udf(of, T.LongType())(text)
 
 
-def entries(fingerprint: Column, max_bits: int) -> Column:
-    """Values under which a fingerprint is entered: itself and the balls of its segments."""
-    balls = [fingerprint]
-    if max_bits:
-        balls += [fingerprint.bitwiseXOR(F.lit(np.uint64(1 << bit).astype(np.int64).item())) for a, b in SEGMENTS for bit in range(a, b)]
-    return F.array(*balls)
+def place(fingerprint: Column, segment: Column) -> Column:
+    """Key of a fingerprint in the table of segment 0, its upper half, or 1."""
+    value = F.when(segment == 0, F.shiftrightunsigned(fingerprint, 32)).otherwise(fingerprint.bitwiseAND(F.lit((1 << 32) - 1)))
+    return value * 2 + segment
+
+
+def with_bit(fingerprint: Column, bit: Column) -> Column:
+    return fingerprint.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+
+def near_links(heads: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs (a, b) of nodes that connect all fingerprints within ``max_bits`` of each other.
+
+    ``heads`` has different fingerprints, each with its node.
+    """
+    def apart(one: Column, other: Column) -> Column:
+        return F.bit_count(one.bitwiseXOR(other))
+
+    table = heads.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("segment"), "node").select(
+        place(F.col("node.fingerprint"), F.col("segment")).alias("place"), F.col("node").alias("b"))
+    table = persisted(table, "segments")
+    # the values of both segments, then those with each missing bit
+    balls = heads.select("node", F.explode(F.sequence(F.lit(-2), F.lit(63))).alias("bit"))
+    own, bit = F.col("node.fingerprint"), F.col("bit")
+    near = F.when(bit < 0, own).otherwise(with_bit(own, F.greatest(bit, F.lit(0))))
+    segment = F.when((bit == -2) | (bit >= 32), 0).otherwise(1)
+    asked = balls.where((bit < 0) | (near != own)).select(place(near, segment).alias("place"), F.col("node").alias("a"))
+    crowded = persisted(table.groupBy("place").count().where(F.col("count") > CROWDED).select("place"), "crowded")
+    met = asked.join(table.join(crowded, "place", "left_anti"), "place").where("a <> b")
+    links = met.where(apart(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_bits).select("a", "b").distinct()
+    if crowded.isEmpty():
+        return links
+    many = persisted(asked.join(crowded, "place", "left_semi").select(F.col("a").alias("node")).distinct(), "crowd")
+    if max_bits == 1:  # one of a pair is the other with one more bit
+        wider = many.select(F.col("node").alias("a"), F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
+        wider = wider.select("a", with_bit(F.col("a.fingerprint"), F.col("bit")).alias("near")).where("near <> a.fingerprint")
+        return links.union(wider.join(many.select(F.col("node.fingerprint").alias("near"), F.col("node").alias("b")), "near").select("a", "b"))
+    flips = F.array(F.lit(0).cast("long"), *[F.lit(np.uint64(1 << b).astype(np.int64).item()) for b in range(64)])
+    entry = Window.partitionBy("entry")
+    entered = many.select("node", F.explode(flips).alias("flip")).select("node", F.col("node.fingerprint").bitwiseXOR(F.col("flip")).alias("entry"))
+    entered = entered.withColumn("first", F.min("node").over(entry)).where("node <> first")
+    return links.union(entered.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
 
 
 def near_duplicate_groups(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -90,14 +130,9 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("segment balls of radius 1 find distances of 0, 1 or 2 bits")
     heads = persisted(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
     heads = heads.select("fingerprint", F.struct("doc_id", "fingerprint").alias("node"))
-    entry = Window.partitionBy("entry")
-    links = (
-        heads.select("node", "fingerprint", F.explode(entries(F.col("fingerprint"), max_bits)).alias("entry"))
-        .withColumn("first", F.min("node").over(entry))
-        .where("node <> first")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first.fingerprint"))) <= max_bits)
-        .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    )
+    if not max_bits:
+        return heads.select("fingerprint", F.col("node").alias("head"))
+    links = near_links(heads, max_bits)
     return heads.join(connected_components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("head"))
 
 

@@ -33,12 +33,16 @@ FOUND = T.StructType([T.StructField("query", T.LongType()), T.StructField("item"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Distinct (vec_id, embedding) that can be compared: finite, not zero, of the most frequent length."""
+    """Distinct (vec_id, embedding) that can be compared: finite and not zero."""
     own = vectors.where("vec_id is not null and embedding is not null").select("vec_id", "embedding")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    own = own.where(~F.coalesce(bad, F.lit(True)) & F.exists("embedding", lambda x: x != 0)).distinct()
-    common = own.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return own.where(F.size("embedding") == (common.n if common else 0))
+    return own.where(~F.coalesce(bad, F.lit(True)) & F.exists("embedding", lambda x: x != 0)).distinct()
+
+
+def usual_length(vectors: DataFrame) -> int:
+    """The most frequent number of components."""
+    common = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return common.n if common else 0
 
 
 def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -180,9 +184,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, rows_per_list: i
     go to the smaller vec_id. ``probed`` is the number of lists that a query looks
     into first, and there are at least as many; how many more it needs depends on
     the vectors, up to all of them. Scores are exact on the given vectors.
-    Vectors that are null, zero, not finite or of another length take no part.
+    Vectors that are null, zero, not finite or of another length than most of the table take no part.
     """
     vectors, queries = usable(vectors), usable(queries)
+    length = usual_length(vectors)
+    vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
     first = Window.partitionBy("embedding").orderBy("vec_id")
     copies = vectors.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
     items = persisted(copies.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("item", F.col("ids")[0]), "vectors")

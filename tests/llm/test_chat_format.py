@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise, product
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,23 @@ def test_odd_transcripts_and_rendering(spark):
 def test_nothing_learnt(spark):
     model = trained(spark, 0)
     assert model.turns("User: hi") == []
+
+
+def test_only_names_of_speakers_are_cut(spark):
+    model = trained(spark)
+    assert model.turns("User: (maybe) I think so?\n\nAssistant: Reason: it depends.") == [
+        {"role": "user", "text": "(maybe) I think so?"}, {"role": "assistant", "text": "Reason: it depends."}]
+    assert model.turns("(maybe) I think so?")[0]["text"] == "(maybe) I think so?"
+
+
+def test_states_equal_the_best_of_all_paths(spark):
+    model = trained(spark)
+    lines = ["User: hi?", "", "Bot: yes.", "more", "why?"]
+    seen = chat.line_features(lines)
+    states = range(len(model.first))
+
+    def weight(path):
+        shown = sum(table[s, seen[i, f]] for i, s in enumerate(path) for f, table in enumerate(model.shown))
+        return model.first[path[0]] + sum(model.moves[a, b] for a, b in pairwise(path)) + shown
+
+    assert tuple(model.states(lines)) == max(product(states, repeat=len(lines)), key=weight)

@@ -50,3 +50,9 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    frame = spark.createDataFrame([(1, "a", 5, 6)], "doc_id long, text string, dropped_lines int, doc int")
+    row = drop_repeated_lines(frame).first()
+    assert (row.doc_id, row.dropped_lines, row.doc, row.lines.text) == (1, 5, 6, "a")

@@ -35,9 +35,10 @@ def test_fingerprint_equals_plain_vote():
         assert simhash.fingerprint((text or "").encode()) % (1 << 64) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("bits", [0, 1, 2])
-def test_groups_equal_all_pairs(spark, bits):
+@pytest.mark.parametrize("bits, crowded", [(0, 64), (1, 64), (2, 64), (1, 2), (2, 2)])
+def test_groups_equal_all_pairs(spark, bits, crowded, monkeypatch):
     """Fingerprints made up for the test: chains, a star, copies and lone ones."""
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     draw = random.Random(bits)
     values = [draw.getrandbits(64) for _ in range(30)] + [0, 0, 1 << 63]
     for _ in range(150):
@@ -83,3 +84,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(chain + star, "a long, b long")).collect()
     assert {tuple(r) for r in found} == {(i, 100) for i in range(100, 161)} | {(i, 1) for i in range(1, 60)}
     assert len(found) == 61 + 59
+
+
+@pytest.mark.parametrize("crowded", [64, 1])
+def test_chain_of_single_bits_is_one_group(spark, crowded, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    chain = [0b1, 0b11, 0b111, 0b110, 0b110 | 1 << 62, -1]
+    rows = spark.createDataFrame(list(enumerate(chain)), "doc_id long, fingerprint long")
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(rows, 1).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5}

@@ -22,8 +22,8 @@ def plain_verdict(url, rules):
 
 def judged(spark, urls, rules):
     host, path = url_filter.url_parts(F.col("url"))
-    rows = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, stack string")
-    rows = rows.select("page_id", "stack", host.alias("host"), path.alias("path"))
+    rows = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, found string")
+    rows = rows.select("page_id", "found", F.col("found").alias("stack"), host.alias("host"), path.alias("path"))
     found = url_filter.judge_urls(rows, spark.createDataFrame(rules, "host string, path string, verdict string"))
     return {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found.collect()}
 

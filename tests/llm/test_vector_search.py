@@ -78,3 +78,8 @@ def test_scan_keeps_the_nearest():
     assert (near.sum(axis=1) >= 10).all() and near[0, :9].all()
     assert np.take_along_axis(near, far.argsort(axis=1)[:, :10], axis=1).mean() > 0.95
     assert search.scan(rows[:3], queries, 10, 2.1).all()
+
+
+def test_queries_of_another_length_find_nothing(spark):
+    rows = frame(spark, [(1, [1.0, 0.0]), (2, [3.0, 1.0])])
+    assert results(search.search(rows, frame(spark, [(7, [1.0]), (8, [2.0]), (9, [0.0, 1.0])]), k=1)) == {9: [(2, 1.0)]}
