@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tessera.llm.shared import persisted, raw_texts, struct
 
 DIMENSIONS, BITS = 4, 8
-#: Words that a Python worker remembers, at most twice over; about 50 MB in all.
-WORDS_REMEMBERED = 150_000
-DOCS_AT_ONCE = 256
+#: Words that a Python worker remembers, at most twice over; about 100 MB in all.
+WORDS_REMEMBERED = 300_000
+DOCS_AT_ONCE, WORDS_AT_ONCE = 256, 2048
 #: Tokens of one stretch of the curve, which one task packs.
 TOKENS_PER_RANGE = 1 << 22
 #: A control character that is a token of its own.
@@ -53,6 +53,7 @@ class WordTokens(dict):
         self.earlier: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.normalizer = self.tokenizer.normalizer
         self.mark = self.ids(MARK.decode()).item()
 
     def ids(self, text: str) -> np.ndarray:
@@ -66,12 +67,31 @@ class WordTokens(dict):
         if len(self) > WORDS_REMEMBERED:
             self.earlier = dict(self)
             self.clear()
-        new = [w for w in words if w not in self]
-        self.update((w, self.earlier[w]) for w in new if w in self.earlier)
-        new = [w for w in new if w not in self]
+        new = self._unknown(words)
+        # a mark behind a letter or digit is a token of its own
+        ended = [w for w in new if w[-1] in b".,?!:;" and w[-2:-1].isalnum()]
+        if ended:
+            new = self._unknown({*new}.difference(ended).union(w[:-1] for w in ended).union(w[-1:] for w in ended))
         for word in [w for w in new if MARK in w]:
             self[word] = self.ids(word.decode("utf-8", "replace")).tobytes()
         new = [w for w in new if MARK not in w]
+        others = [w for w in new if not w.isascii()]
+        for first in range(0, len(others), WORDS_AT_ONCE):
+            self._encode(others[first:first + WORDS_AT_ONCE])
+        new = [w for w in new if w.isascii()]
+        self.tokenizer.normalizer = None  # it would leave ASCII in lower case as it is
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            self._encode(new[first:first + WORDS_AT_ONCE])
+        self.tokenizer.normalizer = self.normalizer
+        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in ended)
+
+    def _unknown(self, words: set[bytes]) -> list[bytes]:
+        """Words that neither this memory nor the earlier one has; the latter's are taken over."""
+        new = [w for w in words if w not in self]
+        self.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        return [w for w in new if w not in self]
+
+    def _encode(self, new: list[bytes]) -> None:
         ids = self.ids((b" " + MARK + b" ").join([*new, b""]).decode("utf-8", "replace"))
         ends = np.flatnonzero(ids == self.mark) * 4
         raw, start = ids.tobytes(), 0

@@ -35,7 +35,12 @@ def persisted(df: DataFrame, label: str) -> DataFrame:
 
 
 def raw_texts(texts: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; a null becomes empty."""
+    """UTF-8 bytes of each text; a null becomes empty.
+
+    What earlier batches held is given back to the machine first, because Python workers
+    outlive their tasks and would keep it.
+    """
+    pa.default_memory_pool().release_unused()
     return [raw or b"" for raw in texts.cast(pa.binary()).to_pylist()]
 
 
