@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.shared import evaluated_once, raw_texts
+from tessera.llm.shared import evaluated_once, raw_texts, remembered
 
 #: The split pattern that belongs to the rank files; merges never cross its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -240,6 +240,10 @@ class ByteBpe:
         parts += [known(chunk) or new(chunk) for chunk in map(" ".__add__, rest)]
         return np.frombuffer(b"".join(parts), "<i4")
 
+    @cached_property
+    def token_bytes(self) -> TokenBytes:
+        return TokenBytes(self.vocabulary.ranks)
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
 
@@ -264,22 +268,15 @@ class TokenBytes:
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
-@lru_cache(maxsize=2)
 def worker_bpe(path: str) -> ByteBpe:
-    """One encoder for each Python worker, which keeps what it has learnt."""
     return ByteBpe(read_ranks(path))
 
 
-@lru_cache(maxsize=2)
-def token_bytes(path: str) -> TokenBytes:
-    return TokenBytes(read_ranks(path))
-
-
 def encoded(text: Column, ranks: str) -> Column:
     """Array of token ids of each text by the rank file at ``ranks``; a null text is empty."""
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = worker_bpe(ranks)
-        ids = [bpe.encode_array(raw.decode("utf-8", "replace")) for raw in raw_texts(texts)]
+        bpe = remembered(worker_bpe, ranks)
+        ids = [bpe.encode_array(raw.decode("utf-8", "replace")) for raw in raw_texts(texts, keep=True)]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
 
@@ -289,7 +286,7 @@ def encoded(text: Column, ranks: str) -> Column:
 def decoded(ids: Column, ranks: str) -> Column:
     """Bytes of each array of token ids; a null array has none."""
     def decode(lists: pa.Array) -> pa.Array:
-        tokens, flat = token_bytes(ranks), lists.flatten().to_numpy()
+        tokens, flat = remembered(worker_bpe, ranks).token_bytes, lists.flatten().to_numpy()
         ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
         return pa.array((tokens.decode(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)), pa.binary())
 

@@ -32,7 +32,7 @@ BEFORE = b"   "
 TABLE_SIZE = 6_000_000
 #: Longer contexts however many languages there are; beyond about twenty the table grows by 2 MB with each.
 LEAST_CONTEXTS = 2000
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
 
 GRAMS = struct(lang="string", gram="long", n="long")
 PREDICTION = struct(lang_pred="string", score="double")

@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import persisted, raw_texts, struct
+from tessera.llm.shared import persisted, raw_texts, remembered, struct
 
 DIMENSIONS, BITS = 4, 8
 #: Words that a Python worker remembers, at most twice over; about 100 MB in all.
@@ -100,12 +99,6 @@ class WordTokens(dict):
             start = end + 4
 
 
-@lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    """One memory of words for each Python worker."""
-    return WordTokens(path)
-
-
 def axes(ids: np.ndarray) -> np.ndarray:
     """A fixed pseudo-random corner (+1 or -1 on each axis) for each token id."""
     mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -156,11 +149,11 @@ def curve_keys(ids: list[np.ndarray]) -> np.ndarray:
 def tokenized(docs: DataFrame, tokenizer: str, end_token: int) -> DataFrame:
     """``TOKENIZED`` rows: each document's place on the curve and ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = word_tokens(tokenizer), np.array([end_token], "<u4").tobytes()
+        known, end = remembered(WordTokens, tokenizer), np.array([end_token], "<u4").tobytes()
         for whole in batches:
             for first in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(first, DOCS_AT_ONCE)
-                texts = [raw.lower().split() for raw in raw_texts(batch["text"])]
+                texts = [raw.lower().split() for raw in raw_texts(batch["text"], keep=True)]
                 known.learn(set().union(*texts))
                 raws = [b"".join([*map(known.__getitem__, words), end]) for words in texts]
                 ids = [np.frombuffer(raw, "<u4") for raw in raws]

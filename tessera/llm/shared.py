@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -34,12 +36,38 @@ def persisted(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def raw_texts(texts: pa.Array) -> list[bytes]:
+_remembered: dict[tuple, object] = {}
+
+
+def remembered(make: Callable[[str], object], path: str) -> object:
+    """``make(path)``, which a Python worker keeps for its next batches and tasks.
+
+    Python workers outlive their tasks. So that the memories of different operators
+    don't add up, each worker keeps only the one that it used last.
+    """
+    if (make, path) not in _remembered:
+        forget()
+        _remembered[make, path] = make(path)
+    return _remembered[make, path]
+
+
+def forget() -> None:
+    """Drop what the worker remembers, and give the memory back to the machine."""
+    if _remembered:
+        _remembered.clear()
+        gc.collect()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+
+def raw_texts(texts: pa.Array, keep: bool = False) -> list[bytes]:
     """UTF-8 bytes of each text; a null becomes empty.
 
-    What earlier batches held is given back to the machine first, because Python workers
-    outlive their tasks and would keep it.
+    What earlier batches held is given back to the machine first, and unless ``keep`` is set also what
+    other operators :func:`remembered`.
     """
+    if not keep:
+        forget()
     pa.default_memory_pool().release_unused()
     return [raw or b"" for raw in texts.cast(pa.binary()).to_pylist()]
 
