@@ -52,12 +52,12 @@ def remembered(make: Callable[[str], object], path: str) -> object:
 
 
 def forget() -> None:
-    """Drop what the worker remembers, and give the memory back to the machine."""
+    """Drop what the worker remembers, and give memory that isn't in use back to the machine."""
     if _remembered:
         _remembered.clear()
         gc.collect()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def raw_texts(texts: pa.Array, keep: bool = False) -> list[bytes]:
@@ -66,9 +66,9 @@ def raw_texts(texts: pa.Array, keep: bool = False) -> list[bytes]:
     What earlier batches held is given back to the machine first, and unless ``keep`` is set also what
     other operators :func:`remembered`.
     """
+    pa.default_memory_pool().release_unused()
     if not keep:
         forget()
-    pa.default_memory_pool().release_unused()
     return [raw or b"" for raw in texts.cast(pa.binary()).to_pylist()]
 
 
