@@ -47,7 +47,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens, with related documents side by side."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    # the stages before it have left little room in the Python workers' memory
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), words_remembered=75_000)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.shared import evaluated_once, raw_texts, remembered
+from tessera.llm.shared import evaluated_once, raw_texts, release, remembered
 
 #: The split pattern that belongs to the rank files; merges never cross its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -276,6 +276,7 @@ def encoded(text: Column, ranks: str) -> Column:
     """Array of token ids of each text by the rank file at ``ranks``; a null text is empty."""
     def encode(texts: pa.Array) -> pa.Array:
         bpe = remembered(worker_bpe, ranks)
+        release()
         ids = [bpe.encode_array(raw.decode("utf-8", "replace")) for raw in raw_texts(texts, keep=True)]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))

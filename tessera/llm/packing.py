@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import persisted, raw_texts, remembered, struct
+from tessera.llm.shared import persisted, raw_texts, release, remembered, struct
 
 DIMENSIONS, BITS = 4, 8
-#: Words that a Python worker remembers, at most twice over; about 100 MB in all.
+#: Words that a Python worker remembers, at most twice over, if the caller doesn't say otherwise; about 100 MB in all.
 WORDS_REMEMBERED = 300_000
 DOCS_AT_ONCE, WORDS_AT_ONCE = 256, 2048
 #: Tokens of one stretch of the curve, which one task packs.
@@ -49,6 +49,7 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.size = WORDS_REMEMBERED
         self.earlier: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
@@ -63,7 +64,7 @@ class WordTokens(dict):
 
         When there are too many, those not used since the last time are forgotten.
         """
-        if len(self) > WORDS_REMEMBERED:
+        if len(self) > self.size:
             self.earlier = dict(self)
             self.clear()
         new = self._unknown(words)
@@ -146,11 +147,13 @@ def curve_keys(ids: list[np.ndarray]) -> np.ndarray:
     return hilbert_index(((places + 1) / 2 * ((1 << BITS) - 1)).round().astype(np.int64), BITS)
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_token: int) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str, end_token: int, words_remembered: int = WORDS_REMEMBERED) -> DataFrame:
     """``TOKENIZED`` rows: each document's place on the curve and ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = remembered(WordTokens, tokenizer), np.array([end_token], "<u4").tobytes()
+        known.size = words_remembered
         for whole in batches:
+            release()
             for first in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(first, DOCS_AT_ONCE)
                 texts = [raw.lower().split() for raw in raw_texts(batch["text"], keep=True)]
@@ -210,12 +213,12 @@ class Sequences:
             yield from self._close(pieces)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_token: int = 1, length: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_token: int = 1, length: int = 2048, words_remembered: int = WORDS_REMEMBERED) -> DataFrame:
     """``PIECES`` of all documents (doc_id, text): which ids lie where in which sequence.
 
     ``ids`` holds little-endian unsigned 32-bit numbers. Documents with equal
     keys are ordered by doc_id, so that even a large group of copies is spread
-    over many partitions.
+    over many partitions. Remembering fewer words saves memory and costs time.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -235,7 +238,7 @@ def pack(docs: DataFrame, tokenizer: str, end_token: int = 1, length: int = 2048
         if last := list(open_ones.finish()):
             yield rows(last)
 
-    ready = persisted(tokenized(docs, tokenizer, end_token), "tokens")
+    ready = persisted(tokenized(docs, tokenizer, end_token, words_remembered), "tokens")
     n_ranges = max(1, -(-(ready.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_RANGE))
     along = ready.repartitionByRange(n_ranges, "curve", "doc_id").sortWithinPartitions("curve", "doc_id", "n_tokens", "ids")
     return along.select("doc_id", "ids").mapInArrow(run, PIECES)

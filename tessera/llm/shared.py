@@ -56,6 +56,12 @@ def forget() -> None:
     if _remembered:
         _remembered.clear()
         gc.collect()
+    release()
+
+
+def release() -> None:
+    """Give memory that isn't in use back to the machine."""
+    pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
 
@@ -63,10 +69,8 @@ def forget() -> None:
 def raw_texts(texts: pa.Array, keep: bool = False) -> list[bytes]:
     """UTF-8 bytes of each text; a null becomes empty.
 
-    What earlier batches held is given back to the machine first, and unless ``keep`` is set also what
-    other operators :func:`remembered`.
+    Unless ``keep`` is set, what earlier batches held and what operators :func:`remembered` is given back first.
     """
-    pa.default_memory_pool().release_unused()
     if not keep:
         forget()
     return [raw or b"" for raw in texts.cast(pa.binary()).to_pylist()]
