@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import persisted, raw_texts, release, remembered, struct
+from tessera.llm.shared import forget, persisted, raw_texts, release, remembered, struct
 
 DIMENSIONS, BITS = 4, 8
 #: Words that a Python worker remembers, at most twice over, if the caller doesn't say otherwise; about 100 MB in all.
@@ -223,6 +223,7 @@ def pack(docs: DataFrame, tokenizer: str, end_token: int = 1, length: int = 2048
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        forget()  # words aren't needed any more
         open_ones = Sequences(TaskContext.get().partitionId(), length)
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
             kinds = [pa.binary() if name == "ids" else pa.int64() for name in PIECES.names]
