@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tessera.llm.shared import forget, persisted, raw_texts, release, remembered, struct
 
 DIMENSIONS, BITS = 4, 8
-#: Words that a Python worker remembers, at most twice over, if the caller doesn't say otherwise; about 100 MB in all.
-WORDS_REMEMBERED = 300_000
+#: Words that a Python worker remembers, at most twice over, if the caller doesn't say otherwise; about 200 MB in all.
+WORDS_REMEMBERED = 600_000
 DOCS_AT_ONCE, WORDS_AT_ONCE = 256, 2048
 #: Tokens of one stretch of the curve, which one task packs.
 TOKENS_PER_RANGE = 1 << 22
