@@ -14,13 +14,14 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     The large star moves a node's larger neighbours, the small star the node
     and its smaller neighbours. The smallest neighbour comes from an aggregate
     that Spark combines before the shuffle, and the join back can be split, so
-    a node with very many neighbours doesn't hold up one task.
+    a node with very many neighbours doesn't hold up one task. It is never a
+    broadcast, which Spark would choose by the size of the compressed links.
     """
     if large:
         pairs = links.union(links.select("b", "a")).toDF("a", "b")
     else:
         pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    centres = pairs.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("centre"))
+    centres = pairs.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("centre")).hint("merge")
     if large:
         moved = pairs.where("b > a").join(centres, "a").select(F.col("b").alias("a"), F.col("centre").alias("b"))
     else:

@@ -93,7 +93,8 @@ def near_links(heads: DataFrame, max_bits: int) -> DataFrame:
     segment = F.when((bit == -2) | (bit >= 32), 0).otherwise(1)
     asked = balls.where((bit < 0) | (near != own)).select(place(near, segment).alias("place"), F.col("node").alias("a"))
     crowded = persisted(table.groupBy("place").count().where(F.col("count") > CROWDED).select("place"), "crowded")
-    met = asked.join(table.join(crowded, "place", "left_anti"), "place").where("a <> b")
+    # Spark takes the values asked for as no larger than the file they come from, and would broadcast them
+    met = asked.hint("merge").join(table.join(crowded, "place", "left_anti"), "place").where("a <> b")
     links = met.where(apart(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_bits).select("a", "b").distinct()
     if crowded.isEmpty():
         return links
@@ -101,7 +102,7 @@ def near_links(heads: DataFrame, max_bits: int) -> DataFrame:
     if max_bits == 1:  # one of a pair is the other with one more bit
         wider = many.select(F.col("node").alias("a"), F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
         wider = wider.select("a", with_bit(F.col("a.fingerprint"), F.col("bit")).alias("near")).where("near <> a.fingerprint")
-        return links.union(wider.join(many.select(F.col("node.fingerprint").alias("near"), F.col("node").alias("b")), "near").select("a", "b"))
+        return links.union(wider.hint("merge").join(many.select(F.col("node.fingerprint").alias("near"), F.col("node").alias("b")), "near").select("a", "b"))
     flips = F.array(F.lit(0).cast("long"), *[F.lit(np.uint64(1 << b).astype(np.int64).item()) for b in range(64)])
     entry = Window.partitionBy("entry")
     entered = many.select("node", F.explode(flips).alias("flip")).select("node", F.col("node.fingerprint").bitwiseXOR(F.col("flip")).alias("entry"))
@@ -133,7 +134,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     if not max_bits:
         return heads.select("fingerprint", F.col("node").alias("head"))
     links = near_links(heads, max_bits)
-    return heads.join(connected_components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("head"))
+    return heads.join(connected_components(links).hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("head"))
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -93,3 +93,10 @@ def test_chain_of_single_bits_is_one_group(spark, crowded, monkeypatch):
     rows = spark.createDataFrame(list(enumerate(chain)), "doc_id long, fingerprint long")
     found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(rows, 1).collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5}
+
+
+def test_values_asked_for_are_not_broadcast(spark, capsys):
+    """A small file of fingerprints makes 33 times as many values on average, so its size says nothing."""
+    node = F.struct(F.col("id").alias("doc_id"), F.xxhash64("id").alias("fingerprint"))
+    simhash.near_links(spark.range(100).select(node.alias("node")), 2).explain()
+    assert "SortMergeJoin [place" in capsys.readouterr().out
