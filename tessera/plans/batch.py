@@ -52,31 +52,28 @@ def ingest_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """Load the nine tables with declared types, drop exact copies, quarantine orphan lines.
 
     Writes ``out_dir/clean/<table>`` per table and ``out_dir/quarantine/purchase_lines``
-    (the orphan lines with a reason) and returns the counts per table.
+    (the orphan lines with a reason) and returns the counts per table. The keys of the
+    missing purchases go to ``out_dir/quarantine/missing_purchases``; there are few, so
+    that the orphan lines are found without moving all others.
     """
-    report = []
-    clean: dict[str, DataFrame] = {}
-    for name in TABLE_NAMES:
-        raw = read_table(spark, data_dir, name)
-        rows_read = raw.count()
-        deduped = raw.distinct()
-        clean[name] = deduped
-        report.append([name, rows_read, deduped])
-    purchase_keys = clean["purchases"].select(F.col("o_orderkey").alias("__key"))
-    lines = clean["purchase_lines"]
-    orphans = lines.join(purchase_keys, F.col("l_orderkey") == F.col("__key"), "left_anti")
-    kept_lines = lines.join(purchase_keys, F.col("l_orderkey") == F.col("__key"), "left_semi")
-    write_parquet(orphans.withColumn("reason", F.lit("purchase never arrived: no purchases row with this o_orderkey")),
-                  f"{out_dir}/quarantine/purchase_lines")
+    raw = {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
     rows = []
-    for name, rows_read, deduped in report:
-        target = kept_lines if name == "purchase_lines" else deduped
+    for name, table in raw.items():
+        clean, quarantined = table, 0
+        if name == "purchase_lines":
+            arrived = read_parquet(spark, f"{out_dir}/clean/purchases").select(F.col("o_orderkey").alias("__key")).hint("merge")
+            missing, orphans = f"{out_dir}/quarantine/missing_purchases", f"{out_dir}/quarantine/{name}"
+            write_parquet(table.select("l_orderkey").distinct().join(arrived, F.col("l_orderkey") == F.col("__key"), "left_anti"), missing)
+            keys = read_parquet(spark, missing).withColumnRenamed("l_orderkey", "__key")
+            found = table.join(keys, F.col("l_orderkey").eqNullSafe(F.col("__key")), "left_semi").distinct()
+            write_parquet(found.withColumn("reason", F.lit("purchase never arrived: no purchases row with this o_orderkey")), orphans)
+            quarantined = read_parquet(spark, orphans).count()
+            # the join leaves the lines of a purchase together, and copies with them, so they move only once
+            clean = table.join(arrived, F.col("l_orderkey") == F.col("__key"), "left_semi")
         path = f"{out_dir}/clean/{name}"
-        write_parquet(target, path)
-        written = read_parquet(spark, path).count()
-        distinct_rows = deduped.count() if name == "purchase_lines" else written
-        quarantined = distinct_rows - written
-        rows.append((name, rows_read, rows_read - distinct_rows, quarantined, written))
+        write_parquet(clean.distinct(), path)
+        rows_read, written = table.count(), read_parquet(spark, path).count()
+        rows.append((name, rows_read, rows_read - quarantined - written, quarantined, written))
     return spark.createDataFrame(rows, "table string, rows_read bigint, copies_dropped bigint, "
                                        "rows_quarantined bigint, rows_written bigint")
 

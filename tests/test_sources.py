@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conftest import duck
 from tessera.plans.batch import ingest_typed_tables
 from tessera.sources.results import is_complete, write_csv, write_json
-from tessera.sources.tables import check_schema
+from tessera.sources.tables import TABLE_NAMES, check_schema
 
 
 def test_mistyped_or_missing_column_fails(spark):
@@ -42,3 +42,22 @@ def test_ingest_counts(spark, data_root, tmp_path):
     assert quarantine.count() == orphans and quarantine.where(F.col("reason").isNull()).count() == 0
     clean = spark.read.parquet(str(tmp_path / "ingest" / "clean" / "purchases"))
     assert clean.count() == clean.distinct().count() == report["purchases"]["rows_written"]
+
+
+def test_missing_purchases_are_listed_and_lines_without_a_key_quarantined(spark, data_root, tmp_path):
+    """Lines altered for the test: some lose their key, and one names a purchase that nobody made."""
+    source, out = tmp_path / "in", tmp_path / "out"
+    for name in TABLE_NAMES:
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name == "purchase_lines":
+            table = table.where("l_orderkey <= 64").withColumn("l_orderkey", F.expr("case l_linenumber when 1 then null when 2 then -5 else l_orderkey end"))
+            lines = table = table.union(table)
+        table.write.parquet(f"{source}/{name}.parquet")
+    report = {r["table"]: r for r in ingest_typed_tables(spark, str(source), str(out)).collect()}["purchase_lines"]
+    arrived = {r[0] for r in spark.read.parquet(f"{source}/purchases.parquet").select("o_orderkey").collect()}
+    keys = {r[0] for r in lines.select("l_orderkey").collect()}
+    assert {None, -5} <= keys - arrived
+    assert {r[0] for r in spark.read.parquet(f"{out}/quarantine/missing_purchases").collect()} == keys - arrived
+    orphans = lines.distinct().where(~F.coalesce(F.col("l_orderkey").isin(arrived), F.lit(False))).count()
+    assert (report["rows_quarantined"], report["rows_written"]) == (orphans, lines.distinct().count() - orphans)
+    assert report["copies_dropped"] == lines.count() - lines.distinct().count()
