@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm import simhash_dedup as simhash
-from tessera.llm.components import connected_components
+from tessera.llm.components import _stars, connected_components
 
 TEXTS = [None, "", " \n", "One", "one", "a b", "A b c", "ä Ä b c d", "x " * 40_000, "a b c d e f g h", "a b c d e f g i", "tie tie tie tie"]
 
@@ -100,3 +100,9 @@ def test_values_asked_for_are_not_broadcast(spark, capsys):
     node = F.struct(F.col("id").alias("doc_id"), F.xxhash64("id").alias("fingerprint"))
     simhash.near_links(spark.range(100).select(node.alias("node")), 2).explain()
     assert "SortMergeJoin [place" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("large", [True, False])
+def test_links_of_components_are_not_broadcast(spark, large, capsys):
+    _stars(spark.range(100).selectExpr("id a", "id + 1 b"), large).explain()
+    assert "Broadcast" not in capsys.readouterr().out
