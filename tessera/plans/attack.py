@@ -43,10 +43,17 @@ def sample_weights(values: np.ndarray, scale: float, releases: np.ndarray) -> np
 
 
 def points(members: np.ndarray, weights: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """Share of right guesses for each row of ``members`` (one 0 or 1 for each sample); undecided ones count half."""
-    inside = members @ weights.T
-    lead = np.where(np.abs(inside - 0.5) < 1e-12, 0, np.sign(inside - 0.5))
-    return 0.5 + (lead * (2 * members[:, drawn] - 1)).mean(axis=1) / 2
+    """Share of right guesses for each row of ``members`` (one 0 or 1 for each sample); undecided ones count half.
+
+    The guesses on each drawn sample are added up first, as they are right or wrong together.
+    """
+    order = np.argsort(drawn)
+    inside = members @ weights[order].T
+    inside -= 0.5
+    lead = (inside >= 1e-12).view(np.int8) - (inside <= -1e-12).view(np.int8)
+    samples, first = np.unique(drawn[order], return_index=True)
+    right = np.add.reduceat(lead, first, axis=1, dtype=np.int32) * (2 * members[:, samples] - 1)
+    return 0.5 + right.sum(axis=1) / len(drawn) / 2
 
 
 def guesses(shoppers: DataFrame, cells: list[tuple[np.ndarray, np.ndarray]], samples: int) -> DataFrame:
@@ -76,6 +83,13 @@ def guesses(shoppers: DataFrame, cells: list[tuple[np.ndarray, np.ndarray]], sam
     return found.groupBy("attacked").agg((F.sum("points") / F.sum("shoppers")).alias("mean_success"), F.max("best").alias("worst_success"))
 
 
+def shopper_masks(tables: Tables, settings: RunSettings) -> DataFrame:
+    """The mask of each shopper's samples. The keys are few bytes but much work, so their size doesn't decide the number of tasks."""
+    tasks = 4 * tables.spark.sparkContext.defaultParallelism
+    units = tables.shoppers.select(SHOPPER.key).where(F.col(SHOPPER.key).isNotNull()).repartition(tasks, SHOPPER.key).distinct()
+    return units.select(member_words(F.col(SHOPPER.key), settings.seed, settings.samples, True).alias("members"))
+
+
 def membership_attack(spark: SparkSession, tables: Tables, root: str, mis: Sequence[float] = MI_SWEEP, trials: int = DEFAULT_TRIALS,
                       settings: RunSettings = REPEATABLE) -> DataFrame:
     """Success of the attack on the line counts of the pricing summary, for each information bound and group.
@@ -94,8 +108,7 @@ def membership_attack(spark: SparkSession, tables: Tables, root: str, mis: Seque
     rows = released.join(stats.select(*[F.col(k).alias(f"__{k}") for k in keys], "vals"), [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]).collect()
     attacked = [r for r in rows if not r["refused"]]
     cells = [(sample_weights(np.array(r["vals"]), r["scale"], np.array([x["release_num"] for x in r["x"]])), np.array([x["drawn_sample"] for x in r["x"]])) for r in attacked]
-    units = tables.shoppers.select(SHOPPER.key).where(F.col(SHOPPER.key).isNotNull()).distinct()
-    masks = units.select(member_words(F.col(SHOPPER.key), settings.seed, settings.samples, True).alias("members"))
+    masks = shopper_masks(tables, settings)
     number = {id(r): at for at, r in enumerate(attacked)}
     named = spark.createDataFrame([(r["mi"], *(r[k] for k in keys), number.get(id(r)), posterior_success(r["mi"])) for r in rows],
                                   f"mi double, {', '.join(f'{k} string' for k in keys)}, attacked int, bound double")

@@ -2,7 +2,8 @@ import math
 
 import numpy as np
 
-from tessera.plans.attack import membership_attack, points, sample_weights
+from tessera.plans.attack import membership_attack, points, sample_weights, shopper_masks
+from tessera.plans.runner import REPEATABLE
 
 
 def plain_points(members, values, scale, releases, drawn):
@@ -33,3 +34,9 @@ def test_success_stays_below_the_bound(spark, tables, tmp_path):
         assert 0.49 < r["mean_success"] <= r["worst_success"] <= r["bound"] + 0.15
     weak, strong = (np.mean([r["mean_success"] for r in rows if r["mi"] == mi]) for mi in (1 / 128, 4.0))
     assert weak < strong
+
+
+def test_shoppers_are_spread_over_all_cores(spark, tables):
+    masks = shopper_masks(tables, REPEATABLE)
+    assert masks.count() == tables.shoppers.count()
+    assert masks.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
