@@ -223,7 +223,7 @@ def market_share(t: Tables, sampler: Sampler) -> DataFrame:
     goods = t.goods.where(F.col("p_type") == Q8_TYPE).select("p_partkey")
     purchases = (t.purchases.where(F.col("o_orderdate").between(_d(Q8_FROM), _d(Q8_TO)))
                  .select("o_orderkey", "o_custkey", "o_orderdate"))
-    rows = (t.purchase_lines.join(goods, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+    rows = (t.purchase_lines.join(F.broadcast(goods), F.col("l_partkey") == F.col("p_partkey"), "left_semi")
             .join(purchases, F.col("l_orderkey") == F.col("o_orderkey"))
             .join(t.shoppers.select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"))
             .join(F.broadcast(cust_nations), F.col("c_nationkey") == F.col("cn_key"), "left_semi")
@@ -248,7 +248,7 @@ def product_profit(t: Tables, sampler: Sampler) -> DataFrame:
     goods = t.goods.where(F.col("p_name").contains(Q9_COLOUR)).select("p_partkey")
     offers = t.offers.select("ps_partkey", "ps_suppkey", "ps_supplycost")
     nations = t.countries.select("n_nationkey", F.col("n_name").alias("nation"))
-    rows = (t.purchase_lines.join(goods, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+    rows = (t.purchase_lines.join(F.broadcast(goods), F.col("l_partkey") == F.col("p_partkey"), "left_semi")
             .join(offers, (F.col("ps_partkey") == F.col("l_partkey")) & (F.col("ps_suppkey") == F.col("l_suppkey")))
             .join(t.makers.select("s_suppkey", "s_nationkey"), F.col("l_suppkey") == F.col("s_suppkey"))
             .join(F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey"))
@@ -377,7 +377,7 @@ Q17_CONTAINER = "MED BOX"
 def small_quantity_lines(t: Tables) -> DataFrame:
     """Lines of the chosen goods below a fifth of their good's average quantity (all lines)."""
     goods = t.goods.where((F.col("p_brand") == Q17_BRAND) & (F.col("p_container") == Q17_CONTAINER)).select("p_partkey")
-    lines = t.purchase_lines.join(goods, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+    lines = t.purchase_lines.join(F.broadcast(goods), F.col("l_partkey") == F.col("p_partkey"), "left_semi")
     per_good = lines.groupBy(F.col("l_partkey").alias("g_partkey")).agg(
         F.sum("l_quantity").alias("g_sum"), F.count("l_quantity").alias("g_cnt"))
     # quantity < 0.2 * sum / count, compared exactly: 5 * quantity * count < sum
@@ -439,7 +439,7 @@ def part_promotion(t: Tables, sampler: Sampler) -> DataFrame:
     makers = _q20_makers(t)
     goods = t.goods.where(F.col("p_name").startswith(Q20_PREFIX)).select("p_partkey")
     lines = (t.purchase_lines.where(_in_year("l_shipdate", Q20_YEAR))
-             .join(goods, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+             .join(F.broadcast(goods), F.col("l_partkey") == F.col("p_partkey"), "left_semi")
              .join(makers.select("s_suppkey"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi"))
     rows = _lines_of_shoppers(t, lines, _owners(t))
     qty = lifted_sums(sampler, rows, "o_custkey", ["l_partkey", "l_suppkey"], {"qty": F.col("l_quantity")})

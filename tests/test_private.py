@@ -218,3 +218,14 @@ def test_first_samples_are_the_lifted_rows(spark, tables, name):
         *[F.col(c) if c in texts else F.col(c).cast("double") for c in outputs])
     assert got.count() > 0
     assert same_rows(got.select(want.columns).collect(), want.collect())
+
+
+def test_lines_of_chosen_goods_are_found_in_place(spark, tables, capsys):
+    """Also where all goods are too many for a broadcast, lines don't move to find the few chosen ones."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lifted(spark, tables, PRIVATE_QUERIES["q08"], REPEATABLE).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(l_partkey" not in capsys.readouterr().out
