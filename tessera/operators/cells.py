@@ -83,13 +83,14 @@ def lone_unit_stats(results: DataFrame, unit: str, keys: list[str], outputs: lis
     Such a group has one value, in the samples that hold its unit, and is refused
     unless these are all samples.
     """
-    masked = results.withColumn("__members", member_words(F.col(unit), seed, samples))
-    held = F.expr(f"filter(sequence(0, {samples - 1}), s -> {holds('__members', 's')})")
+    masked = results.withColumn("__members", member_words(F.col(unit), seed, samples)).where("exists(__members, w -> w <> 0)")
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("cell"), F.col(c).cast("double").alias("num")) for c in outputs]))
-    found = masked.withColumn("sample_ids", held).select(*keys, "sample_ids", cells.alias("__c")).select(*keys, "__c.*", "sample_ids")
+    # the masks are read above the explode, because Spark would else hash the unit again for each sample
+    held = F.expr(f"filter(sequence(0, {samples - 1}), s -> {holds('__members', 's')})")
+    found = masked.select(*keys, "__members", cells.alias("__c")).select(*keys, "__c.*", held.alias("sample_ids"))
     n_present = F.size("sample_ids")
     n_values = F.when(F.col("num").isNull(), 0).otherwise(n_present)
-    return found.where(n_present > 0).select(
+    return found.select(
         *keys, "cell", F.lit("numeric").alias("kind"), n_present.alias("n_present"), n_values.alias("n_values"), (n_values < samples).alias("refused"),
         F.when(n_values == samples, 0.0).alias("var_pop"), F.array_repeat("num", n_present).alias("vals"), "sample_ids",
         F.array_repeat(F.lit(None).cast("string"), n_present).alias("txts"), F.array().cast("array<string>").alias("texts"))

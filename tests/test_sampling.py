@@ -1,9 +1,11 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.rng import masked_samples
+from tessera.operators.cells import lone_unit_stats
 from tessera.operators.sampling import PURCHASE, SHOPPER, Sampler, membership, membership_bits, membership_masks, selected_units
 
 
@@ -94,3 +96,10 @@ def test_masks_hold_the_drawn_samples(spark, samples, complementary):
     assert masks.count() == 50
     want = membership(units, "u", samples, "secret", complementary).collect()
     assert sorted(masked_samples(masks, "members", samples, complementary).collect()) == sorted(want)
+
+
+def test_samples_of_a_lone_unit_come_from_one_hash(spark):
+    results = spark.range(5).select("id", F.col("id").alias("k"), F.lit(2.0).alias("v"))
+    plan = lone_unit_stats(results, "id", ["k"], ["v"], 42, 128)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" in plan
+    assert not re.search(r"lambdafunction.*sha2", plan)
