@@ -152,9 +152,10 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
     prints = persisted(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "prints")
     heads = linked_fingerprints(prints, max_bits).select("head.*").distinct().groupBy("doc_id").agg(F.collect_set("fingerprint").alias("heads"))
     shared = prints.groupBy("doc_id").agg((F.min("fingerprint") < F.max("fingerprint")).alias("shared"))
-    kept = heads.join(shared, "doc_id")
+    # both tables have a row for each document; by the size of their compressed files Spark would broadcast them
+    kept = heads.join(shared.hint("merge"), "doc_id")
     own = [docs[c] for c in docs.columns]
-    found = docs.select("doc_id", F.struct(*own).alias("doc")).join(kept, "doc_id")
+    found = docs.select("doc_id", F.struct(*own).alias("doc")).join(kept.hint("merge"), "doc_id")
     # Only texts that share their doc_id need their fingerprint again.
     again = fingerprints(F.when(F.col("shared"), F.col("doc.text")), shingle_words)
     found = found.withColumn("fingerprint", F.when(F.col("shared"), again).otherwise(F.col("heads")[0]))

@@ -102,6 +102,11 @@ def test_values_asked_for_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin [place" in capsys.readouterr().out
 
 
+def test_kept_documents_are_not_broadcast(spark, capsys):
+    simhash.one_of_each_group(spark.range(100).selectExpr("id doc_id", "string(id) text")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("large", [True, False])
 def test_links_of_components_are_not_broadcast(spark, large, capsys):
     _stars(spark.range(100).selectExpr("id a", "id + 1 b"), large).explain()
