@@ -48,13 +48,27 @@ def _append_done(spark: SparkSession, path: str, rows: list[tuple], schema: str)
 # Ingest ----------------------------------------------------------------------------
 
 
+def without_copies(table: DataFrame, path: str) -> DataFrame:
+    """``table`` with one of each set of exact copies.
+
+    The hashes of rows that come more than once are written to ``path``. Only rows with
+    such a hash are compared as a whole, so most rows stay where they are read.
+    """
+    marked = table.withColumn("__row", F.xxhash64(*table.columns))
+    write_parquet(marked.groupBy("__row").count().where("count > 1").select("__row"), path)
+    repeated = read_parquet(table.sparkSession, path)
+    once, again = (marked.join(repeated, "__row", kind).select(table.columns) for kind in ("left_anti", "left_semi"))
+    return once.union(again.distinct())
+
+
 def ingest_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Load the nine tables with declared types, drop exact copies, quarantine orphan lines.
 
     Writes ``out_dir/clean/<table>`` per table and ``out_dir/quarantine/purchase_lines``
     (the orphan lines with a reason) and returns the counts per table. The keys of the
     missing purchases go to ``out_dir/quarantine/missing_purchases``; there are few, so
-    that the orphan lines are found without moving all others.
+    that the orphan lines are found without moving all others. ``out_dir/copies/<table>``
+    has the hashes of repeated rows.
     """
     raw = {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
     rows = []
@@ -68,10 +82,9 @@ def ingest_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
             found = table.join(keys, F.col("l_orderkey").eqNullSafe(F.col("__key")), "left_semi").distinct()
             write_parquet(found.withColumn("reason", F.lit("purchase never arrived: no purchases row with this o_orderkey")), orphans)
             quarantined = read_parquet(spark, orphans).count()
-            # the join leaves the lines of a purchase together, and copies with them, so they move only once
-            clean = table.join(arrived, F.col("l_orderkey") == F.col("__key"), "left_semi")
+            clean = table.join(keys, F.col("l_orderkey").eqNullSafe(F.col("__key")), "left_anti")
         path = f"{out_dir}/clean/{name}"
-        write_parquet(clean.distinct(), path)
+        write_parquet(without_copies(clean, f"{out_dir}/copies/{name}"), path)
         rows_read, written = table.count(), read_parquet(spark, path).count()
         rows.append((name, rows_read, rows_read - quarantined - written, quarantined, written))
     return spark.createDataFrame(rows, "table string, rows_read bigint, copies_dropped bigint, "

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck
-from tessera.plans.batch import ingest_typed_tables
+from tessera.plans.batch import ingest_typed_tables, without_copies
 from tessera.sources.results import is_complete, write_csv, write_json
 from tessera.sources.tables import TABLE_NAMES, check_schema
 
@@ -61,3 +61,14 @@ def test_missing_purchases_are_listed_and_lines_without_a_key_quarantined(spark,
     orphans = lines.distinct().where(~F.coalesce(F.col("l_orderkey").isin(arrived), F.lit(False))).count()
     assert (report["rows_quarantined"], report["rows_written"]) == (orphans, lines.distinct().count() - orphans)
     assert report["copies_dropped"] == lines.count() - lines.distinct().count()
+
+
+def test_only_rows_with_a_repeated_hash_move(spark, tmp_path, capsys):
+    """The first two rows have one hash, because nulls leave it as it is, but are no copies."""
+    rows = [(1, None), (None, 1), (2, 3), (2, 3), (None, None), (None, None), (4, 5)]
+    found = without_copies(spark.createDataFrame(rows, "a int, b int"), str(tmp_path / "copies"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(set(rows), key=repr)
+    assert spark.read.parquet(str(tmp_path / "copies")).count() == 3
