@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.rng import explode_members, member_samples, member_words
+from tessera.functions.rng import explode_members, masked_sums, member_samples, member_words
 
 DEFAULT_SAMPLES = 128
 
@@ -71,11 +71,25 @@ class Sampler:
             members = self.membership.select(F.col(self.unit.key).alias("__unit"),
                                              F.col("sample_id").cast("int"))
             return (df.join(members, F.col(unit_col) == F.col("__unit"), "inner").drop("__unit"))
+        return explode_members(self._known(df, unit_col, units_checked), unit_col, self.seed, self.samples, self.complementary)
+
+    def _known(self, df: DataFrame, unit_col: str, units_checked: bool) -> DataFrame:
         if units_checked:
-            kept = df.where(F.col(unit_col).isNotNull())
-        else:
-            kept = df.join(self.unit_keys(), F.col(unit_col) == F.col("__unit"), "left_semi")
-        return explode_members(kept, unit_col, self.seed, self.samples, self.complementary)
+            return df.where(F.col(unit_col).isNotNull())
+        return df.join(self.unit_keys(), F.col(unit_col) == F.col("__unit"), "left_semi")
+
+    def sums(self, df: DataFrame, unit_col: str, keys: list[str], sums: list[str], units_checked: bool = False,
+             many_groups: bool = False) -> DataFrame:
+        """Sums per sample and ``keys`` over the rows that :meth:`restrict` gives.
+
+        Without ``many_groups`` rows of the same group are summed before they are repeated,
+        which pays where a group has many more units than there are samples.
+        """
+        if many_groups or self.membership is not None:
+            return self.restrict(df, unit_col, units_checked).groupBy("sample_id", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+        masked = self._known(df, unit_col, units_checked).withColumn(
+            "__members", member_words(F.col(unit_col), self.seed, self.samples, self.complementary))
+        return masked_sums(masked, "__members", self.samples, keys, sums, self.complementary)
 
     def purchase_unit_column(self) -> str:
         """Column of a purchases row that names its unit."""

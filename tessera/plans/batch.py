@@ -21,6 +21,7 @@ from tessera.operators.timing import BENCHMARK_MI, benchmark_summary, slowdown_p
 from tessera.plans.exact import EXACT_QUERIES, exact_query
 from tessera.plans.private import PRIVATE_QUERIES
 from tessera.plans.runner import RunSettings, materialized_stats, persist_membership, query_folder, template_from_stats
+from tessera.session import side_by_side
 from tessera.sources.results import is_complete, read_csv, read_parquet, write_csv, write_json, write_parquet, write_tsv
 from tessera.sources.tables import TABLE_NAMES, Tables, read_table
 
@@ -146,21 +147,22 @@ def run_query_releases(spark: SparkSession, tables: Tables, name: str, root: str
     keys, outputs, texts = list(query.keys), list(query.outputs), list(query.text_outputs)
     folder = query_folder(root, query, settings)
     t0 = time.perf_counter()
-    persist_membership(spark, tables, query.unit, settings, root, reuse=reuse_cells)
-    _, stats = materialized_stats(spark, tables, query, root, settings, reuse=reuse_cells)
-    counts = stats.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("refused").cast("bigint")).alias("r")).first()
+    _, (_, stats) = side_by_side(
+        spark,
+        lambda: persist_membership(spark, tables, query.unit, settings, root, reuse=reuse_cells),
+        lambda: materialized_stats(spark, tables, query, root, settings, reuse=reuse_cells, with_membership=False))
+    refusals = stats.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("refused").cast("bigint")).alias("r"))
+    counts, _ = side_by_side(spark, refusals.first, lambda: write_parquet(template_from_stats(stats, keys), f"{folder}/template"))
     n_cells, n_refused = counts["n"], counts["r"] or 0
-    write_parquet(template_from_stats(stats, keys), f"{folder}/template")
     t1 = time.perf_counter()
     releases = release_trials(with_mi(stats, mis), keys, query.name, settings.seed, F.col("mi"), trials)
     _write_by_mi(releases, f"{folder}/releases", "parquet")
     t2 = time.perf_counter()
     # the schema is given because a query without cells leaves no file to read it from
     written = spark.read.schema(releases.schema).parquet(f"{folder}/releases").where(F.col("mi").isin(*[float(m) for m in mis]))
-    _write_by_mi(reassemble_arrays(written.withColumn("__k", F.col("mi")), ["__k", *keys], outputs, texts)
-                 .withColumnRenamed("__k", "mi"), f"{folder}/result_json", "json")
+    arrays = reassemble_arrays(written.withColumn("__k", F.col("mi")), ["__k", *keys], outputs, texts).withColumnRenamed("__k", "mi")
     first = reassemble(written.where(F.col("trial") == 0), keys, outputs, texts, extra_keys=["mi"])
-    _write_by_mi(first, f"{folder}/result_csv", "csv")
+    side_by_side(spark, lambda: _write_by_mi(arrays, f"{folder}/result_json", "json"), lambda: _write_by_mi(first, f"{folder}/result_csv", "csv"))
     t3 = time.perf_counter()
     if timer is not None:
         timer.update(step1=t1 - t0, step2=t2 - t1, step3=t3 - t2)

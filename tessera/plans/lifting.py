@@ -4,8 +4,8 @@ Fanning every input row out to its ~S/2 samples multiplies the work by S/2.
 For decomposable aggregates (sum, count, and the sums and counts behind an
 average or a ratio) the rows are first summed per (unit, group); only these
 partial rows are fanned out, and the per-sample sums are taken with a
-map-side partial aggregation, so the shuffle after the fan-out carries at
-most (tasks x groups x S) rows.
+map-side partial aggregation. Where groups are few, partial rows are summed
+once more before the fan-out, by the bytes of their sample masks.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ from tessera.operators.sampling import Sampler
 
 
 def lifted_sums(sampler: Sampler, rows: DataFrame, unit_col: str, keys: Sequence[str],
-                partials: Mapping[str, Column], counts: Sequence[str] = (), units_checked: bool = False) -> DataFrame:
+                partials: Mapping[str, Column], counts: Sequence[str] = (), units_checked: bool = False,
+                many_groups: bool = False) -> DataFrame:
     """Per-sample sums of ``partials`` grouped by ``keys``.
 
     ``partials`` maps a name to a per-row value (summed; null values skipped).
     Names in ``counts`` are counts: 0 rather than null where a sample has no
     rows. With no keys the result has exactly one row per sample (a sample
-    with no rows gets null sums and zero counts). ``units_checked`` is passed
-    to :meth:`Sampler.restrict`.
+    with no rows gets null sums and zero counts). ``units_checked`` and
+    ``many_groups`` (hundreds, or as many as the tables bring) are passed to :meth:`Sampler.sums`.
     """
     keys = list(keys)
     pre = rows.groupBy(unit_col, *keys).agg(*[F.sum(v).alias(n) for n, v in partials.items()])
-    fanned = sampler.restrict(pre, unit_col, units_checked)
-    per_sample = fanned.groupBy("sample_id", *keys).agg(*[F.sum(n).alias(n) for n in partials])
+    per_sample = sampler.sums(pre, unit_col, keys, list(partials), units_checked, many_groups)
     if not keys:
         per_sample = sampler.spine().join(per_sample, "sample_id", "left")
     for name in counts:

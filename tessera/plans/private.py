@@ -256,7 +256,7 @@ def product_profit(t: Tables, sampler: Sampler) -> DataFrame:
                   F.col("l_orderkey") == F.col("o_orderkey"))
             .withColumn("o_year", F.year("o_orderdate").cast("int")))
     amount = _volume() - F.col("ps_supplycost") * F.col("l_quantity")
-    s = lifted_sums(sampler, rows, "o_custkey", ["nation", "o_year"], {"profit": amount})
+    s = lifted_sums(sampler, rows, "o_custkey", ["nation", "o_year"], {"profit": amount}, many_groups=True)
     return s.select("sample_id", "nation", "o_year", as_double("profit").alias("sum_profit"))
 
 
@@ -352,7 +352,7 @@ def top_supplier(t: Tables, sampler: Sampler) -> DataFrame:
         rows, unit_col = lines, "l_orderkey"
     else:
         rows, unit_col = _lines_of_shoppers(t, lines, _owners(t)), "o_custkey"
-    rev = lifted_sums(sampler, rows, unit_col, ["l_suppkey"], {"total_revenue": _volume()})
+    rev = lifted_sums(sampler, rows, unit_col, ["l_suppkey"], {"total_revenue": _volume()}, many_groups=True)
     best = (rev.groupBy("sample_id").agg(F.max("total_revenue").alias("__max"))
             .withColumnRenamed("sample_id", "__sample"))
     # Null-safe join conditions keep the optimizer from pushing inferred
@@ -442,7 +442,7 @@ def part_promotion(t: Tables, sampler: Sampler) -> DataFrame:
              .join(F.broadcast(goods), F.col("l_partkey") == F.col("p_partkey"), "left_semi")
              .join(makers.select("s_suppkey"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi"))
     rows = _lines_of_shoppers(t, lines, _owners(t))
-    qty = lifted_sums(sampler, rows, "o_custkey", ["l_partkey", "l_suppkey"], {"qty": F.col("l_quantity")})
+    qty = lifted_sums(sampler, rows, "o_custkey", ["l_partkey", "l_suppkey"], {"qty": F.col("l_quantity")}, many_groups=True)
     offers = t.offers.select("ps_partkey", "ps_suppkey", "ps_availqty")
     surplus = (qty.join(offers, (F.col("ps_partkey") == F.col("l_partkey")) & (F.col("ps_suppkey") == F.col("l_suppkey")))
                .where(F.col("ps_availqty") * F.lit(2) > F.col("qty"))
@@ -482,7 +482,7 @@ def waiting_purchases(t: Tables) -> DataFrame:
 def waiting_suppliers(t: Tables, sampler: Sampler) -> DataFrame:
     purchases = t.purchases.where(F.col("o_orderstatus") == Q21_STATUS).select("o_orderkey", "o_custkey")
     rows = _lines_of_shoppers(t, waiting_purchases(t), purchases)
-    s = lifted_sums(sampler, rows, "o_custkey", ["s_name"], {"n": F.col("n_late")}, counts=["n"])
+    s = lifted_sums(sampler, rows, "o_custkey", ["s_name"], {"n": F.col("n_late")}, counts=["n"], many_groups=True)
     return s.select("sample_id", "s_name", as_double("n").alias("numwait"))
 
 

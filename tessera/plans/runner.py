@@ -130,16 +130,19 @@ def query_folder(root: str, query: PrivateQuery, settings: RunSettings) -> str:
     return f"{root}/{query.name}{scaled}/{settings.draw}"
 
 
-def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str, settings: RunSettings, reuse: bool = False) -> tuple[str, DataFrame]:
+def materialized_stats(spark: SparkSession, tables: Tables, query: PrivateQuery, root: str, settings: RunSettings, reuse: bool = False,
+                       with_membership: bool = True) -> tuple[str, DataFrame]:
     """Per-cell sample values, presence and refusal, written once and read back.
 
     With ``reuse`` a finished earlier write (same query, samples, seed and
     draw) is read instead of recomputed. Without it the cells get a folder of
-    their own, so that results that are still open keep theirs.
+    their own, so that results that are still open keep theirs. The membership is
+    written too if it is missing, unless the caller does that (``with_membership`` False).
     """
     path = f"{query_folder(root, query, settings)}/cells" + ("" if reuse else f"-{uuid4().hex}")
     if not (reuse and is_complete(spark, path)):
-        persist_membership(spark, tables, query.unit, settings, root)
+        if with_membership:
+            persist_membership(spark, tables, query.unit, settings, root)
         write_parquet(stats_of(spark, tables, query, settings), path)
     return path, read_parquet(spark, path)
 

@@ -1,6 +1,7 @@
 """Runs keep their own outputs, and changed tables are never answered from old ones."""
 
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tessera.operators.timing import slowdown_penalty
 from tessera.plans.batch import benchmark_comparison, exact_batch_run, private_batch_run, run_query_releases
 from tessera.plans.catalog import evaluation_laplace_error, timing_benchmark_summary
 from tessera.plans.runner import RunSettings
-from tessera.session import run_dir
+from tessera.session import run_dir, side_by_side
 from tessera.sources.results import read_csv, write_csv
 
 
@@ -74,6 +75,12 @@ def test_batch_of_a_query_without_cells_runs_every_step(spark, tables, tmp_path)
     assert all(timer[step] > 0 for step in ("step1", "step2", "step3"))
 
 
+def test_jobs_side_by_side_wait_for_each_other(spark):
+    """Each of the two jobs ends only once the other has begun."""
+    both = threading.Barrier(2, timeout=20)
+    assert sorted(side_by_side(spark, both.wait, both.wait)) == [0, 1]
+
+
 def test_benchmark_summary_is_written(spark, sf001):
     summary = timing_benchmark_summary(spark, sf001)
     folder = run_dir(spark, sf001, "benchmark_summary")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tessera.functions.rng import masked_samples
 from tessera.operators.cells import lone_unit_stats
 from tessera.operators.sampling import PURCHASE, SHOPPER, Sampler, membership, membership_bits, membership_masks, selected_units
+from tessera.plans.lifting import lifted_sums
 
 
 def test_membership_laws(tables):
@@ -103,3 +104,22 @@ def test_samples_of_a_lone_unit_come_from_one_hash(spark):
     plan = lone_unit_stats(results, "id", ["k"], ["v"], 42, 128)._jdf.queryExecution().optimizedPlan().toString()
     assert "sha2" in plan
     assert not re.search(r"lambdafunction.*sha2", plan)
+
+
+@pytest.mark.parametrize("samples, complementary", [(128, False), (70, False), (128, True), (70, True), (6, True)])
+def test_sums_by_mask_bytes_are_the_sums_of_repeated_rows(spark, samples, complementary):
+    units = spark.range(300).withColumnRenamed("id", "c_custkey")
+    sampler = Sampler(spark, SHOPPER, units, "secret", samples, complementary)
+    rows = spark.range(310).selectExpr("nullif(id, 7) AS u", "nullif(id % 3, 2) AS g", "CAST(id / 7 AS DECIMAL(15,2)) AS v",
+                                       "IF(id % 3 = 0, NULL, id) AS n")
+    want = sampler.restrict(rows, "u").groupBy("sample_id", "g").agg(F.sum("v"), F.sum("n")).collect()
+    assert sorted(map(repr, sampler.sums(rows, "u", ["g"], ["v", "n"]).collect())) == sorted(repr(r).replace("sum(v)", "v").replace("sum(n)", "n") for r in want)
+
+
+def test_units_are_summed_before_they_are_repeated_for_samples(spark):
+    """Else a group of many shoppers would add up each of them in half of all samples."""
+    units = spark.range(9).withColumnRenamed("id", "c_custkey")
+    rows = units.withColumn("g", F.col("c_custkey") % 2)
+    found = lifted_sums(Sampler(spark, SHOPPER, units, 42), rows, "c_custkey", ["g"], {"n": F.lit(1).cast("bigint")}, units_checked=True)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Generate .*Aggregate .*Generate ", plan, re.DOTALL)
