@@ -30,6 +30,11 @@ class EachUnit(Sampler):
             kept = kept.join(self.unit_keys(), F.col(unit_col) == F.col("__unit"), "left_semi")
         return kept.withColumn("sample_id", F.col(unit_col))
 
+    def sums(self, df: DataFrame, unit_col: str, keys: list[str], sums: list[str], units_checked: bool = False,
+             many_groups: bool = False) -> DataFrame:
+        """Each unit is in one sample only, so there is nothing to add up before."""
+        return super().sums(df, unit_col, keys, sums, units_checked, many_groups=True)
+
     def spine(self) -> DataFrame:
         return self.unit_keys().select(F.col("__unit").alias("sample_id")).distinct()
 
